@@ -1,0 +1,69 @@
+"""Frequent items in one bounded-memory pass (Misra-Gries, merged across partitions).
+
+Each partition keeps at most ``k`` counters: every Arrow batch's exact counts
+are added, and whenever more than ``k`` counters exist the (k+1)-th largest
+value is subtracted from all of them and non-positive ones are dropped.  The
+per-partition summaries are mergeable (Agarwal et al., "Mergeable
+Summaries", 2012): summing them and subtracting the (k+1)-th largest merged
+count again leaves every estimate at most ``M / (k+1)`` below the true
+count, where ``M`` is the number of items seen.  Memory per task is bounded by
+``k`` plus one batch, whatever the data size.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, cnt long, is_total boolean"
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counts.items() if c > cut}
+
+
+def _summarize(column: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            total += int(len(values))
+            for item, c in values.value_counts().items():
+                counts[item] = counts.get(item, 0) + int(c)
+            counts = _reduce(counts, k)
+        items = list(counts)
+        yield pd.DataFrame({
+            "item": items + [None],
+            "cnt": [counts[i] for i in items] + [total],
+            "is_total": [False] * len(items) + [True],
+        })
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, support: float) -> DataFrame:
+    """Items whose share of the non-null values of ``column`` may reach ``support``.
+
+    Returns ``item, approx_count``.  Every item with count >= support*M is
+    returned, none with count < 0.5*support*M, and each approx_count is within
+    support*M/8 of the true count.
+    """
+    if not 0 < support < 1:
+        raise ValueError("support must lie in (0, 1)")
+    k = int(math.ceil(4.0 / support)) - 1  # error bound M/(k+1) <= support*M/4
+    summaries = df.select(column).mapInPandas(_summarize(column, k), SUMMARY_SCHEMA).checkpoint()
+    total = summaries.where("is_total").agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
+    merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("cnt"))
+    top = merged.orderBy(F.desc("cnt")).limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("cnt")).otherwise(F.lit(0))).scalar()
+    error = total / F.lit(float(k + 1))
+    estimate = F.col("cnt") - cut
+    return merged.where(estimate >= F.lit(0.75 * support) * total).select(
+        F.col("item"), (estimate + error / 2).cast("double").alias("approx_count"))
