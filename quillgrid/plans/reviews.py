@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quillgrid.functions.columns import code_point_length, is_liked_review
 from quillgrid.operators.latest import latest_by_key
 from quillgrid.operators.skew import DEFAULT_HOT_ROWS, salted_join
-from quillgrid.session import scratch_path
+from quillgrid.session import path_exists, scratch_path
 from quillgrid.sources.tables import BOOK_REVIEWS_SCHEMA, REVIEW_COLUMNS, read_table
 
 DEFAULT_MIN_SCORE = 4.0
@@ -214,7 +214,7 @@ def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str
     table resolves each review to its latest version.
     """
     newest = current_reviews(arriving)
-    if _has_table(spark, target):
+    if path_exists(spark, target):
         held = read_current_reviews(spark, target).select(
             "review_id", F.col("loaded_at").alias("_held_at"))
         newest = newest.join(held, "review_id", "left").where(
@@ -223,13 +223,6 @@ def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str
     return read_current_reviews(spark, target)
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_current_reviews(spark: SparkSession, target: str) -> DataFrame:
     return current_reviews(spark.read.schema(BOOK_REVIEWS_SCHEMA).parquet(target))
 

@@ -63,3 +63,11 @@ SELECT review_id, NULLIF(book_id, '') AS book_id, NULLIF(title, '') AS title, pr
        NULLIF(text, '') AS text, loaded_at
 FROM book_reviews
 """
+
+DAILY_REVIEW_COUNTS_SQL = """
+SELECT CAST(review_time AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE loaded_at <= review_time + INTERVAL 7 DAY) AS BIGINT) AS n_reviews,
+       avg(score) FILTER (WHERE loaded_at <= review_time + INTERVAL 7 DAY) AS avg_score,
+       CAST(count(*) FILTER (WHERE loaded_at > review_time + INTERVAL 7 DAY) AS BIGINT) AS n_late
+FROM book_reviews GROUP BY 1
+"""

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quillgrid.session import is_file, path_exists
+
 BOOK_REVIEWS_SCHEMA = T.StructType(
     [
         T.StructField("review_id", T.LongType()),
@@ -114,8 +116,8 @@ def read_stream_table(spark: SparkSession, source_dir: str, name: str, max_files
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = table_path(source_dir, name)
-    if os.path.exists(single) and os.path.isfile(single):
+    if is_file(spark, single):
         return reader.option("pathGlobFilter", f"{name}.parquet").load(source_dir)
-    if os.path.isdir(single):
+    if path_exists(spark, single):
         return reader.load(single)
     return reader.load(source_dir)
