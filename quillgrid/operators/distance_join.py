@@ -107,11 +107,13 @@ def distance_join(
     how: str = "inner",
     salt_rows: int | None = DEFAULT_SALT_ROWS,
     cell_factor: float = 2.0,
+    extra_condition: Column | None = None,
 ) -> DataFrame:
     """Join rows of ``left`` and ``right`` whose points lie within ``radius``.
 
     Column names of the two sides must be disjoint.  When both id columns are
-    given, pairs whose ids are equal are excluded.  ``how`` is ``"inner"``
+    given, pairs whose ids are equal are excluded; ``extra_condition`` is
+    added to the residual test.  ``how`` is ``"inner"``
     (every pair, with both rows' columns) or ``"left_semi"`` (left rows with at
     least one partner).  Make ``right`` the smaller side: it is the replicated one.
     """
@@ -142,6 +144,8 @@ def distance_join(
     )
     if left_id is not None and right_id is not None:
         condition = condition & ~F.col(left_id).eqNullSafe(F.col(right_id))
+    if extra_condition is not None:
+        condition = condition & extra_condition
 
     joined = probe.join(build, condition, how)
     internal = [c for c in (_GX, _GY, _SALT, _RGX, _RGY, _RSALT) if c in joined.columns]

@@ -9,12 +9,15 @@ every input row counts separately, so repeated rows repeat pairs.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.operators.distance_join import DEFAULT_SALT_ROWS, distance_join
+from quillgrid.operators.graph import connected_components
+from quillgrid.operators.materialize import materialize
 from quillgrid.session import scratch_path
 from quillgrid.sources import persons as P
 from quillgrid.sources.tables import read_table
@@ -247,3 +250,100 @@ def export_people_files_from_tables(spark: SparkSession, base_dir: str) -> DataF
 
 def proximity_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return proximity_job(spark, base_dir, scratch_path(spark, "proximity_job"))
+
+
+# ------------------------------------------------------------ proximity graph
+#
+# Nodes are the distinct ids with a usable row; two ids are linked when a
+# usable row of one is close to a usable row of the other.  Cells of width
+# r/sqrt(2) (shrunk by a hair) are cliques: any two points in one cell are
+# within r.  Links inside a cell therefore go through the cell as a hub
+# (id - cell - id), which is linear in the cell's size, so a crowded spot never
+# produces all of its pairs.  Only links between different cells come from
+# the grid distance join.
+
+_CLIQUE_SHRINK = 1.0 - 1e-9
+
+
+def _clique_width(radius: float) -> float:
+    if not radius > 0:
+        raise ValueError("the proximity graph needs a positive radius")
+    return radius / math.sqrt(2.0) * _CLIQUE_SHRINK
+
+
+def _graph_points(persons: DataFrame, radius: float) -> DataFrame:
+    """Distinct (id, x, y) of usable rows with their clique cell key ``cell``."""
+    w = _clique_width(radius)
+    people = P.people_view(persons).select("id", "x", "y").distinct()
+    clamp = float(2**52)
+    cx = F.floor(F.greatest(F.least(F.col("x") / F.lit(w), F.lit(clamp)), F.lit(-clamp)))
+    cy = F.floor(F.greatest(F.least(F.col("y") / F.lit(w), F.lit(clamp)), F.lit(-clamp)))
+    return people.withColumn("cell", F.concat(F.lit("c"), cx.cast("string"), F.lit(":"), cy.cast("string")))
+
+
+def _cross_cell_pairs(points: DataFrame, radius: float, with_ids: bool) -> DataFrame:
+    """Close pairs of points lying in different clique cells (both directions)."""
+    left = points.select(*[F.col(c).alias(f"l_{c}") for c in points.columns])
+    right = points.select(*[F.col(c).alias(f"r_{c}") for c in points.columns])
+    return distance_join(
+        left, right, radius,
+        left_x="l_x", left_y="l_y", right_x="r_x", right_y="r_y",
+        left_id="l_id" if with_ids else None, right_id="r_id" if with_ids else None,
+        extra_condition=F.col("l_cell") != F.col("r_cell"),
+    )
+
+
+def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """``person_id, hops``: fewest links from any connected id, for ids within ``max_hops``.
+
+    Breadth-first search, one round per hop.  Each round expands the frontier
+    through shared cells (frontier cells are deduplicated first, so a crowded
+    cell is expanded once) and through cross-cell links, then removes ids
+    already reached.  Every round's result is written to the shared folder.
+    """
+    points = _graph_points(persons, radius)
+    membership = materialize(points.select("id", "cell").distinct(), "hops_membership")
+    links = materialize(
+        _cross_cell_pairs(points, radius, with_ids=True).select(F.col("l_id").alias("src"), F.col("r_id").alias("dst")).distinct(),
+        "hops_links")
+    sources = P.people_view(persons).where(F.col("connected")).select("id").distinct()
+    reached = materialize(sources.withColumn("hops", F.lit(0)), "hops_reached")
+    frontier = reached.select("id")
+    for hop in range(1, int(max_hops) + 1):
+        cells = frontier.join(membership, "id").select("cell").distinct()
+        via_cells = cells.join(membership, "cell").select("id")
+        via_links = frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id"))
+        new = via_cells.unionByName(via_links).distinct().join(reached.select("id"), "id", "left_anti")
+        new = materialize(new, f"hops_frontier_{hop}")
+        reached = materialize(reached.unionByName(new.withColumn("hops", F.lit(hop))), f"hops_reached_{hop}")
+        frontier = new
+    return reached.select(F.col("id").alias("person_id"), F.col("hops").cast("int").alias("hops"))
+
+
+def proximity_clusters(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """``person_id, cluster_id, cluster_size`` for ids in clusters of two or more.
+
+    The graph's nodes are ids and clique cells: each id is linked to the cells
+    holding its rows, and two cells are linked when some point of one is close
+    to some point of the other (all members of both are then one cluster).
+    Its connected components, restricted to ids, are the clusters; the cluster
+    id is the smallest member id in code point order.
+    """
+    points = _graph_points(persons, radius)
+    membership = points.select(F.concat(F.lit("p"), F.col("id")).alias("src"), F.col("cell").alias("dst")).distinct()
+    cell_links = _cross_cell_pairs(points.select("cell", "x", "y").distinct().withColumn("id", F.lit(None).cast("string")),
+                                   radius, with_ids=False) \
+        .select(F.col("l_cell").alias("src"), F.col("r_cell").alias("dst")).distinct()
+    components = connected_components(membership.unionByName(cell_links))
+    ids = components.where(F.col("node").startswith("p")).select(
+        F.expr("substring(node, 2)").alias("person_id"), "component")
+    clusters = ids.groupBy("component").agg(F.min("person_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return ids.join(clusters.where(F.col("cluster_size") >= 2), "component").select("person_id", "cluster_id", "cluster_size")
+
+
+def exposure_hops_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exposure_hops(_persons(spark, base_dir))
+
+
+def proximity_clusters_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return proximity_clusters(_persons(spark, base_dir))

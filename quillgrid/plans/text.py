@@ -37,6 +37,7 @@ from quillgrid.functions.text import (
     token_array,
 )
 from quillgrid.operators.latest import latest_by_key
+from quillgrid.operators.materialize import materialize
 from quillgrid.session import scratch_path
 from quillgrid.sources.tables import read_table
 
@@ -47,17 +48,6 @@ def _empty_strings() -> F.Column:
     return F.array().cast("array<string>")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
-
-    Cuts the lineage (a lost executor re-reads the table instead of re-running
-    the plan) and gives the planner the table's real size.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ------------------------------------------------------------------ splitting
 
 def text_documents(reviews: DataFrame) -> DataFrame:
