@@ -21,6 +21,7 @@ decides whether to broadcast them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -185,22 +186,18 @@ def fit_sentiment(features: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``weight = ln((n_pos+1)/(T_pos+V)) - ln((n_neg+1)/(T_neg+V))``, where
     n_c(f) counts class-c examples holding f, T_c sums n_c over features and
-    V counts distinct training features.
+    V counts distinct training features.  The per-feature counts are written
+    once; the three totals are then read from that small table.
     """
     examples = labels.select(F.col("review_id").alias("doc_id"), "label")
-    counts = examples.join(features, "doc_id").groupBy("feature").agg(
+    counts = materialize(examples.join(features, "doc_id").groupBy("feature").agg(
         F.count_if(F.col("label") == "positive").alias("n_pos"),
         F.count_if(F.col("label") == "negative").alias("n_neg"),
-    )
-    totals = counts.agg(
-        F.struct(
-            F.coalesce(F.sum("n_pos"), F.lit(0)).cast("double").alias("t_pos"),
-            F.coalesce(F.sum("n_neg"), F.lit(0)).cast("double").alias("t_neg"),
-            F.count(F.lit(1)).cast("double").alias("v"),
-        )
-    ).scalar()
-    weight = F.log((F.col("n_pos") + 1) / (totals["t_pos"] + totals["v"])) - F.log(
-        (F.col("n_neg") + 1) / (totals["t_neg"] + totals["v"]))
+    ), "sentiment_counts")
+    t_pos = counts.agg(F.coalesce(F.sum("n_pos"), F.lit(0)).cast("double")).scalar()
+    t_neg = counts.agg(F.coalesce(F.sum("n_neg"), F.lit(0)).cast("double")).scalar()
+    v = counts.agg(F.count(F.lit(1)).cast("double")).scalar()
+    weight = F.log((F.col("n_pos") + 1) / (t_pos + v)) - F.log((F.col("n_neg") + 1) / (t_neg + v))
     return counts.select("feature", "n_pos", "n_neg", weight.alias("weight"))
 
 
@@ -417,18 +414,32 @@ class TextPipeline:
     once so that every later use reads them instead of re-fitting.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, persist_models: bool = False):
+    def __init__(self, spark: SparkSession, base_dir: str, persist_models: bool = True):
         self.spark = spark
         self.base_dir = base_dir
         self.reviews = read_table(spark, base_dir, "book_reviews")
-        self.docs = text_documents(self.reviews)
+        # Documents leave the latest-version aggregation hash-partitioned by
+        # doc_id, and sentence tokens are generated inside those partitions.
+        # Both are persisted: every annotation reads them, and cached data
+        # keeps that partitioning, so per-document windows, groupings and
+        # joins need no further shuffle.  A lost block is recomputed from the
+        # short lineage (scan, aggregate, split).
+        self.docs = text_documents(self.reviews).persist(StorageLevel.MEMORY_AND_DISK)
         self.sentences = split_sentences(self.docs)
-        self.sent_tokens = sentence_tokens(self.sentences)
-        self.tokens = explode_tokens(self.sent_tokens)
+        self.sent_tokens = sentence_tokens(self.sentences).persist(StorageLevel.MEMORY_AND_DISK)
         self.persist_models = persist_models
         self._weights = None
         self._pos_lookup = None
 
+    @property
+    def tokens(self) -> DataFrame:
+        return explode_tokens(self.sent_tokens)
+
+    def close(self) -> None:
+        """Release the persisted documents and token arrays."""
+        self.sent_tokens.unpersist()
+        self.docs.unpersist()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
