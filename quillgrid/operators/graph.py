@@ -38,15 +38,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``node, component`` for every node appearing in ``edges(src, dst)``; component = smallest node."""
+    """``node, component`` for every node appearing in ``edges(src, dst)``; component = smallest node.
+
+    Each round applies large-star then small-star and writes the new edge
+    table once; the rounds stop when a round leaves the edge set unchanged.
+    """
     current = materialize(_undirected(edges), "cc_edges")
     for _ in range(max_rounds):
-        after_large = materialize(_large_star(current), "cc_large")
-        after_small = materialize(_small_star(after_large), "cc_small")
-        changed = after_small.join(current, ["src", "dst"], "left_anti").limit(1).count() + \
-            current.join(after_small, ["src", "dst"], "left_anti").limit(1).count()
-        current = after_small
-        if changed == 0:
+        nxt = materialize(_small_star(_large_star(current)), "cc_round")
+        diff = current.withColumn("_old", F.lit(True)).join(
+            nxt.withColumn("_new", F.lit(True)), ["src", "dst"], "full_outer"
+        ).where(F.col("_old").isNull() | F.col("_new").isNull())
+        unchanged = diff.limit(1).count() == 0
+        current = nxt
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -97,17 +97,19 @@ def contact_count_distribution(counts: DataFrame) -> DataFrame:
     return counts.groupBy("n_contacts").agg(F.count(F.lit(1)).alias("n_connected"))
 
 
-def approx_contact_ids_count(persons: DataFrame, radius: float = DEFAULT_RADIUS, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct contact ids (one row).
+def approx_contact_ids_count(persons: DataFrame, radius: float = DEFAULT_RADIUS, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct contact ids (one row).
 
-    ``rsd`` 0.005 keeps the estimate within 2% (four standard errors); the
-    sketch is merged from per-partition buffers, so no id list is shuffled.
+    The semi join stops at each person's first partner; the ids then feed a
+    mergeable sketch (relative standard error about 0.4% with 2^16 buckets),
+    so no id list is shuffled or deduplicated.
     """
     person_side, connected_side = people_sides(persons)
     matched = close_pairs(person_side.select("person_id", "person_x", "person_y"),
                           connected_side.select("connected_id", "connected_x", "connected_y"),
                           radius, how="left_semi")
-    return matched.agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("approx_contact_ids"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))
+    return matched.agg(estimate.cast("double").alias("approx_contact_ids"))
 
 
 def scan_persons(persons: DataFrame) -> DataFrame:
@@ -307,16 +309,21 @@ def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT
         _cross_cell_pairs(points, radius, with_ids=True).select(F.col("l_id").alias("src"), F.col("r_id").alias("dst")).distinct(),
         "hops_links")
     sources = P.people_view(persons).where(F.col("connected")).select("id").distinct()
-    reached = materialize(sources.withColumn("hops", F.lit(0)), "hops_reached")
-    frontier = reached.select("id")
+    frontier = materialize(sources, "hops_frontier_0")
+    levels = [frontier.withColumn("hops", F.lit(0))]
     for hop in range(1, int(max_hops) + 1):
+        reached_ids = levels[0].select("id")
+        for level in levels[1:]:
+            reached_ids = reached_ids.unionByName(level.select("id"))
         cells = frontier.join(membership, "id").select("cell").distinct()
         via_cells = cells.join(membership, "cell").select("id")
         via_links = frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id"))
-        new = via_cells.unionByName(via_links).distinct().join(reached.select("id"), "id", "left_anti")
-        new = materialize(new, f"hops_frontier_{hop}")
-        reached = materialize(reached.unionByName(new.withColumn("hops", F.lit(hop))), f"hops_reached_{hop}")
-        frontier = new
+        new = via_cells.unionByName(via_links).distinct().join(reached_ids, "id", "left_anti")
+        frontier = materialize(new, f"hops_frontier_{hop}")
+        levels.append(frontier.withColumn("hops", F.lit(hop)))
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
     return reached.select(F.col("id").alias("person_id"), F.col("hops").cast("int").alias("hops"))
 
 

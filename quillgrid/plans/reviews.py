@@ -140,17 +140,20 @@ def approx_text_length_quantiles(liked: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_distinct_reviewers(liked: DataFrame, books: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per categories text: exact joined-row count and a HyperLogLog++ count of distinct users.
+def approx_distinct_reviewers(liked: DataFrame, books: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per categories text: exact joined-row count and a HyperLogLog count of distinct users.
 
     Reviews are first reduced to (title, user, count) so the join and the
-    sketch see each reviewer of a title once.
+    sketch see each reviewer of a title once.  The sketch (Apache DataSketches
+    HLL, 2^16 buckets, relative standard error about 0.4%) starts sparse and
+    only grows for groups with many users; partial sketches merge on the map
+    side, so no user list is shuffled per category.
     """
     partials = liked.groupBy("title", "user_id").agg(F.count(F.lit(1)).alias("n"))
     joined = partials.join(books.select("title", "categories"), "title")
     return joined.groupBy("categories").agg(
         F.sum("n").alias("n_reviews"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_users"),
     )
 
 

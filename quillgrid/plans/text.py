@@ -291,44 +291,22 @@ def apply_pos_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ named entities
 
 def gazetteer_phrases(gazetteer: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """Phrases split into tokens by the text rule: ``key`` (tokens joined by spaces), ``n``, ``entity_type``.
+    """Phrases split into tokens by the text rule: ``key`` (tokens joined by spaces), ``first``, ``n``, ``entity_type``.
 
     A phrase listed with several types keeps the first in code point order.
     """
     toks = gazetteer.select(token_array("phrase", pattern).alias("toks"), "entity_type").where(F.size("toks") > 0)
     return toks.groupBy(F.array_join("toks", " ").alias("key")).agg(
-        F.max(F.size("toks")).alias("n"), F.min("entity_type").alias("entity_type"))
+        F.first(F.element_at("toks", 1)).alias("first"),
+        F.max(F.size("toks")).alias("n"),
+        F.min("entity_type").alias("entity_type"))
 
 
-def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """B-/I-/O tags by longest gazetteer match, scanning each sentence left to right.
-
-    Candidate n-grams (up to the longest phrase) are equi-joined to the
-    phrases; the longest match per start position is kept; a per-sentence
-    left-to-right pass over the (few) matches drops those that overlap an
-    earlier accepted one.  Tokens outside matches are 'O'.
-    """
-    phrases = gazetteer_phrases(gazetteer, pattern)
-    # The longest phrase length is a one-number summary of the phrase table; it
-    # bounds the n-gram lengths exactly (no phrase can match a longer n-gram).
-    max_n = int(phrases.agg(F.coalesce(F.max("n"), F.lit(1))).first()[0])
-    grams = sent_tokens.select(
-        "doc_id", "sent_idx",
-        F.explode(F.flatten(F.transform(
-            F.sequence(F.lit(0), F.size("tokens") - 1),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(max_n), F.size("tokens") - i)),
-                lambda n: F.struct(i.alias("start"), n.alias("n"),
-                                   F.array_join(F.slice("tokens", i + 1, n), " ").alias("key")),
-            ),
-        ))).alias("g"),
-    ).where(F.size("tokens") > 0).select("doc_id", "sent_idx", "g.start", "g.key")
-    matches = grams.join(phrases, "key")
-    longest = matches.groupBy("doc_id", "sent_idx", "start").agg(
-        F.max(F.struct("n", "entity_type")).alias("m"))
+def _greedy_matches(longest: DataFrame) -> DataFrame:
+    """Left-to-right scan per sentence: keep a match unless it overlaps an accepted one."""
     per_sentence = longest.groupBy("doc_id", "sent_idx").agg(
-        F.array_sort(F.collect_list(F.struct("start", F.col("m.n").alias("n"), F.col("m.entity_type").alias("t")))).alias("ms"))
-    accepted = per_sentence.select(
+        F.array_sort(F.collect_list(F.struct("start", "n", F.col("entity_type").alias("t")))).alias("ms"))
+    return per_sentence.select(
         "doc_id", "sent_idx",
         F.aggregate(
             "ms",
@@ -340,7 +318,27 @@ def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TO
             lambda s: s["acc"],
         ).alias("acc"),
     )
-    tags = accepted.select("doc_id", "sent_idx", F.explode("acc").alias("m")).select(
+
+
+def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+    """B-/I-/O tags by longest gazetteer match, scanning each sentence left to right.
+
+    Tokens are equi-joined to the phrases on the phrase's first token (the
+    phrase table is small and is broadcast by its size); each candidate is
+    confirmed against the following tokens of its sentence array; the longest
+    match per start position is kept; a per-sentence left-to-right pass over
+    the (few) matches drops those overlapping an earlier accepted one.
+    Tokens outside matches are 'O'.
+    """
+    phrases = gazetteer_phrases(gazetteer, pattern)
+    positioned = sent_tokens.select(
+        "doc_id", "sent_idx", "tokens", F.posexplode("tokens").alias("start", "first"))
+    candidates = positioned.join(phrases, "first").where(
+        F.array_join(F.slice("tokens", F.col("start") + 1, F.col("n")), " ") == F.col("key"))
+    longest = candidates.groupBy("doc_id", "sent_idx", "start").agg(
+        F.max(F.struct("n", "entity_type")).alias("m")).select(
+        "doc_id", "sent_idx", "start", F.col("m.n").alias("n"), F.col("m.entity_type").alias("entity_type"))
+    tags = _greedy_matches(longest).select("doc_id", "sent_idx", F.explode("acc").alias("m")).select(
         "doc_id", "sent_idx",
         F.posexplode(F.array_repeat(F.col("m.t"), F.col("m.n"))).alias("k", "t"),
         F.col("m.start").alias("start"),
@@ -430,6 +428,7 @@ class TextPipeline:
         self.persist_models = persist_models
         self._weights = None
         self._pos_lookup = None
+        self._features = None
 
     @property
     def tokens(self) -> DataFrame:
@@ -437,6 +436,8 @@ class TextPipeline:
 
     def close(self) -> None:
         """Release the persisted documents and token arrays."""
+        if self._features is not None:
+            self._features.unpersist()
         self.sent_tokens.unpersist()
         self.docs.unpersist()
 
@@ -445,7 +446,10 @@ class TextPipeline:
 
     @property
     def features(self) -> DataFrame:
-        return document_features(self.tokens)
+        """Distinct sentiment features per document, persisted (fitting and scoring both read them)."""
+        if self._features is None:
+            self._features = document_features(self.tokens).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._features
 
     @property
     def weights(self) -> DataFrame:
