@@ -166,40 +166,40 @@ def review_text_draft_job(spark: SparkSession, input_dir: str, output_dir: str)
 
 # ----------------------------------------------------- entry points on tables
 
-def _annotated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.TextPipeline(spark, base_dir).annotated()
+def _annotated(spark: SparkSession, base_dir: str, entities: bool = True, pos: bool = True) -> DataFrame:
+    return X.TextPipeline(spark, base_dir).annotated(entities=entities, pos=pos)
 
 
 def sentiment_distribution_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sentiment_distribution(_annotated(spark, base_dir))
+    return sentiment_distribution(_annotated(spark, base_dir, entities=False, pos=False))
 
 
 def entity_mentions_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return entity_mentions(_annotated(spark, base_dir))
+    return entity_mentions(_annotated(spark, base_dir, pos=False))
 
 
 def entity_frequency_by_sentiment_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return entity_frequency_by_sentiment(entity_mentions(_annotated(spark, base_dir)))
+    return entity_frequency_by_sentiment(entity_mentions(_annotated(spark, base_dir, pos=False)))
 
 
 def entity_frequency_for_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return entity_frequency_for(entity_mentions(_annotated(spark, base_dir)))
+    return entity_frequency_for(entity_mentions(_annotated(spark, base_dir, pos=False)))
 
 
 def entity_comparison_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return entity_comparison(entity_mentions(_annotated(spark, base_dir)))
+    return entity_comparison(entity_mentions(_annotated(spark, base_dir, pos=False)))
 
 
 def top_entities_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_entities(entity_comparison(entity_mentions(_annotated(spark, base_dir))))
+    return top_entities(entity_comparison(entity_mentions(_annotated(spark, base_dir, pos=False))))
 
 
 def pos_frequency_for_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pos_frequency_for(_annotated(spark, base_dir))
+    return pos_frequency_for(_annotated(spark, base_dir, entities=False))
 
 
 def pos_comparison_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pos_comparison(pos_frequency_for(_annotated(spark, base_dir)))
+    return pos_comparison(pos_frequency_for(_annotated(spark, base_dir, entities=False)))
 
 
 def entity_frequency_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,9 +117,27 @@ def top_reviewed_books(liked: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "title", "n_reviews")
 
 
-def limit_reviews(reviews: DataFrame, n: int = 50_000) -> DataFrame:
-    """The first n rows in (review_id, loaded_at) order; ties are identical copies."""
-    return reviews.orderBy("review_id", "loaded_at").limit(int(n))
+def limit_reviews(reviews: DataFrame, n: int = 50_000, accuracy: int = 10_000, max_rounds: int = 4) -> DataFrame:
+    """The first n rows in (review_id, loaded_at) order; ties are identical copies.
+
+    A plain ordered limit merges n rows from every input partition in one
+    task.  Instead the rows are first narrowed by a cut-off on review_id:
+    ``percentile_approx`` at a rank above n (its rank error is at most
+    rows/accuracy) keeps at least n rows, so the result stays exact, and each
+    round shrinks the candidates until about 2n remain for the final top-n.
+    The cut-off filter is pushed down to the Parquet scan.
+    """
+    n = int(n)
+    candidates = reviews
+    remaining = candidates.count()
+    for _ in range(max_rounds):
+        if remaining <= 2 * n:
+            break
+        fraction = min(1.0, n / remaining + 2.0 / accuracy)
+        cut = candidates.agg(F.percentile_approx("review_id", fraction, accuracy)).first()[0]
+        candidates = candidates.where(F.col("review_id") <= F.lit(cut))
+        remaining = candidates.count()
+    return candidates.orderBy("review_id", "loaded_at").limit(n)
 
 
 def current_reviews(reviews: DataFrame) -> DataFrame:

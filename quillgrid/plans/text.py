@@ -357,8 +357,10 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
     change of type starts a new one, and chunks never cross sentences.
     """
     w = Window.partitionBy("doc_id", "sent_idx").orderBy("tok_idx")
-    typ = F.when(F.col("ner") != "O", F.regexp_replace("ner", r"^[BI]-", ""))
-    marked = tagged.select(*TOKEN_KEY, "token", "ner", typ.alias("typ")).withColumns({
+    typ = F.regexp_replace("ner", r"^[BI]-", "")
+    # Only tagged tokens can be in a chunk; adjacency is checked on tok_idx,
+    # so dropping the 'O' tokens first leaves the windows far fewer rows.
+    marked = tagged.where(F.col("ner") != "O").select(*TOKEN_KEY, "token", "ner", typ.alias("typ")).withColumns({
         "prev_typ": F.lag("typ").over(w),
         "prev_idx": F.lag("tok_idx").over(w),
     })
@@ -368,8 +370,7 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
     )).cast("int")
     numbered = marked.withColumn("chunk", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        numbered.where(F.col("typ").isNotNull())
-        .groupBy("doc_id", "sent_idx", "chunk")
+        numbered.groupBy("doc_id", "sent_idx", "chunk")
         .agg(
             F.min("tok_idx").alias("start_tok"),
             F.array_sort(F.collect_list(F.struct("tok_idx", "token"))).alias("toks"),
@@ -387,15 +388,22 @@ def _ordered_list(df: DataFrame, order: list[str], value: str, alias: str) -> Da
         F.transform(F.array_sort(F.collect_list(F.struct(*order, value))), lambda x: x[value]).alias(alias))
 
 
-def annotate(docs: DataFrame, sentiment: DataFrame, chunks: DataFrame, pos: DataFrame) -> DataFrame:
-    """``doc_id, sentiment_result, entities_result, pos_result``: one row per document."""
-    ents = _ordered_list(chunks, ["sent_idx", "start_tok"], "entity", "entities_result")
-    tags = _ordered_list(pos, ["sent_idx", "tok_idx"], "pos", "pos_result")
+def annotate(docs: DataFrame, sentiment: DataFrame, chunks: DataFrame | None, pos: DataFrame | None) -> DataFrame:
+    """``doc_id, sentiment_result, entities_result, pos_result``: one row per document.
+
+    A layer passed as ``None`` is left empty, for analyses that never read it.
+    """
+    out = docs.select("doc_id").join(sentiment, "doc_id", "left")
+    if chunks is not None:
+        out = out.join(_ordered_list(chunks, ["sent_idx", "start_tok"], "entity", "entities_result"), "doc_id", "left")
+    else:
+        out = out.withColumn("entities_result", F.lit(None).cast("array<string>"))
+    if pos is not None:
+        out = out.join(_ordered_list(pos, ["sent_idx", "tok_idx"], "pos", "pos_result"), "doc_id", "left")
+    else:
+        out = out.withColumn("pos_result", F.lit(None).cast("array<string>"))
     return (
-        docs.select("doc_id")
-        .join(sentiment, "doc_id", "left")
-        .join(ents, "doc_id", "left")
-        .join(tags, "doc_id", "left")
+        out
         .select(
             "doc_id",
             F.array(F.coalesce("sentiment", F.lit("na"))).alias("sentiment_result"),
@@ -477,8 +485,10 @@ class TextPipeline:
     def chunks(self) -> DataFrame:
         return chunk_entities(self.ner())
 
-    def annotated(self) -> DataFrame:
-        return annotate(self.docs, self.sentiment(), self.chunks(), self.pos())
+    def annotated(self, entities: bool = True, pos: bool = True) -> DataFrame:
+        """The annotated table; an analysis may skip a layer it does not read."""
+        return annotate(self.docs, self.sentiment(), self.chunks() if entities else None,
+                        self.pos() if pos else None)
 
 
 # ----------------------------------------------------------- model evaluation

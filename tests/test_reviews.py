@@ -114,3 +114,11 @@ def test_review_stats_job(spark, sf001, tmp_out):
     assert_same_rows(rows_of(out), duck_query(sql.USER_CATEGORY_STATS_SQL, sf001))
     assert_same_rows(rows_of(spark.read.parquet(tmp_out + "/score_stats")), duck_query(sql.SCORE_STATS_SQL, sf001))
     assert_same_rows(rows_of(spark.read.parquet(tmp_out + "/user_stats")), duck_query(sql.USER_STATS_SQL, sf001))
+
+
+def test_limit_reviews_narrowing_is_exact(spark, sf01):
+    reviews = read_table(spark, sf01, "book_reviews")
+    for n in (1, 37, 500, 4000, 10_000):
+        got = R.limit_reviews(reviews, n)
+        expected = duck_query(sql.LIMIT_REVIEWS_SQL.replace("50000", str(n)), sf01)
+        assert_same_rows(rows_of(got), expected)
