@@ -51,15 +51,18 @@ def has_non_space(c: str | Column) -> Column:
 
 
 def is_liked_review(score: str = "score", text: str = "text", title: str = "title", min_score: float = 4.0) -> Column:
-    """Liked review: score >= min_score, real text, a title that is neither null nor empty.
+    """Liked review, as a filter: score >= min_score, real text, a title neither null nor empty.
 
     Titles are not trimmed (a one-space title passes); text is tested for any
-    non-space character and never changed.  Null scores fail.
+    non-space character and never changed.  Null scores fail (a null test is
+    false in a filter).  Written without null wrappers so that the score and
+    title tests are pushed down to the Parquet scan.
     """
     return (
-        F.coalesce(F.col(score) >= F.lit(float(min_score)), F.lit(False))
-        & has_non_space(text)
-        & F.coalesce(F.col(title) != F.lit(""), F.lit(False))
+        (F.col(score) >= F.lit(float(min_score)))
+        & F.col(text).rlike("[^ ]")
+        & F.col(title).isNotNull()
+        & (F.col(title) != F.lit(""))
     )
 
 

@@ -133,10 +133,10 @@ def distance_join(
                 F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(_NSALT)).cast("int")
             ),
         ).drop(_NSALT)
-        hot_r = hot.withColumnsRenamed({_GX: _RGX, _GY: _RGY})
-        build = build.join(hot_r, [_RGX, _RGY], "left").withColumn(
-            _RSALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_NSALT), F.lit(1)) - F.lit(1)))
-        ).drop(_NSALT)
+        # The same hot-cell table on both sides (no renaming), so Spark reuses one broadcast.
+        build = build.join(hot, (build[_RGX] == hot[_GX]) & (build[_RGY] == hot[_GY]), "left").withColumn(
+            _RSALT, F.explode(F.sequence(F.lit(0), F.coalesce(hot[_NSALT], F.lit(1)) - F.lit(1)))
+        ).drop(hot[_GX]).drop(hot[_GY]).drop(hot[_NSALT])
         keys_equal = keys_equal & (F.col(_SALT) == F.col(_RSALT))
 
     condition = keys_equal & squared_distance_within(

@@ -36,9 +36,9 @@ def _prefixed(people: DataFrame, prefix: str) -> DataFrame:
 
 def people_sides(persons: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(people, connected) views with ``person_*`` and ``connected_*`` column names."""
-    people = P.people_view(persons)
-    person_side = _prefixed(people, "person")
-    connected_side = _prefixed(people.where(F.col("connected")), "connected")
+    person_side = _prefixed(P.people_view(persons), "person")
+    # The flag test is a plain equality on the raw column, so it reaches the scan.
+    connected_side = _prefixed(P.people_view(persons.where(F.col("handshake") == F.lit("yes"))), "connected")
     return person_side, connected_side
 
 
