@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the proximity analyses.
+"""Expected-result SQL (DuckDB dialect) for the proximity analyses.
 
 Each statement reads the ``persons`` table as a view and states the result
 as a plain theta join -- no grid -- so it checks the grid join independently.

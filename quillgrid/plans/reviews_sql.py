@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the review analytics, over ``book_reviews`` and ``book_details``."""
+"""Expected-result SQL (DuckDB dialect) for the review analytics, over ``book_reviews`` and ``book_details``."""
 
 _LIKED = r"""
 WITH liked AS (
