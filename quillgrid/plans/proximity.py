@@ -260,11 +260,15 @@ def proximity_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 # usable row of one is close to a usable row of the other.  Cells of width
 # r/sqrt(2) (shrunk by a hair) are cliques: any two points in one cell are
 # within r.  Links inside a cell therefore go through the cell as a hub
-# (id - cell - id), which is linear in the cell's size, so a crowded spot never
-# produces all of its pairs.  Only links between different cells come from
-# the grid distance join.
+# (id - cell - id), linear in the cell's size.  Between two cells at most two
+# cells apart, the bounding boxes of their points decide: if even the
+# farthest corners are within r, every cross pair is close and the two cells
+# are simply linked as wholes (again linear); only the remaining, partially
+# close cell pairs are resolved point by point.  A crowded spot therefore
+# never produces all of its pairs.
 
 _CLIQUE_SHRINK = 1.0 - 1e-9
+_CLAMP = float(2**52)
 
 
 def _clique_width(radius: float) -> float:
@@ -274,39 +278,85 @@ def _clique_width(radius: float) -> float:
 
 
 def _graph_points(persons: DataFrame, radius: float) -> DataFrame:
-    """Distinct (id, x, y) of usable rows with their clique cell key ``cell``."""
+    """Distinct (id, x, y) of usable rows with their clique cell ``cx, cy``."""
     w = _clique_width(radius)
     people = P.people_view(persons).select("id", "x", "y").distinct()
-    clamp = float(2**52)
-    cx = F.floor(F.greatest(F.least(F.col("x") / F.lit(w), F.lit(clamp)), F.lit(-clamp)))
-    cy = F.floor(F.greatest(F.least(F.col("y") / F.lit(w), F.lit(clamp)), F.lit(-clamp)))
-    return people.withColumn("cell", F.concat(F.lit("c"), cx.cast("string"), F.lit(":"), cy.cast("string")))
+    return people.withColumns({
+        "cx": F.floor(F.greatest(F.least(F.col("x") / F.lit(w), F.lit(_CLAMP)), F.lit(-_CLAMP))),
+        "cy": F.floor(F.greatest(F.least(F.col("y") / F.lit(w), F.lit(_CLAMP)), F.lit(-_CLAMP))),
+    })
 
 
-def _cross_cell_pairs(points: DataFrame, radius: float, with_ids: bool) -> DataFrame:
-    """Close pairs of points lying in different clique cells (both directions)."""
-    left = points.select(*[F.col(c).alias(f"l_{c}") for c in points.columns])
-    right = points.select(*[F.col(c).alias(f"r_{c}") for c in points.columns])
-    return distance_join(
-        left, right, radius,
-        left_x="l_x", left_y="l_y", right_x="r_x", right_y="r_y",
-        left_id="l_id" if with_ids else None, right_id="r_id" if with_ids else None,
-        extra_condition=F.col("l_cell") != F.col("r_cell"),
+def _cell_key(cx: str, cy: str) -> F.Column:
+    return F.concat(F.lit("c"), F.col(cx).cast("string"), F.lit(":"), F.col(cy).cast("string"))
+
+
+def _cell_pairs(points: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """(full, partial) pairs of distinct cells that may hold close points.
+
+    ``full`` pairs have every cross pair within ``radius`` (bounding-box test);
+    ``partial`` pairs need a point-by-point test.  Both list each ordered pair.
+    Cells more than two apart cannot hold close points (2w > r would fail:
+    three cell widths exceed r).
+    """
+    boxes = points.groupBy("cx", "cy").agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+    reach = F.sequence(F.lit(-2), F.lit(2))
+    around = boxes.select(
+        F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy"), F.col("x0").alias("a_x0"), F.col("x1").alias("a_x1"),
+        F.col("y0").alias("a_y0"), F.col("y1").alias("a_y1"),
+        F.explode(reach).alias("dx"), F.explode(reach).alias("dy"),
+    ).where((F.col("dx") != 0) | (F.col("dy") != 0)).withColumns(
+        {"b_cx": F.col("a_cx") + F.col("dx"), "b_cy": F.col("a_cy") + F.col("dy")})
+    other = boxes.select(F.col("cx").alias("b_cx"), F.col("cy").alias("b_cy"), F.col("x0").alias("b_x0"),
+                         F.col("x1").alias("b_x1"), F.col("y0").alias("b_y0"), F.col("y1").alias("b_y1"))
+    pairs = around.join(other, ["b_cx", "b_cy"])
+    far_x = F.greatest(F.col("b_x1") - F.col("a_x0"), F.col("a_x1") - F.col("b_x0"))
+    far_y = F.greatest(F.col("b_y1") - F.col("a_y0"), F.col("a_y1") - F.col("b_y0"))
+    near_x = F.greatest(F.col("b_x0") - F.col("a_x1"), F.col("a_x0") - F.col("b_x1"), F.lit(0.0))
+    near_y = F.greatest(F.col("b_y0") - F.col("a_y1"), F.col("a_y0") - F.col("b_y1"), F.lit(0.0))
+    r2 = F.lit(float(radius) * float(radius))
+    full = (far_x * far_x + far_y * far_y) <= r2
+    possible = (near_x * near_x + near_y * near_y) <= r2
+    keys = pairs.select("a_cx", "a_cy", "b_cx", "b_cy", full.alias("full"), possible.alias("possible"))
+    return keys.where("full"), keys.where(~F.col("full") & F.col("possible"))
+
+
+def _partial_point_pairs(points: DataFrame, partial: DataFrame, radius: float) -> DataFrame:
+    """Close point pairs (a_id, b_id, a_cx, a_cy, b_cx, b_cy) across partially close cell pairs."""
+    a = points.select(F.col("id").alias("a_id"), F.col("x").alias("a_x"), F.col("y").alias("a_y"),
+                      F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy"))
+    b = points.select(F.col("id").alias("b_id"), F.col("x").alias("b_x"), F.col("y").alias("b_y"),
+                      F.col("cx").alias("b_cx"), F.col("cy").alias("b_cy"))
+    dx = F.col("a_x") - F.col("b_x")
+    dy = F.col("a_y") - F.col("b_y")
+    return (
+        partial.select("a_cx", "a_cy", "b_cx", "b_cy")
+        .join(a, ["a_cx", "a_cy"])
+        .join(b, ["b_cx", "b_cy"])
+        .where((dx * dx + dy * dy) <= F.lit(float(radius) * float(radius)))
+        .select("a_id", "b_id", "a_cx", "a_cy", "b_cx", "b_cy")
     )
 
 
 def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """``person_id, hops``: fewest links from any connected id, for ids within ``max_hops``.
 
-    Breadth-first search, one round per hop.  Each round expands the frontier
-    through shared cells (frontier cells are deduplicated first, so a crowded
-    cell is expanded once) and through cross-cell links, then removes ids
-    already reached.  Every round's result is written to the shared folder.
+    Breadth-first search, one round per hop.  A frontier reaches, in one hop,
+    every id sharing a cell with it, every id in a cell wholly within reach
+    of its cell, and its partner ids across partially close cell pairs.
+    Frontier cells are deduplicated before expansion, so a crowded cell is
+    expanded once per round.  Every round's frontier is written to the
+    shared folder.
     """
     points = _graph_points(persons, radius)
-    membership = materialize(points.select("id", "cell").distinct(), "hops_membership")
+    full, partial = _cell_pairs(points, radius)
+    membership = materialize(points.select("id", _cell_key("cx", "cy").alias("cell")).distinct(), "hops_membership")
+    cell_links = materialize(
+        full.select(_cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst")), "hops_cell_links")
     links = materialize(
-        _cross_cell_pairs(points, radius, with_ids=True).select(F.col("l_id").alias("src"), F.col("r_id").alias("dst")).distinct(),
+        _partial_point_pairs(points, partial, radius).where(F.col("a_id") != F.col("b_id"))
+        .select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct(),
         "hops_links")
     sources = P.people_view(persons).where(F.col("connected")).select("id").distinct()
     frontier = materialize(sources, "hops_frontier_0")
@@ -316,7 +366,9 @@ def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT
         for level in levels[1:]:
             reached_ids = reached_ids.unionByName(level.select("id"))
         cells = frontier.join(membership, "id").select("cell").distinct()
-        via_cells = cells.join(membership, "cell").select("id")
+        near_cells = cells.unionByName(
+            cells.join(cell_links, cells["cell"] == cell_links["src"]).select(F.col("dst").alias("cell"))).distinct()
+        via_cells = near_cells.join(membership, "cell").select("id")
         via_links = frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id"))
         new = via_cells.unionByName(via_links).distinct().join(reached_ids, "id", "left_anti")
         frontier = materialize(new, f"hops_frontier_{hop}")
@@ -332,16 +384,18 @@ def proximity_clusters(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> Da
 
     The graph's nodes are ids and clique cells: each id is linked to the cells
     holding its rows, and two cells are linked when some point of one is close
-    to some point of the other (all members of both are then one cluster).
+    to some point of the other (all members of both are then one cluster) --
+    wholesale for fully close cell pairs, by a point test for partial ones.
     Its connected components, restricted to ids, are the clusters; the cluster
     id is the smallest member id in code point order.
     """
     points = _graph_points(persons, radius)
-    membership = points.select(F.concat(F.lit("p"), F.col("id")).alias("src"), F.col("cell").alias("dst")).distinct()
-    cell_links = _cross_cell_pairs(points.select("cell", "x", "y").distinct().withColumn("id", F.lit(None).cast("string")),
-                                   radius, with_ids=False) \
-        .select(F.col("l_cell").alias("src"), F.col("r_cell").alias("dst")).distinct()
-    components = connected_components(membership.unionByName(cell_links))
+    full, partial = _cell_pairs(points, radius)
+    membership = points.select(F.concat(F.lit("p"), F.col("id")).alias("src"), _cell_key("cx", "cy").alias("dst"))
+    whole = full.select(_cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst"))
+    touching = _partial_point_pairs(points, partial, radius).select(
+        _cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst"))
+    components = connected_components(membership.unionByName(whole).unionByName(touching))
     ids = components.where(F.col("node").startswith("p")).select(
         F.expr("substring(node, 2)").alias("person_id"), "component")
     clusters = ids.groupBy("component").agg(F.min("person_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
