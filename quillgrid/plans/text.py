@@ -302,52 +302,58 @@ def gazetteer_phrases(gazetteer: DataFrame, pattern: str = TOKEN_PATTERN) -> Dat
         F.min("entity_type").alias("entity_type"))
 
 
-def _greedy_matches(longest: DataFrame) -> DataFrame:
-    """Left-to-right scan per sentence: keep a match unless it overlaps an accepted one."""
-    per_sentence = longest.groupBy("doc_id", "sent_idx").agg(
-        F.array_sort(F.collect_list(F.struct("start", "n", F.col("entity_type").alias("t")))).alias("ms"))
-    return per_sentence.select(
-        "doc_id", "sent_idx",
-        F.aggregate(
-            "ms",
-            F.struct(F.lit(0).alias("next"), F.filter("ms", lambda x: F.lit(False)).alias("acc")),
-            lambda s, m: F.when(
-                m["start"] >= s["next"],
-                F.struct((m["start"] + m["n"]).alias("next"), F.concat(s["acc"], F.array(m)).alias("acc")),
-            ).otherwise(s),
-            lambda s: s["acc"],
-        ).alias("acc"),
-    )
-
-
 def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
     """B-/I-/O tags by longest gazetteer match, scanning each sentence left to right.
 
-    Tokens are equi-joined to the phrases on the phrase's first token (the
-    phrase table is small and is broadcast by its size); each candidate is
-    confirmed against the following tokens of its sentence array; the longest
-    match per start position is kept; a per-sentence left-to-right pass over
-    the (few) matches drops those overlapping an earlier accepted one.
-    Tokens outside matches are 'O'.
+    Each token position is joined to the phrases starting with that token
+    (the phrase table is small and broadcast by its size); the join condition
+    also confirms the following tokens against the sentence array.  A left
+    join keeps one row per sentence (position 0) besides the hits, so the
+    per-sentence grouping sees every sentence but only a few rows each; it
+    needs no shuffle because sentence tokens are partitioned by document.
+    The scan takes matches in (start, longest first) order and keeps those
+    not overlapping an accepted one; the tag array is then built in the
+    sentence row and exploded with the tokens.  No join back to the tokens.
     """
     phrases = gazetteer_phrases(gazetteer, pattern)
     positioned = sent_tokens.select(
         "doc_id", "sent_idx", "tokens", F.posexplode("tokens").alias("start", "first"))
-    candidates = positioned.join(phrases, "first").where(
-        F.array_join(F.slice("tokens", F.col("start") + 1, F.col("n")), " ") == F.col("key"))
-    longest = candidates.groupBy("doc_id", "sent_idx", "start").agg(
-        F.max(F.struct("n", "entity_type")).alias("m")).select(
-        "doc_id", "sent_idx", "start", F.col("m.n").alias("n"), F.col("m.entity_type").alias("entity_type"))
-    tags = _greedy_matches(longest).select("doc_id", "sent_idx", F.explode("acc").alias("m")).select(
-        "doc_id", "sent_idx",
-        F.posexplode(F.array_repeat(F.col("m.t"), F.col("m.n"))).alias("k", "t"),
-        F.col("m.start").alias("start"),
-    ).select(
-        "doc_id", "sent_idx", (F.col("start") + F.col("k")).alias("tok_idx"),
-        F.when(F.col("k") == 0, F.concat(F.lit("B-"), "t")).otherwise(F.concat(F.lit("I-"), "t")).alias("ner"),
+    confirmed = (positioned["first"] == phrases["first"]) & (
+        F.array_join(F.slice(positioned["tokens"], positioned["start"] + 1, phrases["n"]), " ") == phrases["key"])
+    hits = positioned.join(phrases, confirmed, "left").where(phrases["key"].isNotNull() | (positioned["start"] == 0))
+    match = F.when(phrases["key"].isNotNull(),
+                   F.struct(positioned["start"].alias("start"), (-phrases["n"]).alias("neg_n"),
+                            phrases["n"].alias("n"), phrases["entity_type"].alias("t")))
+    per_sentence = hits.groupBy(positioned["doc_id"], positioned["sent_idx"]).agg(
+        F.first(positioned["tokens"]).alias("tokens"),
+        F.array_sort(F.collect_list(match)).alias("ms"),
+    )
+    accepted = F.aggregate(
+        "ms",
+        F.struct(F.lit(0).alias("next"), F.filter("ms", lambda x: F.lit(False)).alias("acc")),
+        lambda st, m: F.when(
+            m["start"] >= st["next"],
+            F.struct((m["start"] + m["n"]).alias("next"), F.concat(st["acc"], F.array(m)).alias("acc")),
+        ).otherwise(st),
+        lambda st: st["acc"],
+    )
+    with_acc = per_sentence.select("doc_id", "sent_idx", "tokens", accepted.alias("acc"))
+    tags = F.transform(
+        F.sequence(F.lit(0), F.size("tokens") - 1),
+        lambda i: F.coalesce(
+            F.aggregate(
+                "acc", F.lit(None).cast("string"),
+                lambda cur, m: F.when(
+                    (i >= m["start"]) & (i < m["start"] + m["n"]),
+                    F.when(i == m["start"], F.concat(F.lit("B-"), m["t"])).otherwise(F.concat(F.lit("I-"), m["t"])),
+                ).otherwise(cur),
+            ),
+            F.lit("O"),
+        ),
     )
-    tokens = explode_tokens(sent_tokens)
-    return tokens.join(tags, TOKEN_KEY, "left").select(*TOKEN_KEY, "token", F.coalesce("ner", F.lit("O")).alias("ner"))
+    zipped = with_acc.select("doc_id", "sent_idx", F.arrays_zip(F.col("tokens").alias("token"), tags.alias("ner")).alias("z"))
+    return zipped.select("doc_id", "sent_idx", F.posexplode("z").alias("tok_idx", "t")).select(
+        *TOKEN_KEY, F.col("t.token").alias("token"), F.col("t.ner").alias("ner"))
 
 
 def chunk_entities(tagged: DataFrame) -> DataFrame:
