@@ -13,14 +13,22 @@ count, where ``M`` is the number of items seen.  Memory per task is bounded by
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillgrid.session import checkpoint_root
+
 SUMMARY_SCHEMA = "item string, cnt long, is_total boolean"
 
+# Functions of this module run inside Python workers (mapInPandas); ship them
+# by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: dict, k: int) -> dict:
     if len(counts) <= k:
@@ -58,6 +66,7 @@ def frequent_items(df: DataFrame, column: str, support: float) -> DataFrame:
     if not 0 < support < 1:
         raise ValueError("support must lie in (0, 1)")
     k = int(math.ceil(4.0 / support)) - 1  # error bound M/(k+1) <= support*M/4
+    checkpoint_root(df.sparkSession)
     summaries = df.select(column).mapInPandas(_summarize(column, k), SUMMARY_SCHEMA).checkpoint()
     total = summaries.where("is_total").agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
     merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("cnt"))
