@@ -182,3 +182,23 @@ def test_annotate_keeps_blank_documents(spark, odd):
     blank = pipe.docs.where(F.col("text").isNull() | (F.trim("text") == "")).select("doc_id")
     rows = annotated.join(blank, "doc_id").collect()
     assert rows and all(r.sentiment_result == ["na"] and r.pos_result == [] for r in rows)
+
+
+def test_splitting_matches_sql(spark, data_root):
+    from quillgrid.plans import text_sql
+    from conftest import assert_same_rows, duck_query, rows_of
+    for base in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        pipe = X.TextPipeline(spark, base)
+        assert_same_rows(rows_of(pipe.docs), duck_query(text_sql.TEXT_DOCUMENTS_SQL, base))
+        assert_same_rows(rows_of(pipe.sentences), duck_query(text_sql.TEXT_SENTENCES_SQL, base))
+        assert_same_rows(rows_of(pipe.tokens), duck_query(text_sql.TEXT_TOKENS_SQL, base))
+        assert_same_rows(rows_of(X.token_frequency(pipe.tokens)), duck_query(text_sql.TOKEN_FREQUENCY_SQL, base))
+
+
+def test_pos_lookup_and_evaluation_match_sql(spark, data_root):
+    from quillgrid.plans import text_sql
+    from conftest import assert_same_rows, duck_query, rows_of
+    for base in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        training = read_table(spark, base, "pos_training")
+        assert_same_rows(rows_of(X.fit_pos(training)), duck_query(text_sql.POS_TAG_LOOKUP_SQL, base))
+        assert_same_rows(rows_of(X.pos_model_evaluation(training)), duck_query(text_sql.POS_MODEL_EVALUATION_SQL, base))
