@@ -91,3 +91,140 @@ SELECT CAST(count(*) AS BIGINT) AS n_tokens,
        count(*) FILTER (WHERE tag = gold) / count(*) AS accuracy
 FROM predicted
 """)
+
+_FEATURES = """
+marked AS (
+  SELECT doc_id, sent_idx, tok_idx, lower(token) AS low,
+         CAST(lower(token) IN ('not', 'no', 'never') AS INTEGER) AS is_neg,
+         lower(token) IN ('.', ',', ';', ':', '!', '?') AS is_stop
+  FROM tokens
+),
+running AS (
+  SELECT *, sum(is_neg) OVER w AS neg_upto
+  FROM marked
+  WINDOW w AS (PARTITION BY doc_id ORDER BY sent_idx, tok_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+based AS (
+  SELECT *, coalesce(last_value(CASE WHEN is_stop THEN neg_upto END IGNORE NULLS) OVER w, 0) AS neg_base
+  FROM running
+  WINDOW w AS (PARTITION BY doc_id ORDER BY sent_idx, tok_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+features AS (
+  SELECT DISTINCT doc_id,
+         CASE WHEN NOT is_stop AND (neg_upto - is_neg - neg_base) % 2 = 1 THEN 'not_' || low ELSE low END AS feature
+  FROM based
+)
+"""
+
+_WEIGHTS = """
+counts AS (
+  SELECT f.feature,
+         CAST(count(*) FILTER (WHERE l.label = 'positive') AS BIGINT) AS n_pos,
+         CAST(count(*) FILTER (WHERE l.label = 'negative') AS BIGINT) AS n_neg
+  FROM ({labels}) l JOIN features f ON f.doc_id = l.review_id
+  GROUP BY f.feature
+),
+weights AS (
+  SELECT feature, n_pos, n_neg,
+         ln((n_pos + 1) / ((SELECT sum(n_pos) FROM counts) + (SELECT count(*) FROM counts)))
+         - ln((n_neg + 1) / ((SELECT sum(n_neg) FROM counts) + (SELECT count(*) FROM counts))) AS weight
+  FROM counts
+),
+sentiment AS (
+  SELECT d.doc_id,
+         CASE WHEN s.s > 0 THEN 'positive' WHEN s.s < 0 THEN 'negative' ELSE 'na' END AS sentiment
+  FROM documents d
+  LEFT JOIN (SELECT f.doc_id, round(sum(w.weight), 6) AS s
+             FROM features f JOIN weights w ON w.feature = f.feature GROUP BY f.doc_id) s
+    ON s.doc_id = d.doc_id
+)
+"""
+
+_ALL_LABELS = "SELECT review_id, label FROM sentiment_labels"
+_TRAIN_LABELS = "SELECT review_id, label FROM sentiment_labels WHERE review_id % 4 <> 0"
+
+_TEXT_BASE = "WITH " + _DOCUMENTS + "," + _SENTENCES + "," + _TOKENS + "," + _FEATURES + ","
+
+SENTIMENT_FEATURE_WEIGHTS_SQL = (_TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS)
+                                 + "SELECT feature, n_pos, n_neg, weight FROM weights")
+
+TEXT_SENTIMENT_SQL = _TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS) + "SELECT doc_id, sentiment FROM sentiment"
+
+SENTIMENT_MODEL_EVALUATION_SQL = _TEXT_BASE + _WEIGHTS.format(labels=_TRAIN_LABELS) + """
+SELECT CAST(count(*) AS BIGINT) AS n_test,
+       CAST(count(*) FILTER (WHERE s.sentiment = l.label) AS BIGINT) AS n_correct,
+       count(*) FILTER (WHERE s.sentiment = l.label) / count(*) AS accuracy
+FROM sentiment_labels l LEFT JOIN sentiment s ON s.doc_id = l.review_id
+WHERE l.review_id % 4 = 0
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = _TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS) + """
+SELECT [sentiment] AS sentiment_result, CAST(count(*) AS BIGINT) AS count FROM sentiment GROUP BY sentiment
+"""
+
+SENTIMENT_SCORE_AGREEMENT_SQL = _TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS) + """,
+scores AS (
+  SELECT review_id, score FROM book_reviews
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) = 1
+),
+grouped AS (
+  SELECT c.score, s.sentiment, CAST(count(*) AS BIGINT) AS n_docs
+  FROM sentiment s JOIN scores c ON c.review_id = s.doc_id
+  GROUP BY c.score, s.sentiment
+)
+SELECT score, sentiment, n_docs, n_docs / sum(n_docs) OVER (PARTITION BY score) AS share FROM grouped
+"""
+
+_TOKEN_POS = """
+pos_lookup_all AS (
+  SELECT kind, context, arg_min(pos, struct_pack(neg := -c, tag := pos)) AS tag
+  FROM (
+    SELECT kind, context, pos, count(*) AS c FROM (
+      SELECT 'pair' AS kind, coalesce(lag(token) OVER (PARTITION BY sentence_id ORDER BY tok_idx), '') || chr(9) || token AS context, pos FROM pos_training
+      UNION ALL SELECT 'word', token, pos FROM pos_training
+      UNION ALL SELECT 'suffix', right(token, 3), pos FROM pos_training
+    ) GROUP BY ALL
+  ) GROUP BY kind, context
+),
+token_pos AS (
+  SELECT t.doc_id, t.sent_idx, t.tok_idx, t.token, coalesce(p.tag, w.tag, s.tag, 'NN') AS pos
+  FROM (SELECT *, coalesce(lag(token) OVER (PARTITION BY doc_id, sent_idx ORDER BY tok_idx), '') AS prev FROM tokens) t
+  LEFT JOIN pos_lookup_all p ON p.kind = 'pair' AND p.context = t.prev || chr(9) || t.token
+  LEFT JOIN pos_lookup_all w ON w.kind = 'word' AND w.context = t.token
+  LEFT JOIN pos_lookup_all s ON s.kind = 'suffix' AND s.context = right(t.token, 3)
+)
+"""
+
+TEXT_POS_SQL = ("WITH " + _DOCUMENTS + "," + _SENTENCES + "," + _TOKENS + "," + _TOKEN_POS
+                + "SELECT doc_id, sent_idx, tok_idx, token, pos FROM token_pos")
+
+_POS_FREQUENCY = _TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS) + "," + _TOKEN_POS + """,
+pos_frequency AS (
+  SELECT s.sentiment AS label, p.pos, CAST(count(*) AS BIGINT) AS count
+  FROM token_pos p JOIN sentiment s ON s.doc_id = p.doc_id
+  WHERE s.sentiment IN ('positive', 'negative')
+  GROUP BY s.sentiment, p.pos
+)
+"""
+
+POS_FREQUENCY_FOR_SQL = _POS_FREQUENCY + "SELECT label, pos, count FROM pos_frequency"
+
+POS_COMPARISON_SQL = _POS_FREQUENCY + """,
+side AS (
+  SELECT pos,
+         CAST(coalesce(sum(count) FILTER (WHERE label = 'positive'), 0) AS BIGINT) AS pos_count,
+         CAST(coalesce(sum(count) FILTER (WHERE label = 'negative'), 0) AS BIGINT) AS neg_count
+  FROM pos_frequency GROUP BY pos
+)
+SELECT pos, pos_count, neg_count,
+       coalesce(pos_count / nullif(sum(pos_count) OVER (), 0), 0)
+       - coalesce(neg_count / nullif(sum(neg_count) OVER (), 0), 0) AS pos_share
+FROM side
+"""
+
+TEXT_EMBED_SQL = ("WITH " + _DOCUMENTS + "," + _SENTENCES + "," + _TOKENS + """
+SELECT t.doc_id, t.sent_idx, t.tok_idx, t.token,
+       coalesce(v.vector, list_transform(range((SELECT max(len(vector)) FROM word_vectors)),
+                                         lambda i: CAST(0.0 AS FLOAT))) AS embedding
+FROM tokens t LEFT JOIN word_vectors v ON v.word = lower(t.token)
+""")

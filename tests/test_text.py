@@ -202,3 +202,23 @@ def test_pos_lookup_and_evaluation_match_sql(spark, data_root):
         training = read_table(spark, base, "pos_training")
         assert_same_rows(rows_of(X.fit_pos(training)), duck_query(text_sql.POS_TAG_LOOKUP_SQL, base))
         assert_same_rows(rows_of(X.pos_model_evaluation(training)), duck_query(text_sql.POS_MODEL_EVALUATION_SQL, base))
+
+
+def test_sentiment_and_pos_paths_match_sql(spark, sf01):
+    from quillgrid.plans import insights as I
+    from quillgrid.plans import text_sql
+    from conftest import assert_same_rows, duck_query, rows_of
+    pipe = X.TextPipeline(spark, sf01)
+    assert_same_rows(rows_of(pipe.weights), duck_query(text_sql.SENTIMENT_FEATURE_WEIGHTS_SQL, sf01))
+    assert_same_rows(rows_of(pipe.sentiment()), duck_query(text_sql.TEXT_SENTIMENT_SQL, sf01))
+    assert_same_rows(rows_of(X.sentiment_model_evaluation(pipe)), duck_query(text_sql.SENTIMENT_MODEL_EVALUATION_SQL, sf01))
+    assert_same_rows(rows_of(pipe.pos()), duck_query(text_sql.TEXT_POS_SQL, sf01))
+    annotated = pipe.annotated(entities=False)
+    assert_same_rows(rows_of(I.sentiment_distribution(annotated)), duck_query(text_sql.SENTIMENT_DISTRIBUTION_SQL, sf01))
+    freq = I.pos_frequency_for(annotated)
+    assert_same_rows(rows_of(freq), duck_query(text_sql.POS_FREQUENCY_FOR_SQL, sf01))
+    assert_same_rows(rows_of(I.pos_comparison(freq)), duck_query(text_sql.POS_COMPARISON_SQL, sf01))
+    assert_same_rows(rows_of(I.sentiment_score_agreement(pipe.sentiment(), pipe.reviews)),
+                     duck_query(text_sql.SENTIMENT_SCORE_AGREEMENT_SQL, sf01))
+    assert_same_rows(rows_of(X.embed_tokens(pipe.tokens, pipe.table("word_vectors"))),
+                     duck_query(text_sql.TEXT_EMBED_SQL, sf01))
