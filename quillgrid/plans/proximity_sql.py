@@ -48,3 +48,45 @@ SELECT id AS person_id, x, y, name,
        email, handshake, coalesce(handshake = 'yes', false) AS connected
 FROM people
 """
+
+_LINKS = r"""
+WITH pts AS (
+  SELECT person_id AS id, TRY_CAST(trim(x, ' ') AS DOUBLE) AS x, TRY_CAST(trim(y, ' ') AS DOUBLE) AS y, handshake
+  FROM persons
+  WHERE regexp_full_match(trim(x, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(trim(y, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+),
+links AS (
+  SELECT DISTINCT a.id AS src, b.id AS dst FROM pts a JOIN pts b
+    ON a.id <> b.id AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 36.0
+),
+nodes AS (SELECT DISTINCT id FROM pts)
+"""
+
+EXPOSURE_HOPS_SQL = _LINKS + """,
+h0 AS (SELECT DISTINCT id FROM pts WHERE handshake = 'yes'),
+h1 AS (SELECT DISTINCT l.dst AS id FROM h0 JOIN links l ON l.src = h0.id WHERE l.dst NOT IN (SELECT id FROM h0)),
+h2 AS (SELECT DISTINCT l.dst AS id FROM h1 JOIN links l ON l.src = h1.id
+       WHERE l.dst NOT IN (SELECT id FROM h0) AND l.dst NOT IN (SELECT id FROM h1)),
+h3 AS (SELECT DISTINCT l.dst AS id FROM h2 JOIN links l ON l.src = h2.id
+       WHERE l.dst NOT IN (SELECT id FROM h0) AND l.dst NOT IN (SELECT id FROM h1) AND l.dst NOT IN (SELECT id FROM h2))
+SELECT id AS person_id, 0 AS hops FROM h0
+UNION ALL SELECT id, 1 FROM h1
+UNION ALL SELECT id, 2 FROM h2
+UNION ALL SELECT id, 3 FROM h3
+"""
+
+PROXIMITY_CLUSTERS_SQL = _LINKS + """,
+reach AS (
+  WITH RECURSIVE r(id, other) AS (
+    SELECT id, id FROM nodes
+    UNION
+    SELECT r.id, l.dst FROM r JOIN links l ON l.src = r.other
+  )
+  SELECT * FROM r
+),
+labelled AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id),
+sized AS (SELECT cluster_id, count(*) AS cluster_size FROM labelled GROUP BY cluster_id)
+SELECT l.id AS person_id, l.cluster_id, CAST(s.cluster_size AS BIGINT) AS cluster_size
+FROM labelled l JOIN sized s USING (cluster_id) WHERE s.cluster_size >= 2
+"""

@@ -228,3 +228,103 @@ SELECT t.doc_id, t.sent_idx, t.tok_idx, t.token,
                                          lambda i: CAST(0.0 AS FLOAT))) AS embedding
 FROM tokens t LEFT JOIN word_vectors v ON v.word = lower(t.token)
 """)
+
+_GAZETTEER = r"""
+phrase_tokens AS (
+  SELECT regexp_extract_all(phrase, '[\p{L}\p{N}]+(?:[''’-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\r\n]') AS toks, entity_type
+  FROM entity_gazetteer
+),
+phrases AS (
+  SELECT array_to_string(toks, ' ') AS key, max(len(toks)) AS n, min(toks[1]) AS first, min(entity_type) AS entity_type
+  FROM phrase_tokens WHERE len(toks) > 0 GROUP BY 1
+),
+longest AS (
+  SELECT t.doc_id, t.sent_idx, t.tok_idx AS start, arg_max(p.n, p.n) AS n, arg_max(p.entity_type, p.n) AS t
+  FROM tokens t
+  JOIN token_lists l ON l.doc_id = t.doc_id AND l.sent_idx = t.sent_idx
+  JOIN phrases p ON p.first = t.token
+   AND array_to_string(l.toks[t.tok_idx + 1 : t.tok_idx + p.n], ' ') = p.key
+  GROUP BY ALL
+),
+visited AS (
+  WITH RECURSIVE walk(doc_id, sent_idx, pos, len) AS (
+    SELECT doc_id, sent_idx, 0, len(toks) FROM token_lists WHERE len(toks) > 0
+    UNION ALL
+    SELECT w.doc_id, w.sent_idx, w.pos + coalesce(m.n, 1), w.len
+    FROM walk w LEFT JOIN longest m ON m.doc_id = w.doc_id AND m.sent_idx = w.sent_idx AND m.start = w.pos
+    WHERE w.pos + coalesce(m.n, 1) < w.len
+  )
+  SELECT * FROM walk
+),
+chunks AS (
+  SELECT m.doc_id, m.sent_idx, CAST(m.start AS INTEGER) AS start_tok,
+         array_to_string(l.toks[m.start + 1 : m.start + m.n], ' ') AS entity, m.t AS entity_type, m.n
+  FROM visited v
+  JOIN longest m ON m.doc_id = v.doc_id AND m.sent_idx = v.sent_idx AND m.start = v.pos
+  JOIN token_lists l ON l.doc_id = m.doc_id AND l.sent_idx = m.sent_idx
+),
+ner AS (
+  SELECT t.doc_id, t.sent_idx, t.tok_idx, t.token,
+         CASE WHEN c.start_tok IS NULL THEN 'O'
+              WHEN t.tok_idx = c.start_tok THEN 'B-' || c.entity_type
+              ELSE 'I-' || c.entity_type END AS ner
+  FROM tokens t LEFT JOIN chunks c
+    ON c.doc_id = t.doc_id AND c.sent_idx = t.sent_idx
+   AND t.tok_idx >= c.start_tok AND t.tok_idx < c.start_tok + c.n
+)
+"""
+
+_NER_BASE = "WITH " + _DOCUMENTS + "," + _SENTENCES + "," + _TOKENS + "," + _GAZETTEER
+
+TEXT_NER_GAZETTEER_SQL = _NER_BASE + "SELECT doc_id, sent_idx, tok_idx, token, ner FROM ner"
+
+TEXT_ENTITY_CHUNKS_SQL = _NER_BASE + "SELECT doc_id, sent_idx, start_tok, entity, entity_type FROM chunks"
+
+ENTITY_FREQUENCY_SQL = _NER_BASE + "SELECT entity, CAST(count(*) AS BIGINT) AS count FROM chunks GROUP BY entity"
+
+NER_TAG_FREQUENCY_SQL = _NER_BASE + "SELECT ner AS tag, CAST(count(*) AS BIGINT) AS count FROM ner GROUP BY ner"
+
+_MENTIONS = (_TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS) + "," + _GAZETTEER + """,
+mentions AS (
+  SELECT [s.sentiment] AS sentiment_result, s.sentiment, c.entity
+  FROM chunks c JOIN sentiment s ON s.doc_id = c.doc_id
+  WHERE c.entity NOT LIKE '%''%'
+),
+comparison AS (
+  SELECT entity,
+         CAST(count(*) FILTER (WHERE sentiment = 'positive') AS BIGINT) AS pos_count,
+         CAST(count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT) AS neg_count
+  FROM mentions GROUP BY entity
+  HAVING count(*) FILTER (WHERE sentiment IN ('positive', 'negative')) > 0
+)
+""")
+
+ENTITY_MENTIONS_SQL = _MENTIONS + "SELECT sentiment_result, entity FROM mentions"
+
+ENTITY_FREQUENCY_BY_SENTIMENT_SQL = _MENTIONS + """
+SELECT sentiment_result, entity, CAST(count(*) AS BIGINT) AS count FROM mentions GROUP BY ALL
+"""
+
+ENTITY_FREQUENCY_FOR_SQL = _MENTIONS + """
+SELECT sentiment AS label, entity, CAST(count(*) AS BIGINT) AS count
+FROM mentions WHERE sentiment IN ('positive', 'negative') GROUP BY ALL
+"""
+
+ENTITY_COMPARISON_SQL = _MENTIONS + "SELECT entity, pos_count, neg_count FROM comparison"
+
+TOP_ENTITIES_SQL = _MENTIONS + """
+SELECT 'pos_count' AS ranked_by,
+       CAST(row_number() OVER (ORDER BY pos_count DESC, entity) AS INTEGER) AS rank, entity, pos_count, neg_count
+FROM comparison QUALIFY rank <= 20
+UNION ALL
+SELECT 'neg_count', CAST(row_number() OVER (ORDER BY neg_count DESC, entity) AS INTEGER) AS rank,
+       entity, pos_count, neg_count
+FROM comparison QUALIFY rank <= 20
+"""
+
+ANNOTATE_REVIEWS_SQL = _TEXT_BASE + _WEIGHTS.format(labels=_ALL_LABELS) + "," + _GAZETTEER + "," + _TOKEN_POS + """
+SELECT d.doc_id, [s.sentiment] AS sentiment_result,
+       coalesce((SELECT list(c.entity ORDER BY c.sent_idx, c.start_tok) FROM chunks c WHERE c.doc_id = d.doc_id), []) AS entities_result,
+       coalesce((SELECT list(p.pos ORDER BY p.sent_idx, p.tok_idx) FROM token_pos p WHERE p.doc_id = d.doc_id), []) AS pos_result
+FROM documents d JOIN sentiment s ON s.doc_id = d.doc_id
+"""

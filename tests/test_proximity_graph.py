@@ -90,3 +90,11 @@ def test_graph_on_made_up_crowd(spark, tmp_out):
     df = spark.createDataFrame(rows, "person_id string, x string, y string, name string, age string, email string, handshake string")
     df.write.parquet(tmp_out + "/persons.parquet")
     _check(spark, tmp_out)
+
+
+def test_graph_matches_sql(spark, sf01):
+    from quillgrid.plans import proximity_sql
+    from conftest import assert_same_rows, rows_of
+    persons = read_table(spark, sf01, "persons")
+    assert_same_rows(rows_of(prox.exposure_hops(persons)), duck_query(proximity_sql.EXPOSURE_HOPS_SQL, sf01))
+    assert_same_rows(rows_of(prox.proximity_clusters(persons)), duck_query(proximity_sql.PROXIMITY_CLUSTERS_SQL, sf01))

@@ -222,3 +222,44 @@ def test_sentiment_and_pos_paths_match_sql(spark, sf01):
                      duck_query(text_sql.SENTIMENT_SCORE_AGREEMENT_SQL, sf01))
     assert_same_rows(rows_of(X.embed_tokens(pipe.tokens, pipe.table("word_vectors"))),
                      duck_query(text_sql.TEXT_EMBED_SQL, sf01))
+
+
+def test_entity_paths_match_sql(spark, sf01):
+    from quillgrid.plans import insights as I
+    from quillgrid.plans import text_sql
+    from conftest import assert_same_rows, duck_query, rows_of
+    pipe = X.TextPipeline(spark, sf01)
+    tagged = pipe.ner()
+    chunks = X.chunk_entities(tagged)
+    assert_same_rows(rows_of(tagged), duck_query(text_sql.TEXT_NER_GAZETTEER_SQL, sf01))
+    assert_same_rows(rows_of(chunks), duck_query(text_sql.TEXT_ENTITY_CHUNKS_SQL, sf01))
+    assert_same_rows(rows_of(I.entity_frequency(chunks)), duck_query(text_sql.ENTITY_FREQUENCY_SQL, sf01))
+    assert_same_rows(rows_of(I.ner_tag_frequency(tagged)), duck_query(text_sql.NER_TAG_FREQUENCY_SQL, sf01))
+    annotated = pipe.annotated()
+    assert_same_rows(rows_of(annotated), duck_query(text_sql.ANNOTATE_REVIEWS_SQL, sf01))
+    mentions = I.entity_mentions(annotated)
+    assert_same_rows(rows_of(mentions), duck_query(text_sql.ENTITY_MENTIONS_SQL, sf01))
+    assert_same_rows(rows_of(I.entity_frequency_by_sentiment(mentions)),
+                     duck_query(text_sql.ENTITY_FREQUENCY_BY_SENTIMENT_SQL, sf01))
+    assert_same_rows(rows_of(I.entity_frequency_for(mentions)), duck_query(text_sql.ENTITY_FREQUENCY_FOR_SQL, sf01))
+    comparison = I.entity_comparison(mentions)
+    assert_same_rows(rows_of(comparison), duck_query(text_sql.ENTITY_COMPARISON_SQL, sf01))
+    assert_same_rows(rows_of(I.top_entities(comparison)), duck_query(text_sql.TOP_ENTITIES_SQL, sf01))
+
+
+def test_frequent_entities_within_bounds(spark, sf01):
+    from collections import Counter as C
+    from quillgrid.plans import insights as I
+    pipe = X.TextPipeline(spark, sf01)
+    chunks = pipe.chunks()
+    exact = C(r.entity for r in chunks.select("entity").collect())
+    total = sum(exact.values())
+    for support in (0.01, 0.002):
+        got = {r.entity: r.approx_count for r in I.approx_top_entities(chunks, support).collect()}
+        for entity, c in exact.items():
+            if c >= support * total:
+                assert entity in got
+            if c < 0.5 * support * total:
+                assert entity not in got
+        for entity, approx in got.items():
+            assert abs(approx - exact[entity]) <= 0.5 * support * total
