@@ -22,15 +22,22 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
+    """Connect every larger neighbour of u to the smallest node of u's neighbourhood.
+
+    Takes undirected edges; returns edges oriented from the larger to the
+    smaller node (v > u >= m(u)), which is the orientation small-star reads.
+    """
     m = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    out = edges.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return _undirected(out)
+    return edges.join(m, "src").where(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect every smaller-or-equal neighbour of u (and u) to the smallest of them."""
-    low = edges.where(F.col("dst") < F.col("src"))
+def _small_star(low: DataFrame) -> DataFrame:
+    """Connect every smaller neighbour of u (and u) to the smallest of them; returns undirected edges.
+
+    Takes edges oriented from the larger to the smaller node.
+    """
+    low = low.where(F.col("dst") < F.col("src"))
     m = low.groupBy("src").agg(F.min("dst").alias("m"))
     spokes = low.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     centre = m.select("src", F.col("m").alias("dst"))

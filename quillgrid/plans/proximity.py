@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgrid.operators.cell_aggregates import count_close, ids_with_close_partner
 from quillgrid.operators.distance_join import DEFAULT_SALT_ROWS, distance_join
 from quillgrid.operators.graph import connected_components
 from quillgrid.operators.materialize import materialize
@@ -70,26 +71,33 @@ def contact_pairs(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFra
     return close_pairs(person_side, connected_side, radius).select(*PAIR_COLUMNS)
 
 
+def _points(persons: DataFrame, connected_only: bool, prefix: str) -> DataFrame:
+    src = persons.where(F.col("handshake") == F.lit("yes")) if connected_only else persons
+    view = P.people_view(src)
+    return view.select(F.col("id").alias(f"{prefix}id"), F.col("x").alias(f"{prefix}x"), F.col("y").alias(f"{prefix}y"))
+
+
 def contact_ids(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Distinct ids of people within ``radius`` of some other connected person.
 
-    A semi join stops at the first partner, and ``distinct`` is pre-aggregated
-    on the map side, so repeated ids never reach one task in bulk.
+    Computed without listing pairs: against each nearby cell of connected
+    people, a person is matched outright when the whole cell is within reach
+    (and holds another id), and tested point by point only for partly
+    covered cells.
     """
-    person_side, connected_side = people_sides(persons)
-    matched = close_pairs(person_side.select("person_id", "person_x", "person_y"),
-                          connected_side.select("connected_id", "connected_x", "connected_y"),
-                          radius, how="left_semi")
-    return matched.select("person_id").distinct()
+    found = ids_with_close_partner(_points(persons, False, "q"), _points(persons, True, ""), radius)
+    return found.select(F.col("qid").alias("person_id"))
 
 
 def contact_counts(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """For each connected id, the number of close people rows, summed over its rows."""
-    person_side, connected_side = people_sides(persons)
-    pairs = close_pairs(person_side.select("person_id", "person_x", "person_y"),
-                        connected_side.select("connected_id", "connected_x", "connected_y"),
-                        radius)
-    return pairs.groupBy("connected_id").agg(F.count(F.lit(1)).alias("n_contacts"))
+    """For each connected id, the number of close people rows, summed over its rows.
+
+    Counts come from cell totals where a whole cell of people is within
+    reach, and from point tests only for partly covered cells, so a crowded
+    spot is never expanded into its pairs.
+    """
+    counts = count_close(_points(persons, False, ""), _points(persons, True, "q"), radius)
+    return counts.select(F.col("qid").alias("connected_id"), F.col("n").alias("n_contacts"))
 
 
 def contact_count_distribution(counts: DataFrame) -> DataFrame:
@@ -100,16 +108,12 @@ def contact_count_distribution(counts: DataFrame) -> DataFrame:
 def approx_contact_ids_count(persons: DataFrame, radius: float = DEFAULT_RADIUS, lg_config_k: int = 16) -> DataFrame:
     """HyperLogLog estimate of the number of distinct contact ids (one row).
 
-    The semi join stops at each person's first partner; the ids then feed a
-    mergeable sketch (relative standard error about 0.4% with 2^16 buckets),
-    so no id list is shuffled or deduplicated.
+    Matched ids feed a mergeable sketch (relative standard error about 0.4%
+    with 2^16 buckets) directly, so no distinct step or id list is shuffled.
     """
-    person_side, connected_side = people_sides(persons)
-    matched = close_pairs(person_side.select("person_id", "person_x", "person_y"),
-                          connected_side.select("connected_id", "connected_x", "connected_y"),
-                          radius, how="left_semi")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))
-    return matched.agg(estimate.cast("double").alias("approx_contact_ids"))
+    found = ids_with_close_partner(_points(persons, False, "q"), _points(persons, True, ""), radius, distinct=False)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("qid", lg_config_k))
+    return found.agg(estimate.cast("double").alias("approx_contact_ids"))
 
 
 def scan_persons(persons: DataFrame) -> DataFrame:
@@ -194,17 +198,16 @@ def scan_persons_job(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 def proximity_job(spark: SparkSession, input_dir: str, output_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Whole proximity job: validate, write pairs, contact ids and contact counts.
 
-    The distance join runs once; ids and counts are derived from the written
-    pairs table, which also cuts the lineage before the two aggregations.
-    Returns the contact counts read back from their output.
+    Unusable rows go to ``quarantine``.  Pairs come from the grid join; ids
+    and counts come from the cell aggregates, whose work stays linear even
+    where the pair list itself is large.  Returns the contact counts read
+    back from their output.
     """
     persons = read_table(spark, input_dir, "persons")
     P.quarantined_persons(persons).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
     contact_pairs(persons, radius).write.mode("overwrite").parquet(os.path.join(output_dir, "contact_pairs"))
-    pairs = spark.read.parquet(os.path.join(output_dir, "contact_pairs"))
-    pairs.select("person_id").distinct().write.mode("overwrite").parquet(os.path.join(output_dir, "contact_ids"))
-    pairs.groupBy("connected_id").agg(F.count(F.lit(1)).alias("n_contacts")) \
-        .write.mode("overwrite").parquet(os.path.join(output_dir, "contact_counts"))
+    contact_ids(persons, radius).write.mode("overwrite").parquet(os.path.join(output_dir, "contact_ids"))
+    contact_counts(persons, radius).write.mode("overwrite").parquet(os.path.join(output_dir, "contact_counts"))
     return spark.read.parquet(os.path.join(output_dir, "contact_counts"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from quillgrid.operators.distance_join import brute_force_distance_join, distance_join
@@ -29,7 +31,7 @@ EDGE_ROWS = [
     ("i", "NaN", "0", "n", "30", "i@example.com", "yes"),    # unusable
     ("j", "1,5", "0", "n", "30", "j@example.com", "yes"),    # unusable
     ("a", "0", "0", "n", "30", "a@example.com", "yes"),      # exact repeat of a
-    ("k", "-1e-17", "0", "n", "30", None, "no"),             # tiny negative, still within 6 of b? no: b is not connected
+    ("k", "-1e-17", "0", "n", "30", None, "no"),             # tiny negative: exactly 6 from m in doubles
     ("m", "6", "0", "n", "30", None, "yes"),                 # connected on the boundary of k and a
 ]
 
@@ -141,3 +143,21 @@ def test_proximity_job_writes_all_outputs(spark, sf001, tmp_out):
     assert_same_rows(rows_of(counts), duck_query(sql.CONTACT_COUNTS_SQL, sf001))
     assert_same_rows(rows_of(spark.read.parquet(tmp_out + "/contact_ids")), duck_query(sql.CONTACT_IDS_SQL, sf001))
     assert spark.read.parquet(tmp_out + "/contact_pairs").count() == len(duck_query(sql.CONTACT_PAIRS_SQL, sf001))
+
+
+def test_counts_and_ids_in_a_crowd_match_brute_force(spark):
+    # Made-up crowded spot: 80 rows within a 3 x 3 square (whole cells fall within
+    # reach), some repeated, some ids shared by two points, plus a sparse ring.
+    rows = [(f"p{i % 70}", str(50 + (i % 9) * 0.35), str(50 + (i // 9) * 0.35), "n", "1", "e",
+             "yes" if i % 6 == 0 else "no") for i in range(80)]
+    rows += [("p0", "50", "50", "n", "1", "e", "yes")] * 3
+    rows += [(f"r{i}", str(50 + 7 * math.cos(i)), str(50 + 7 * math.sin(i)), "n", "1", "e",
+              "yes" if i % 2 else "no") for i in range(30)]
+    persons = _persons(spark, rows)
+    people, connected = prox.people_sides(persons)
+    brute = brute_force_distance_join(people, connected, 6.0, left_x="person_x", left_y="person_y",
+                                      right_x="connected_x", right_y="connected_y",
+                                      left_id="person_id", right_id="connected_id")
+    expected_counts = rows_of(brute.groupBy("connected_id").count())
+    assert_same_rows(rows_of(prox.contact_counts(persons)), expected_counts)
+    assert_same_rows(rows_of(prox.contact_ids(persons)), rows_of(brute.select("person_id").distinct()))
