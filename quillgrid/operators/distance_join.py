@@ -15,11 +15,13 @@ double arithmetic is never lost to a cell boundary.  Cell indexes are clamped
 to +-2^52 (a monotone map, so covering is preserved) to keep huge or infinite
 coordinates from overflowing.
 
-Skew: one crowded spot can hold a large share of all rows.  Cells whose left
-row count exceeds ``salt_rows`` are split into ``ceil(count / salt_rows)``
-salted sub-cells; the right rows covering such a cell are copied once per
-salt.  The list of hot cells has at most ``left_rows / salt_rows`` rows, which
-is what bounds its broadcast.  Adaptive execution's skew join is left on as a
+Skew: one crowded spot can hold a large share of all rows.  In a cell where
+either side has more than ``salt_rows`` rows, the left rows are spread over
+``S_l = ceil(left / salt_rows)`` salts and the right rows over ``S_r``; each
+left row is copied to the S_r right salts and each right row to the S_l left
+salts, so every pair meets in one of S_l x S_r tasks of bounded size.  The
+hot-cell list has at most ``(left_rows + right_copies) / salt_rows`` rows,
+which bounds its broadcast.  Adaptive execution's skew join stays on as a
 second line of defence.
 """
 
@@ -35,7 +37,7 @@ DEFAULT_SALT_ROWS = 250_000
 
 _GX, _GY, _SALT = "_qg_gx", "_qg_gy", "_qg_salt"
 _RGX, _RGY, _RSALT = "_qg_rgx", "_qg_rgy", "_qg_rsalt"
-_NSALT = "_qg_nsalt"
+_NSALT_L, _NSALT_R = "_qg_nsalt_l", "_qg_nsalt_r"
 
 
 def squared_distance_within(x1: Column, y1: Column, x2: Column, y2: Column, radius: float) -> Column:
@@ -80,17 +82,17 @@ def replicate_cells(df: DataFrame, x: str, y: str, radius: float, width: float)
     )
 
 
-def hot_cells(celled_left: DataFrame, salt_rows: int) -> DataFrame:
-    """Cells with more than ``salt_rows`` left rows and their salt counts.
+def hot_cells(probe: DataFrame, build: DataFrame, salt_rows: int) -> DataFrame:
+    """Cells where either side holds more than ``salt_rows`` rows, with a salt count per side.
 
-    The result has at most ``left_rows / salt_rows`` rows.
+    The result has at most ``(left_rows + right_copies) / salt_rows`` rows.
     """
-    return (
-        celled_left.groupBy(_GX, _GY)
-        .count()
-        .where(F.col("count") > F.lit(int(salt_rows)))
-        .select(_GX, _GY, F.ceil(F.col("count") / F.lit(float(salt_rows))).cast("int").alias(_NSALT))
-    )
+    left = probe.groupBy(_GX, _GY).agg(F.count(F.lit(1)).alias("_nl"))
+    right = build.groupBy(F.col(_RGX).alias(_GX), F.col(_RGY).alias(_GY)).agg(F.count(F.lit(1)).alias("_nr"))
+    limit = F.lit(int(salt_rows))
+    both = left.join(right, [_GX, _GY], "full_outer").where((F.col("_nl") > limit) | (F.col("_nr") > limit))
+    salts = lambda n: F.greatest(F.ceil(F.coalesce(F.col(n), F.lit(0)) / F.lit(float(salt_rows))), F.lit(1)).cast("int")
+    return both.select(_GX, _GY, salts("_nl").alias(_NSALT_L), salts("_nr").alias(_NSALT_R))
 
 
 def distance_join(
@@ -126,18 +128,28 @@ def distance_join(
 
     keys_equal = (F.col(_GX) == F.col(_RGX)) & (F.col(_GY) == F.col(_RGY))
     if salt_rows:
-        hot = F.broadcast(hot_cells(probe, salt_rows))
+        # Two-sided salting of hot cells: a left row takes salt a < S_l and is
+        # copied to every right salt b < S_r; a right row takes b and is copied
+        # to every a.  Each (left, right) pair of the cell meets in exactly one
+        # (a, b) task, and no task holds more than about salt_rows rows a side.
+        hot = hot_cells(probe, build, salt_rows)
+        if how == "left_semi":
+            # A semi join must see each left row once: salt the left side only.
+            hot = hot.withColumn(_NSALT_R, F.lit(1)).where(F.col(_NSALT_L) > 1)
+        hot = F.broadcast(hot)
+        row_hash = F.xxhash64(F.monotonically_increasing_id())
+        # Each row's own salt is fixed in one projection before it is copied in the next.
         probe = probe.join(hot, [_GX, _GY], "left").withColumn(
-            _SALT,
-            F.when(F.col(_NSALT).isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(_NSALT)).cast("int")
-            ),
-        ).drop(_NSALT)
-        # The same hot-cell table on both sides (no renaming), so Spark reuses one broadcast.
+            _SALT, F.pmod(row_hash, F.coalesce(F.col(_NSALT_L), F.lit(1))).cast("int")
+        ).withColumn(
+            _RSALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_NSALT_R), F.lit(1)) - F.lit(1)))
+        ).drop(_NSALT_L, _NSALT_R)
         build = build.join(hot, (build[_RGX] == hot[_GX]) & (build[_RGY] == hot[_GY]), "left").withColumn(
-            _RSALT, F.explode(F.sequence(F.lit(0), F.coalesce(hot[_NSALT], F.lit(1)) - F.lit(1)))
-        ).drop(hot[_GX]).drop(hot[_GY]).drop(hot[_NSALT])
-        keys_equal = keys_equal & (F.col(_SALT) == F.col(_RSALT))
+            "_qg_bsalt_r", F.pmod(row_hash, F.coalesce(hot[_NSALT_R], F.lit(1))).cast("int")
+        ).withColumn(
+            "_qg_bsalt_l", F.explode(F.sequence(F.lit(0), F.coalesce(hot[_NSALT_L], F.lit(1)) - F.lit(1)))
+        ).drop(hot[_GX]).drop(hot[_GY]).drop(hot[_NSALT_L]).drop(hot[_NSALT_R])
+        keys_equal = keys_equal & (F.col(_SALT) == F.col("_qg_bsalt_l")) & (F.col(_RSALT) == F.col("_qg_bsalt_r"))
 
     condition = keys_equal & squared_distance_within(
         F.col(left_x), F.col(left_y), F.col(right_x), F.col(right_y), radius
@@ -148,7 +160,7 @@ def distance_join(
         condition = condition & extra_condition
 
     joined = probe.join(build, condition, how)
-    internal = [c for c in (_GX, _GY, _SALT, _RGX, _RGY, _RSALT) if c in joined.columns]
+    internal = [c for c in (_GX, _GY, _SALT, _RGX, _RGY, _RSALT, "_qg_bsalt_l", "_qg_bsalt_r") if c in joined.columns]
     return joined.drop(*internal)
 
 
