@@ -45,11 +45,6 @@ def is_exact_flag(c: str | Column, value: str = "yes") -> Column:
     return F.coalesce(_col(c) == F.lit(value), F.lit(False))
 
 
-def has_non_space(c: str | Column) -> Column:
-    """Text holds at least one character other than U+0020 (a tab-only text passes)."""
-    return F.coalesce(_col(c).rlike("[^ ]"), F.lit(False))
-
-
 def is_liked_review(score: str = "score", text: str = "text", title: str = "title", min_score: float = 4.0) -> Column:
     """Liked review, as a filter: score >= min_score, real text, a title neither null nor empty.
 

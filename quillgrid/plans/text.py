@@ -39,7 +39,6 @@ from quillgrid.functions.text import (
 )
 from quillgrid.operators.latest import latest_by_key
 from quillgrid.operators.materialize import materialize
-from quillgrid.session import scratch_path
 from quillgrid.sources.tables import read_table
 
 TOKEN_KEY = ["doc_id", "sent_idx", "tok_idx"]

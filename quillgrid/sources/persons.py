@@ -95,23 +95,3 @@ def read_people_file(spark: SparkSession, path: str, with_flag: bool = False) ->
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-
-
-def write_people_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write text columns as a headerless, unquoted comma-separated file set.
-
-    A null field is written empty.  Callers must quarantine values holding a
-    comma first, as the layout has no quoting.
-    """
-    (
-        df.write.mode(mode)
-        .option("header", "false")
-        .option("quoteAll", "false")
-        .option("quote", "\u0000")
-        .option("escapeQuotes", "false")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
