@@ -236,8 +236,12 @@ def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str
     """
     newest = current_reviews(arriving)
     if path_exists(spark, target):
-        held = read_current_reviews(spark, target).select(
-            "review_id", F.col("loaded_at").alias("_held_at"))
+        # Only the arriving keys matter, and only their key and version columns are read.
+        held = (
+            spark.read.schema(BOOK_REVIEWS_SCHEMA).parquet(target).select("review_id", "loaded_at")
+            .join(newest.select("review_id"), "review_id", "left_semi")
+            .groupBy("review_id").agg(F.max("loaded_at").alias("_held_at"))
+        )
         newest = newest.join(held, "review_id", "left").where(
             F.col("_held_at").isNull() | (F.col("loaded_at") > F.col("_held_at"))).drop("_held_at")
     newest.write.mode("append").parquet(target)
