@@ -225,7 +225,7 @@ def classify_sentences(tokens: DataFrame, sentences: DataFrame, weights: DataFra
 
 # --------------------------------------------------------- part of speech
 
-def pos_contexts(tagged: DataFrame, sentence_key: list[str], prev_col: str = "prev") -> DataFrame:
+def pos_contexts(tagged: DataFrame, prev_col: str = "prev") -> DataFrame:
     """The three lookup contexts of each token: (prev, token) pair, word, 3-char suffix."""
     return tagged.select(
         "*",
@@ -242,7 +242,7 @@ def _with_previous(df: DataFrame, sentence_key: list[str]) -> DataFrame:
 
 def fit_pos(training: DataFrame) -> DataFrame:
     """Lookup tables ``kind, context, tag, n``: most frequent tag per context, ties to the smallest tag."""
-    ctx = pos_contexts(_with_previous(training, ["sentence_id"]), ["sentence_id"])
+    ctx = pos_contexts(_with_previous(training, ["sentence_id"]))
     stacked = ctx.select(
         F.explode(F.array(
             F.struct(F.lit("pair").alias("kind"), F.col("ctx_pair").alias("context")),
@@ -277,7 +277,7 @@ def tag_pos(sent_tokens: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def apply_pos_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Tag rows holding ``token`` and ``prev`` with the lookup tables."""
-    ctx = pos_contexts(rows, [])
+    ctx = pos_contexts(rows)
     out = ctx
     for kind in ("pair", "word", "suffix"):
         part = lookup.where(F.col("kind") == kind).select(
