@@ -389,20 +389,28 @@ def proximity_clusters(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> Da
     holding its rows, and two cells are linked when some point of one is close
     to some point of the other (all members of both are then one cluster) --
     wholesale for fully close cell pairs, by a point test for partial ones.
-    Its connected components, restricted to ids, are the clusters; the cluster
-    id is the smallest member id in code point order.
+    Ids found in a single cell are leaves: they take their cell's component,
+    so the component rounds run only over cell links and ids spanning several
+    cells.  The cluster id is the smallest member id in code point order.
     """
     points = _graph_points(persons, radius)
     full, partial = _cell_pairs(points, radius)
-    membership = points.select(F.concat(F.lit("p"), F.col("id")).alias("src"), _cell_key("cx", "cy").alias("dst"))
+    membership = materialize(
+        points.select(F.col("id"), _cell_key("cx", "cy").alias("cell")).distinct(), "clusters_membership")
+    spans = membership.groupBy("id").agg(F.count(F.lit(1)).alias("n_cells"))
+    bridges = membership.join(spans.where(F.col("n_cells") > 1), "id").select(
+        F.concat(F.lit("p"), F.col("id")).alias("src"), F.col("cell").alias("dst"))
     whole = full.select(_cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst"))
     touching = _partial_point_pairs(points, partial, radius).select(
         _cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst"))
-    components = connected_components(membership.unionByName(whole).unionByName(touching))
-    ids = components.where(F.col("node").startswith("p")).select(
-        F.expr("substring(node, 2)").alias("person_id"), "component")
-    clusters = ids.groupBy("component").agg(F.min("person_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
-    return ids.join(clusters.where(F.col("cluster_size") >= 2), "component").select("person_id", "cluster_id", "cluster_size")
+    components = connected_components(bridges.unionByName(whole).unionByName(touching))
+    cell_component = membership.select("id", "cell").join(
+        components.withColumnRenamed("node", "cell"), "cell", "left"
+    ).select("id", F.coalesce("component", "cell").alias("component"))
+    ids = cell_component.distinct()
+    clusters = ids.groupBy("component").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return ids.join(clusters.where(F.col("cluster_size") >= 2), "component").select(
+        F.col("id").alias("person_id"), "cluster_id", "cluster_size")
 
 
 def exposure_hops_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
