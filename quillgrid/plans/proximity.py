@@ -352,7 +352,7 @@ def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT
     expanded once per round.  Every round's frontier is written to the
     shared folder.
     """
-    points = _graph_points(persons, radius)
+    points = materialize(_graph_points(persons, radius), "graph_points")
     full, partial = _cell_pairs(points, radius)
     membership = materialize(points.select("id", _cell_key("cx", "cy").alias("cell")).distinct(), "hops_membership")
     cell_links = materialize(
@@ -393,7 +393,7 @@ def proximity_clusters(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> Da
     so the component rounds run only over cell links and ids spanning several
     cells.  The cluster id is the smallest member id in code point order.
     """
-    points = _graph_points(persons, radius)
+    points = materialize(_graph_points(persons, radius), "graph_points")
     full, partial = _cell_pairs(points, radius)
     membership = materialize(
         points.select(F.col("id"), _cell_key("cx", "cy").alias("cell")).distinct(), "clusters_membership")
