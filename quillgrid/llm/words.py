@@ -118,3 +118,22 @@ def words_of(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
 def words_in(text: str, table: np.ndarray = SPACED) -> np.ndarray:
     """Word hashes of a single text."""
     return words_of(pa.array([text], pa.string()), table).hashes
+
+
+class HashIndex:
+    """Finds which hashes of a long array belong to a small set; a table of bits rules out nearly all others first."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        size = 1 << max(16, int(16 * len(self.keys)).bit_length())
+        self.mask = np.uint64(size - 1)
+        self.sieve = np.zeros(size, bool)
+        self.sieve[self.keys & self.mask] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``hashes`` of members of the set, and for each its place in ``keys``."""
+        at = np.flatnonzero(self.sieve[hashes & self.mask])
+        place = np.searchsorted(self.keys, hashes[at])
+        place[place == len(self.keys)] = 0
+        same = self.keys[place] == hashes[at] if len(self.keys) else np.zeros(0, bool)
+        return at[same], place[same]
