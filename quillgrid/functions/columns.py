@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  Anything else -- NaN, empty text,
 # '12a', '1,5' -- is not a usable coordinate.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Text used as an integer: digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -50,11 +50,12 @@ def is_liked_review(score: str = "score", text: str = "text", title: str = "titl
 
     Titles are not trimmed (a one-space title passes); text is tested for any
     non-space character and never changed.  Null scores fail (a null test is
-    false in a filter).  Written without null wrappers so that the score and
+    false in a filter), and so does NaN, which Spark orders above all numbers.  Written without null wrappers so that the score and
     title tests are pushed down to the Parquet scan.
     """
     return (
         (F.col(score) >= F.lit(float(min_score)))
+        & ~F.isnan(score)
         & F.col(text).rlike("[^ ]")
         & F.col(title).isNotNull()
         & (F.col(title) != F.lit(""))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 SENTENCE_PATTERN = r"[^.!?\n]+[.!?]*"
 TOKEN_PATTERN = "[\\p{L}\\p{N}]+(?:['’-][\\p{L}\\p{N}]+)*|[^\\p{L}\\p{N} \\t\\r\\n]"
-SENTENCE_EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+$"
+SENTENCE_EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+\z"
 
 # Sentiment features: words that start or toggle a negation, and the tokens that end it.
 NEGATION_WORDS = ("not", "no", "never")
@@ -26,7 +26,7 @@ NEGATION_STOPS = (".", ",", ";", ":", "!", "?")
 NEGATION_PREFIX = "not_"
 
 # Only letters (Unicode L): the tokens that spelling correction checks.
-LETTERS_ONLY = r"^\p{L}+$"
+LETTERS_ONLY = r"^\p{L}+\z"
 NON_LETTERS = r"[^\p{L}]"
 
 

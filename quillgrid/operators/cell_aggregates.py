@@ -1,80 +1,97 @@
-"""Counting and existence forms of the distance join, without listing pairs.
-
-Counting the rows within ``r`` of each point (or asking whether one exists)
-does not need every pair.  Rows are grouped into cells of width ``r/sqrt(2)``
-with their bounding boxes.  For a query point and a cell within reach:
-
-* if even the farthest corner of the cell's box is within ``r``, every row of
-  the cell is close -- the cell counts as a whole (minus rows sharing the
-  query point's id);
-* if even the nearest edge of the box is beyond ``r``, no row is close;
-* otherwise the cell's rows are tested one by one.
-
-Double subtraction is monotone, so the corner tests bound the per-row test
-exactly.  A crowded spot (a large share of all rows within a few units) is
-thus counted from its cell totals, and the work stays linear in the number
-of rows instead of quadratic.  Repeated points are collapsed (with their
-multiplicity) before anything is joined.
+"""Summaries of all points within a radius of each query point, without listing pairs.
+
+Counting the rows within ``r`` of a point, or asking whether one exists, does
+not need every pair.  Rows at the same point are merged first.  Points are then
+grouped into cells of width ``r/sqrt(2)`` with their bounding boxes.  For a query
+point and a cell within reach:
+
+* if even the farthest corner of the cell's box is within ``r``, the cell counts
+  as a whole;
+* if even the nearest edge of the box is beyond ``r``, nothing in it is close;
+* otherwise its points are tested one by one -- or, if there are more than
+  ``CROWD`` of them, the cell is split into finer ones, for which the same holds.
+
+Double subtraction is monotone, so the corner tests bound the point test exactly.
+A crowded spot is thus counted from whole cells but for those that the circle's
+edge runs through.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CLAMP = float(2**52)
+from quillgrid.operators.distance_join import cell_index, cell_range, squared_distance_within
+
+#: Points in a cell from which on it is split, and into how many along each side.
+CROWD = 256
+SPLIT = 8
+
 _SHRINK = 1.0 - 1e-9
 
 
-def cell_width(radius: float) -> float:
+def clique_width(radius: float) -> float:
+    """Width of cells whose points are all within ``radius`` of each other."""
     if not radius > 0:
         raise ValueError("radius must be positive")
     return radius / math.sqrt(2.0) * _SHRINK
 
 
-def _cell(v: Column, w: float) -> Column:
-    return F.floor(F.greatest(F.least(v / F.lit(w), F.lit(_CLAMP)), F.lit(-_CLAMP)))
-
-
-def _reach(v: Column, radius: float, w: float) -> Column:
-    margin = (F.lit(float(radius)) + F.abs(v)) * F.lit(1e-9) + F.lit(1e-300)
-    margin = F.when(F.abs(v) < F.lit(float("inf")), margin).otherwise(F.lit(0.0))
-    return F.sequence(_cell(v - F.lit(float(radius)) - margin, w), _cell(v + F.lit(float(radius)) + margin, w))
-
-
-def _boxes(rows: DataFrame, w: float, extra: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(cells, celled rows): per-cell count and bounding box; rows ``id, x, y, gx, gy``."""
-    celled = rows.withColumns({"gx": _cell(F.col("x"), w), "gy": _cell(F.col("y"), w)})
-    cells = celled.groupBy("gx", "gy").agg(
-        F.count(F.lit(1)).alias("cell_rows"),
+def _boxes(points: DataFrame, keys: list[str], combine: dict[str, Callable]) -> DataFrame:
+    return points.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_points"),
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
-        *(extra or []),
+        *[how(name).alias(name) for name, how in combine.items()],
     )
-    return cells, celled
 
 
-def _classified(queries: DataFrame, cells: DataFrame, radius: float, w: float) -> DataFrame:
-    """Query points against every cell within reach, with ``full`` / ``partial`` flags (misses dropped)."""
-    around = queries.withColumn("gx", F.explode(_reach(F.col("qx"), radius, w))).withColumn(
-        "gy", F.explode(_reach(F.col("qy"), radius, w)))
-    joined = around.join(cells, ["gx", "gy"])
+def _possible(pairs: DataFrame, radius: float) -> DataFrame:
+    """Query points with boxes that may hold a close point; ``full`` if all of its points are close."""
     far_x = F.greatest(F.col("x1") - F.col("qx"), F.col("qx") - F.col("x0"))
     far_y = F.greatest(F.col("y1") - F.col("qy"), F.col("qy") - F.col("y0"))
     near_x = F.greatest(F.col("x0") - F.col("qx"), F.col("qx") - F.col("x1"), F.lit(0.0))
     near_y = F.greatest(F.col("y0") - F.col("qy"), F.col("qy") - F.col("y1"), F.lit(0.0))
     r2 = F.lit(float(radius) * float(radius))
-    return joined.withColumns({
-        "full": (far_x * far_x + far_y * far_y) <= r2,
-        "possible": (near_x * near_x + near_y * near_y) <= r2,
-    }).where("possible")
+    return pairs.withColumn("full", far_x * far_x + far_y * far_y <= r2).where(near_x * near_x + near_y * near_y <= r2)
 
 
-def _close(qx: str, qy: str, x: str, y: str, radius: float) -> Column:
-    dx = F.col(x) - F.col(qx)
-    dy = F.col(y) - F.col(qy)
-    return (dx * dx + dy * dy) <= F.lit(float(radius) * float(radius))
+def summarise_close(queries: DataFrame, points: DataFrame, radius: float, combine: dict[str, Callable]) -> DataFrame:
+    """For each distinct ``queries(qx, qy)`` the combined values of all ``points(x, y, ...)`` within ``radius``.
+
+    ``combine`` maps each value column to the aggregate that merges it.  Query
+    points without a close point are left out.
+    """
+    width = clique_width(radius)
+    points = points.withColumns({"gx": cell_index(F.col("x"), width), "gy": cell_index(F.col("y"), width)})
+    keys = ["gx", "gy"]
+    cells = _boxes(points, keys, combine)
+    most = cells.agg(F.max("n_points")).first()[0] or 0
+    n_splits = max(0, math.ceil(math.log(max(most, 1) / CROWD, SPLIT * SPLIT)))
+
+    around = queries.select("qx", "qy").distinct().withColumn("gx", F.explode(cell_range(F.col("qx"), radius, width)))
+    around = around.withColumn("gy", F.explode(cell_range(F.col("qy"), radius, width)))
+    reached = _possible(around.join(cells, keys), radius)
+    found = []
+    for level in range(1, n_splits + 2):
+        found.append(reached.where("full").select("qx", "qy", *combine))
+        partial = reached.where(~F.col("full"))
+        tested = partial if level > n_splits else partial.where(F.col("n_points") <= CROWD)
+        close = squared_distance_within(F.col("x"), F.col("y"), F.col("qx"), F.col("qy"), radius)
+        found.append(tested.select("qx", "qy", *keys).join(points, keys).where(close).select("qx", "qy", *combine))
+        if level <= n_splits:
+            finer = {f"{axis}{level}": cell_index(F.col(axis), width / SPLIT**level) for axis in ("x", "y")}
+            finer = {f"g{name}": column for name, column in finer.items()}
+            points = points.withColumns(finer)
+            crowded = partial.where(F.col("n_points") > CROWD).select("qx", "qy", *keys)
+            reached = _possible(crowded.join(_boxes(points, [*keys, *finer], combine), keys), radius)
+            keys = [*keys, *finer]
+    union = found[0]
+    for part in found[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("qx", "qy").agg(*[how(name).alias(name) for name, how in combine.items()])
 
 
 def count_close(targets: DataFrame, queries: DataFrame, radius: float) -> DataFrame:
@@ -82,42 +99,26 @@ def count_close(targets: DataFrame, queries: DataFrame, radius: float) -> DataFr
 
     Returns ``qid, n`` summed over the query rows sharing ``qid`` (a repeated
     query row counts again; repeated target rows count each time).  Query ids
-    with no close target row are left out.
+    with no close target row are left out.  All close rows are counted by point;
+    the few with the query's own id are taken off again.
     """
-    w = cell_width(radius)
-    cells, celled = _boxes(targets.select("id", "x", "y"), w)
-    same_id = celled.groupBy("gx", "gy", "id").agg(F.count(F.lit(1)).alias("same_rows"))
-    points = queries.groupBy("qid", "qx", "qy").agg(F.count(F.lit(1)).alias("mult"))
-    classified = _classified(points, cells, radius, w)
-
-    whole = classified.where("full").join(
-        same_id.withColumnRenamed("id", "qid"), ["gx", "gy", "qid"], "left"
-    ).select("qid", "qx", "qy", "mult", (F.col("cell_rows") - F.coalesce("same_rows", F.lit(0))).alias("n"))
-
-    part = classified.where(~F.col("full")).select("qid", "qx", "qy", "mult", "gx", "gy")
-    tested = part.join(celled, ["gx", "gy"]).where(
-        _close("qx", "qy", "x", "y", radius) & (F.col("id") != F.col("qid"))
-    ).groupBy("qid", "qx", "qy", "mult").agg(F.count(F.lit(1)).alias("n"))
-
-    per_point = whole.unionByName(tested).groupBy("qid", "qx", "qy", "mult").agg(F.sum("n").alias("n"))
-    return per_point.groupBy("qid").agg(F.sum(F.col("n") * F.col("mult")).cast("long").alias("n")).where(F.col("n") > 0)
+    totals = summarise_close(queries, targets.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n")), radius, {"n": F.sum})
+    rows = queries.groupBy("qid", "qx", "qy").agg(F.count(F.lit(1)).alias("times"))
+    same = targets.groupBy("id", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    close = squared_distance_within(F.col("x"), F.col("y"), F.col("qx"), F.col("qy"), radius)
+    own = rows.join(same, F.col("id") == F.col("qid")).where(close).select("qid", (-F.col("n") * F.col("times")).alias("n"))
+    all_close = rows.join(totals, ["qx", "qy"]).select("qid", (F.col("n") * F.col("times")).alias("n"))
+    return all_close.unionByName(own).groupBy("qid").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") > 0)
 
 
 def ids_with_close_partner(queries: DataFrame, partners: DataFrame, radius: float, distinct: bool = True) -> DataFrame:
     """``qid`` of query rows with some partner row ``(id, x, y)`` of another id within ``radius``.
 
-    With ``distinct=False`` an id may repeat (for a sketch that deduplicates anyway).
+    The smallest and largest id close to a point tell whether there is any
+    other than the query's own.  With ``distinct=False`` an id may repeat (for a
+    sketch that deduplicates anyway).
     """
-    w = cell_width(radius)
-    cells, celled = _boxes(partners.select("id", "x", "y"), w,
-                           [F.min("id").alias("id_lo"), F.max("id").alias("id_hi")])
-    points = queries.select("qid", "qx", "qy").distinct()
-    classified = _classified(points, cells, radius, w)
-    # A wholly close cell has a partner of another id unless its only id is the query's own.
-    other_id = (F.col("id_lo") != F.col("qid")) | (F.col("id_hi") != F.col("qid"))
-    whole = classified.where(F.col("full") & other_id).select("qid")
-    part = classified.where(~F.col("full")).select("qid", "qx", "qy", "gx", "gy")
-    tested = part.join(celled, ["gx", "gy"]).where(
-        _close("qx", "qy", "x", "y", radius) & (F.col("id") != F.col("qid"))).select("qid")
-    found = whole.unionByName(tested)
+    points = partners.groupBy("x", "y").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    near = summarise_close(queries, points, radius, {"low": F.min, "high": F.max})
+    found = queries.join(near, ["qx", "qy"]).where((F.col("low") != F.col("qid")) | (F.col("high") != F.col("qid"))).select("qid")
     return found.distinct() if distinct else found

@@ -10,8 +10,9 @@ exactly once, because a left row lives in one cell only.
 Cell width is ``cell_factor * r`` (default ``2r``), so a right row is copied to
 at most 4 cells -- about 4x the (small) right side is shuffled and each left
 row meets the right rows of a 4r x 4r window.  The replication range is widened
-by a margin far above double rounding, so a pair that passes the test in
-double arithmetic is never lost to a cell boundary.  Cell indexes are clamped
+by a few units in the last place, more than double rounding can move a point,
+so a pair that passes the test in double arithmetic is never lost to a cell
+boundary, and points far from the origin are not copied to more cells.  Cell indexes are clamped
 to +-2^52 (a monotone map, so covering is preserved) to keep huge or infinite
 coordinates from overflowing.
 
@@ -20,8 +21,8 @@ either side has more than ``salt_rows`` rows, the left rows are spread over
 ``S_l = ceil(left / salt_rows)`` salts and the right rows over ``S_r``; each
 left row is copied to the S_r right salts and each right row to the S_l left
 salts, so every pair meets in one of S_l x S_r tasks of bounded size.  The
-hot-cell list has at most ``(left_rows + right_copies) / salt_rows`` rows,
-which bounds its broadcast.  Adaptive execution's skew join stays on as a
+hot-cell list has at most ``(left_rows + right_copies) / salt_rows`` rows;
+Spark broadcasts it if it is small.  Adaptive execution's skew join stays on as a
 second line of defence.
 """
 
@@ -55,30 +56,30 @@ def cell_width(radius: float, cell_factor: float = 2.0) -> float:
     return radius * cell_factor if radius > 0 else 1.0
 
 
-def _cell(value: Column, width: float) -> Column:
+def cell_index(value: Column, width: float) -> Column:
     scaled = value / F.lit(width)
     clamped = F.greatest(F.least(scaled, F.lit(CELL_CLAMP)), F.lit(-CELL_CLAMP))
     return F.floor(clamped)
 
 
-def _cover_range(value: Column, radius: float, width: float) -> Column:
+def cell_range(value: Column, radius: float, width: float) -> Column:
     """All cell indexes (one axis) that a disk of ``radius`` around ``value`` can touch."""
-    margin = (F.lit(float(radius)) + F.abs(value)) * F.lit(1e-9) + F.lit(1e-300)
+    margin = (F.lit(float(radius)) + F.abs(value)) * F.lit(2.0**-50) + F.lit(1e-300)
     margin = F.when(F.abs(value) < F.lit(float("inf")), margin).otherwise(F.lit(0.0))
-    low = _cell(value - F.lit(float(radius)) - margin, width)
-    high = _cell(value + F.lit(float(radius)) + margin, width)
+    low = cell_index(value - F.lit(float(radius)) - margin, width)
+    high = cell_index(value + F.lit(float(radius)) + margin, width)
     return F.sequence(low, high)
 
 
 def assign_cells(df: DataFrame, x: str, y: str, width: float) -> DataFrame:
     """One cell per row: the probe side of the join."""
-    return df.withColumns({_GX: _cell(F.col(x), width), _GY: _cell(F.col(y), width)})
+    return df.withColumns({_GX: cell_index(F.col(x), width), _GY: cell_index(F.col(y), width)})
 
 
 def replicate_cells(df: DataFrame, x: str, y: str, radius: float, width: float) -> DataFrame:
     """One row per cell the row's disk can touch: the replicated side."""
-    return df.withColumn(_RGX, F.explode(_cover_range(F.col(x), radius, width))).withColumn(
-        _RGY, F.explode(_cover_range(F.col(y), radius, width))
+    return df.withColumn(_RGX, F.explode(cell_range(F.col(x), radius, width))).withColumn(
+        _RGY, F.explode(cell_range(F.col(y), radius, width))
     )
 
 
@@ -136,7 +137,6 @@ def distance_join(
         if how == "left_semi":
             # A semi join must see each left row once: salt the left side only.
             hot = hot.withColumn(_NSALT_R, F.lit(1)).where(F.col(_NSALT_L) > 1)
-        hot = F.broadcast(hot)
         row_hash = F.xxhash64(F.monotonically_increasing_id())
         # Each row's own salt is fixed in one projection before it is copied in the next.
         probe = probe.join(hot, [_GX, _GY], "left").withColumn(

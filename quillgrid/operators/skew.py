@@ -5,7 +5,7 @@ put all of its rows into one join task.  Keys of ``left`` with more than
 ``hot_rows`` rows are spread over ``ceil(count / hot_rows)`` salt values; the
 matching rows of ``right`` are copied once per salt value.  Every pair is
 produced exactly once.  The hot-key list has at most ``left_rows / hot_rows``
-rows, which bounds its broadcast.
+rows; Spark broadcasts it if it is small.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def salted_join(
         return left.join(right, keys, how)
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(left, keys, hot_rows))
+    hot = hot_keys(left, keys, hot_rows)
     salted_left = left.join(hot, keys, "left").withColumn(
         _SALT,
         F.when(F.col(_NSALT).isNull(), F.lit(0)).otherwise(

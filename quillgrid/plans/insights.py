@@ -9,11 +9,15 @@ documents, and are case-sensitive.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillgrid.operators.latest import latest_by_key
-from quillgrid.operators.sketches import frequent_items
+from quillgrid.operators.materialize import materialize
+from quillgrid.plans import ner_models as N
 from quillgrid.plans import text as X
 from quillgrid.session import scratch_path
 
@@ -113,8 +117,15 @@ def sentiment_score_agreement(sentiment: DataFrame, reviews: DataFrame) -> DataF
 
 
 def approx_top_entities(chunks: DataFrame, support: float = 0.01) -> DataFrame:
-    """Entities holding at least ``support`` of all mentions, from a one-pass sketch."""
-    return frequent_items(chunks, "entity", support).select(F.col("item").alias("entity"), "approx_count")
+    """Entities holding at least ``support`` of all mentions, from a one-pass sketch of bounded size.
+
+    The sketch tracks 100 items for each that can reach the support, which keeps
+    its error far below the quarter of the support by which the cut is lowered.
+    """
+    top, tracked = int(2 / support), min(1_000_000, int(100 / support))
+    sketch = chunks.agg(F.expr(f"approx_top_k(entity, {top}, {tracked})").alias("top"), F.count("entity").alias("mentions"))
+    found = sketch.select("mentions", F.inline("top")).where(F.col("count") >= 0.75 * support * F.col("mentions"))
+    return found.select(F.col("item").alias("entity"), F.col("count").cast("double").alias("approx_count"))
 
 
 # --------------------------------------------------------------------- jobs
@@ -124,9 +135,7 @@ def review_text_insights_job(spark: SparkSession, input_dir: str, output_dir: st
 
     Returns the entity comparison read back from its output.
     """
-    import os
-
-    pipe = X.TextPipeline(spark, input_dir, persist_models=True)
+    pipe = X.TextPipeline(spark, input_dir)
     pipe.annotated().write.mode("overwrite").parquet(os.path.join(output_dir, "annotated"))
     annotated = spark.read.parquet(os.path.join(output_dir, "annotated"))
     mentions = entity_mentions(annotated)
@@ -140,28 +149,36 @@ def review_text_insights_job(spark: SparkSession, input_dir: str, output_dir: st
     return comparison
 
 
-def review_text_draft_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """The draft text job: spelling, normalising, sentence sentiment, entity tags, then frequencies.
+def review_text_draft_job(spark: SparkSession, input_dir: str, output_dir: str, load_tagger: Callable[[], N.Tagger] | None = None) -> DataFrame:
+    """The draft text job, each step working on what the one before it made.
 
-    Writes corrected/normalised tokens, sentence sentiment, tag frequencies and
-    part-of-speech frequencies per sentence label; returns the tag frequencies.
+    Tokens are corrected and normalised; sentence sentiment, entity tags and
+    part-of-speech tags come from the normalised tokens.  ``load_tagger`` brings
+    a model of one's own for the entity tags; without it a softmax is fitted to
+    the gazetteer's tags.  Writes each step and returns the tag frequencies.
     """
-    import os
-
-    pipe = X.TextPipeline(spark, input_dir, persist_models=True)
-    corrected = X.correct_spelling(pipe.tokens, pipe.table("lexicon"))
-    corrected.write.mode("overwrite").parquet(os.path.join(output_dir, "corrected_tokens"))
-    corrected = spark.read.parquet(os.path.join(output_dir, "corrected_tokens"))
-    X.normalize_tokens(corrected).write.mode("overwrite").parquet(os.path.join(output_dir, "normalized_tokens"))
-    sentences = X.classify_sentences(pipe.tokens, pipe.sentences, pipe.weights)
-    sentences.write.mode("overwrite").parquet(os.path.join(output_dir, "sentence_sentiment"))
-    tagged = pipe.ner()
-    ner_tag_frequency(tagged).write.mode("overwrite").parquet(os.path.join(output_dir, "ner_tag_frequency"))
-    labelled = spark.read.parquet(os.path.join(output_dir, "sentence_sentiment")).select("doc_id", "sent_idx", "sentiment")
-    pos_by_label = pipe.pos().join(labelled, ["doc_id", "sent_idx"]).where(F.col("sentiment").isin(*LABELS)) \
-        .groupBy(F.col("sentiment").alias("label"), "pos").agg(F.count(F.lit(1)).alias("count"))
-    pos_by_label.write.mode("overwrite").parquet(os.path.join(output_dir, "pos_frequency_for"))
-    return spark.read.parquet(os.path.join(output_dir, "ner_tag_frequency"))
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(output_dir, name)
+        table.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    pipe = X.TextPipeline(spark, input_dir)
+    corrected = stored(X.correct_spelling(pipe.tokens, pipe.table("lexicon")), "corrected_tokens")
+    normalized = stored(X.normalize_tokens(corrected), "normalized_tokens")
+    tokens = normalized.withColumnRenamed("normalized", "token")
+    ordered = F.array_sort(F.collect_list(F.struct("tok_idx", "token")))
+    sent_tokens = tokens.groupBy("doc_id", "sent_idx").agg(F.transform(ordered, lambda t: t["token"]).alias("tokens"))
+
+    sentences = stored(X.classify_sentences(tokens, pipe.sentences, pipe.weights), "sentence_sentiment")
+    if load_tagger is None:
+        params = N.fit_softmax(materialize(N.token_features(pipe, with_pos=False), "tagger_features"))
+        load_tagger = lambda: N.softmax_tagger(params)
+    tagged = N.tag_entities_with(N.describe_tokens(tokens, pipe.table("word_vectors")), load_tagger)
+    frequency = stored(ner_tag_frequency(stored(tagged, "entity_tags")), "ner_tag_frequency")
+    labelled = sentences.where(F.col("sentiment").isin(*LABELS)).select("doc_id", "sent_idx", F.col("sentiment").alias("label"))
+    pos = X.tag_pos(sent_tokens, pipe.pos_lookup).join(labelled, ["doc_id", "sent_idx"])
+    stored(pos.groupBy("label", "pos").agg(F.count(F.lit(1)).alias("count")), "pos_frequency_for")
+    return frequency
 
 
 # ----------------------------------------------------- entry points on tables

@@ -9,14 +9,13 @@ every input row counts separately, so repeated rows repeat pairs.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgrid.operators.cell_aggregates import count_close, ids_with_close_partner
-from quillgrid.operators.distance_join import DEFAULT_SALT_ROWS, distance_join
+from quillgrid.operators.cell_aggregates import clique_width, count_close, ids_with_close_partner
+from quillgrid.operators.distance_join import DEFAULT_SALT_ROWS, cell_index, distance_join, squared_distance_within
 from quillgrid.operators.graph import connected_components
 from quillgrid.operators.materialize import materialize
 from quillgrid.session import scratch_path
@@ -149,19 +148,19 @@ def export_people_files(persons: DataFrame, output_dir: str) -> DataFrame:
     """Write people, connected and flagged files as headerless comma-separated text.
 
     Usable rows only, fields as given; a null field is written empty.  Rows
-    with a comma inside a field cannot be written in this layout and go to a
-    ``quarantine`` folder instead.  Returns (file, n_rows) counted from the
-    written files.
+    with a comma or a line break inside a field cannot be written in this
+    layout and go to a ``quarantine`` folder instead.  Returns (file, n_rows)
+    counted from the written files, 0 for a file without lines.
     """
     spark = persons.sparkSession
     usable = persons.where(P.usable_condition()).select(
         F.col("person_id").alias("id"), "x", "y", "name", "age", "email", "handshake"
     )
-    has_comma = F.lit(False)
+    unfit = F.lit(False)
     for c in P.FLAGGED_FILE_COLUMNS:
-        has_comma = has_comma | F.coalesce(F.col(c).contains(","), F.lit(False))
-    clean = usable.where(~has_comma)
-    usable.where(has_comma).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
+        unfit = unfit | F.coalesce(F.col(c).rlike(r"[,\r\n]"), F.lit(False))
+    clean = usable.where(~unfit)
+    usable.where(unfit).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
 
     clean.select(_line(P.PEOPLE_FILE_COLUMNS).alias("value")).write.mode("overwrite").text(
         os.path.join(output_dir, "people"))
@@ -171,11 +170,10 @@ def export_people_files(persons: DataFrame, output_dir: str) -> DataFrame:
         os.path.join(output_dir, "flagged"))
 
     counts = [
-        spark.read.text(os.path.join(output_dir, name)).select(F.lit(name).alias("file"))
+        spark.read.text(os.path.join(output_dir, name)).agg(F.lit(name).alias("file"), F.count(F.lit(1)).alias("n_rows"))
         for name in ("people", "connected", "flagged")
     ]
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return union.groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def flag_sample_job(spark: SparkSession, input_dir: str, output_dir: str, rate: float = 0.1, seed: int = 42) -> DataFrame:
@@ -260,154 +258,94 @@ def proximity_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ proximity graph
 #
 # Nodes are the distinct ids with a usable row; two ids are linked when a
-# usable row of one is close to a usable row of the other.  Cells of width
-# r/sqrt(2) (shrunk by a hair) are cliques: any two points in one cell are
-# within r.  Links inside a cell therefore go through the cell as a hub
-# (id - cell - id), linear in the cell's size.  Between two cells at most two
-# cells apart, the bounding boxes of their points decide: if even the
-# farthest corners are within r, every cross pair is close and the two cells
-# are simply linked as wholes (again linear); only the remaining, partially
-# close cell pairs are resolved point by point.  A crowded spot therefore
-# never produces all of its pairs.
+# usable row of one is close to a usable row of the other.
 
-_CLIQUE_SHRINK = 1.0 - 1e-9
-_CLAMP = float(2**52)
+def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """``person_id, hops``: fewest links from any connected id, for ids within ``max_hops``.
 
+    Breadth-first search, one round per hop: of the people not reached yet,
+    those with a close partner among the ids reached last come next.  No link
+    is ever listed, and each round's ids are written to the shared folder.
+    """
+    people = P.people_view(persons)
+    points = materialize(people.select("id", "x", "y").distinct(), "hops_points")
+    frontier = materialize(people.where(F.col("connected")).select("id").distinct(), "hops_0")
+    reached = frontier.withColumn("hops", F.lit(0))
+    for hop in range(1, int(max_hops) + 1):
+        left = points.join(reached, "id", "left_anti").select(F.col("id").alias("qid"), F.col("x").alias("qx"), F.col("y").alias("qy"))
+        found = ids_with_close_partner(left, points.join(frontier, "id", "left_semi"), radius)
+        frontier = materialize(found.select(F.col("qid").alias("id")), f"hops_{hop}")
+        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hop)))
+    return reached.select(F.col("id").alias("person_id"), F.col("hops").cast("int").alias("hops"))
 
-def _clique_width(radius: float) -> float:
-    if not radius > 0:
-        raise ValueError("the proximity graph needs a positive radius")
-    return radius / math.sqrt(2.0) * _CLIQUE_SHRINK
 
+def _clique_points(persons: DataFrame, radius: float) -> DataFrame:
+    """Distinct ``id, x, y`` with ``cx, cy, cell``: a cell's points are all close to each other.
 
-def _graph_points(persons: DataFrame, radius: float) -> DataFrame:
-    """Distinct (id, x, y) of usable rows with their clique cell ``cx, cy``."""
-    w = _clique_width(radius)
+    So far from the origin that cell indexes are no longer exact, every point is
+    a cell of its own, without an index.
+    """
+    width = clique_width(radius)
     people = P.people_view(persons).select("id", "x", "y").distinct()
-    return people.withColumns({
-        "cx": F.floor(F.greatest(F.least(F.col("x") / F.lit(w), F.lit(_CLAMP)), F.lit(-_CLAMP))),
-        "cy": F.floor(F.greatest(F.least(F.col("y") / F.lit(w), F.lit(_CLAMP)), F.lit(-_CLAMP))),
-    })
-
-
-def _cell_key(cx: str, cy: str) -> F.Column:
-    return F.concat(F.lit("c"), F.col(cx).cast("string"), F.lit(":"), F.col(cy).cast("string"))
+    exact = F.greatest(F.abs("x"), F.abs("y")) < F.lit(width * 2.0**49)
+    cx, cy = (F.when(exact, cell_index(F.col(axis), width)) for axis in ("x", "y"))
+    name = F.when(exact, F.concat_ws(":", cx, cy)).otherwise(F.concat_ws(" ", "x", "y"))
+    return people.select("id", "x", "y", cx.alias("cx"), cy.alias("cy"), name.alias("cell"))
 
 
-def _cell_pairs(points: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
-    """(full, partial) pairs of distinct cells that may hold close points.
+def _cell_links(points: DataFrame, radius: float) -> DataFrame:
+    """``src, dst``: cells of which some point of one is close to some point of the other.
 
-    ``full`` pairs have every cross pair within ``radius`` (bounding-box test);
-    ``partial`` pairs need a point-by-point test.  Both list each ordered pair.
-    Cells more than two apart cannot hold close points (2w > r would fail:
-    three cell widths exceed r).
+    The bounding boxes of two cells near each other often decide.  Where they
+    don't, only points within reach of the other cell's box are tested, and each
+    place once, however many people are there.
     """
-    boxes = points.groupBy("cx", "cy").agg(
+    places = points.select("x", "y", "cx", "cy", "cell").distinct()
+    boxes = places.where("cx is not null").groupBy("cx", "cy", "cell").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
-    reach = F.sequence(F.lit(-2), F.lit(2))
-    around = boxes.select(
-        F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy"), F.col("x0").alias("a_x0"), F.col("x1").alias("a_x1"),
-        F.col("y0").alias("a_y0"), F.col("y1").alias("a_y1"),
-        F.explode(reach).alias("dx"), F.explode(reach).alias("dy"),
-    ).where((F.col("dx") != 0) | (F.col("dy") != 0)).withColumns(
-        {"b_cx": F.col("a_cx") + F.col("dx"), "b_cy": F.col("a_cy") + F.col("dy")})
-    other = boxes.select(F.col("cx").alias("b_cx"), F.col("cy").alias("b_cy"), F.col("x0").alias("b_x0"),
-                         F.col("x1").alias("b_x1"), F.col("y0").alias("b_y0"), F.col("y1").alias("b_y1"))
-    pairs = around.join(other, ["b_cx", "b_cy"])
-    far_x = F.greatest(F.col("b_x1") - F.col("a_x0"), F.col("a_x1") - F.col("b_x0"))
-    far_y = F.greatest(F.col("b_y1") - F.col("a_y0"), F.col("a_y1") - F.col("b_y0"))
-    near_x = F.greatest(F.col("b_x0") - F.col("a_x1"), F.col("a_x0") - F.col("b_x1"), F.lit(0.0))
-    near_y = F.greatest(F.col("b_y0") - F.col("a_y1"), F.col("a_y0") - F.col("b_y1"), F.lit(0.0))
+    a, b = (boxes.select(*[F.col(c).alias(f"{side}_{c}") for c in boxes.columns]) for side in "ab")
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)])
+    around = a.select("*", F.inline(steps)).withColumns({"b_cx": F.col("a_cx") + F.col("dx"), "b_cy": F.col("a_cy") + F.col("dy")})
+    pairs = around.join(b, ["b_cx", "b_cy"])
     r2 = F.lit(float(radius) * float(radius))
-    full = (far_x * far_x + far_y * far_y) <= r2
-    possible = (near_x * near_x + near_y * near_y) <= r2
-    keys = pairs.select("a_cx", "a_cy", "b_cx", "b_cy", full.alias("full"), possible.alias("possible"))
-    return keys.where("full"), keys.where(~F.col("full") & F.col("possible"))
-
-
-def _partial_point_pairs(points: DataFrame, partial: DataFrame, radius: float) -> DataFrame:
-    """Close point pairs (a_id, b_id, a_cx, a_cy, b_cx, b_cy) across partially close cell pairs."""
-    a = points.select(F.col("id").alias("a_id"), F.col("x").alias("a_x"), F.col("y").alias("a_y"),
-                      F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy"))
-    b = points.select(F.col("id").alias("b_id"), F.col("x").alias("b_x"), F.col("y").alias("b_y"),
-                      F.col("cx").alias("b_cx"), F.col("cy").alias("b_cy"))
-    dx = F.col("a_x") - F.col("b_x")
-    dy = F.col("a_y") - F.col("b_y")
-    return (
-        partial.select("a_cx", "a_cy", "b_cx", "b_cy")
-        .join(a, ["a_cx", "a_cy"])
-        .join(b, ["b_cx", "b_cy"])
-        .where((dx * dx + dy * dy) <= F.lit(float(radius) * float(radius)))
-        .select("a_id", "b_id", "a_cx", "a_cy", "b_cx", "b_cy")
-    )
 
+    def apart(x0: str, x1: str, y0: str, y1: str, other: str) -> F.Column:
+        dx = F.greatest(F.col(f"{other}_x0") - F.col(x1), F.col(x0) - F.col(f"{other}_x1"), F.lit(0.0))
+        dy = F.greatest(F.col(f"{other}_y0") - F.col(y1), F.col(y0) - F.col(f"{other}_y1"), F.lit(0.0))
+        return dx * dx + dy * dy
 
-def exposure_hops(persons: DataFrame, max_hops: int = 3, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """``person_id, hops``: fewest links from any connected id, for ids within ``max_hops``.
-
-    Breadth-first search, one round per hop.  A frontier reaches, in one hop,
-    every id sharing a cell with it, every id in a cell wholly within reach
-    of its cell, and its partner ids across partially close cell pairs.
-    Frontier cells are deduplicated before expansion, so a crowded cell is
-    expanded once per round.  Every round's frontier is written to the
-    shared folder.
-    """
-    points = materialize(_graph_points(persons, radius), "graph_points")
-    full, partial = _cell_pairs(points, radius)
-    membership = materialize(points.select("id", _cell_key("cx", "cy").alias("cell")).distinct(), "hops_membership")
-    cell_links = materialize(
-        full.select(_cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst")), "hops_cell_links")
-    links = materialize(
-        _partial_point_pairs(points, partial, radius).where(F.col("a_id") != F.col("b_id"))
-        .select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct(),
-        "hops_links")
-    sources = P.people_view(persons).where(F.col("connected")).select("id").distinct()
-    frontier = materialize(sources, "hops_frontier_0")
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    for hop in range(1, int(max_hops) + 1):
-        reached_ids = levels[0].select("id")
-        for level in levels[1:]:
-            reached_ids = reached_ids.unionByName(level.select("id"))
-        cells = frontier.join(membership, "id").select("cell").distinct()
-        near_cells = cells.unionByName(
-            cells.join(cell_links, cells["cell"] == cell_links["src"]).select(F.col("dst").alias("cell"))).distinct()
-        via_cells = near_cells.join(membership, "cell").select("id")
-        via_links = frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id"))
-        new = via_cells.unionByName(via_links).distinct().join(reached_ids, "id", "left_anti")
-        frontier = materialize(new, f"hops_frontier_{hop}")
-        levels.append(frontier.withColumn("hops", F.lit(hop)))
-    reached = levels[0]
-    for level in levels[1:]:
-        reached = reached.unionByName(level)
-    return reached.select(F.col("id").alias("person_id"), F.col("hops").cast("int").alias("hops"))
+    far_x = F.greatest(F.col("b_x1") - F.col("a_x0"), F.col("a_x1") - F.col("b_x0"))
+    far_y = F.greatest(F.col("b_y1") - F.col("a_y0"), F.col("a_y1") - F.col("b_y0"))
+    pairs = pairs.where(apart("a_x0", "a_x1", "a_y0", "a_y1", "b") <= r2).withColumn("full", far_x * far_x + far_y * far_y <= r2)
+    partial = pairs.where(~F.col("full"))
+    for side, other in ("ab", "ba"):
+        own = places.select(F.col("cell").alias(f"{side}_cell"), F.col("x").alias(f"{side}x"), F.col("y").alias(f"{side}y"))
+        partial = partial.join(own, f"{side}_cell").where(apart(f"{side}x", f"{side}x", f"{side}y", f"{side}y", other) <= r2)
+    close = squared_distance_within(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), radius)
+    links = pairs.where("full").select("a_cell", "b_cell").unionByName(partial.where(close).select("a_cell", "b_cell").distinct())
+
+    far = places.where("cx is null").select(F.col("cell").alias("a_cell"), F.col("x").alias("ax"), F.col("y").alias("ay"))
+    if not far.isEmpty():
+        others = places.select(F.col("cell").alias("b_cell"), F.col("x").alias("bx"), F.col("y").alias("by"))
+        found = distance_join(others, far, radius, left_x="bx", left_y="by", right_x="ax", right_y="ay", left_id="b_cell", right_id="a_cell")
+        links = links.unionByName(found.select("a_cell", "b_cell"))
+    return links.select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
 
 
 def proximity_clusters(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """``person_id, cluster_id, cluster_size`` for ids in clusters of two or more.
 
-    The graph's nodes are ids and clique cells: each id is linked to the cells
-    holding its rows, and two cells are linked when some point of one is close
-    to some point of the other (all members of both are then one cluster) --
-    wholesale for fully close cell pairs, by a point test for partial ones.
-    Ids found in a single cell are leaves: they take their cell's component,
-    so the component rounds run only over cell links and ids spanning several
-    cells.  The cluster id is the smallest member id in code point order.
+    Components are formed of cells, not people: all people of a cell belong
+    together, and cells are linked by close points or by an id that has rows in
+    both.  The cluster id is the smallest member id in code point order.
     """
-    points = materialize(_graph_points(persons, radius), "graph_points")
-    full, partial = _cell_pairs(points, radius)
-    membership = materialize(
-        points.select(F.col("id"), _cell_key("cx", "cy").alias("cell")).distinct(), "clusters_membership")
-    spans = membership.groupBy("id").agg(F.count(F.lit(1)).alias("n_cells"))
-    bridges = membership.join(spans.where(F.col("n_cells") > 1), "id").select(
-        F.concat(F.lit("p"), F.col("id")).alias("src"), F.col("cell").alias("dst"))
-    whole = full.select(_cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst"))
-    touching = _partial_point_pairs(points, partial, radius).select(
-        _cell_key("a_cx", "a_cy").alias("src"), _cell_key("b_cx", "b_cy").alias("dst"))
-    components = connected_components(bridges.unionByName(whole).unionByName(touching))
-    cell_component = membership.select("id", "cell").join(
-        components.withColumnRenamed("node", "cell"), "cell", "left"
-    ).select("id", F.coalesce("component", "cell").alias("component"))
-    ids = cell_component.distinct()
+    points = materialize(_clique_points(persons, radius), "cluster_points")
+    members = materialize(points.select("id", "cell").distinct(), "cluster_members")
+    homes = members.groupBy("id").agg(F.min("cell").alias("src"), F.max("cell").alias("last")).where("src < last").drop("last")
+    bridges = members.join(homes, "id").where("cell > src").select("src", F.col("cell").alias("dst"))
+    components = connected_components(_cell_links(points, radius).unionByName(bridges))
+    ids = members.join(components.withColumnRenamed("node", "cell"), "cell", "left").select(
+        "id", F.coalesce("component", "cell").alias("component")).distinct()
     clusters = ids.groupBy("component").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     return ids.join(clusters.where(F.col("cluster_size") >= 2), "component").select(
         F.col("id").alias("person_id"), "cluster_id", "cluster_size")

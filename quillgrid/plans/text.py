@@ -9,9 +9,9 @@ Tables (indexes start at 0):
 
 Documents come out of an aggregation on ``review_id``, so they are
 hash-partitioned by ``doc_id``; sentences and tokens are generated inside
-those partitions, and every later per-document or per-sentence step (windows,
-groupings, joins on the document key) reuses that partitioning instead of
-shuffling again.
+those partitions, and within a query every later per-document or per-sentence
+step (windows, groupings, joins on the document key) reuses that partitioning
+instead of shuffling again.
 
 Models are tables: the sentiment weights, the part-of-speech lookups and the
 gazetteer are built by Spark and, when a job fits them, written once to the
@@ -21,7 +21,6 @@ decides whether to broadcast them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +38,7 @@ from quillgrid.functions.text import (
 )
 from quillgrid.operators.latest import latest_by_key
 from quillgrid.operators.materialize import materialize
+from quillgrid.session import scratch_path
 from quillgrid.sources.tables import read_table
 
 TOKEN_KEY = ["doc_id", "sent_idx", "tok_idx"]
@@ -97,10 +97,13 @@ def spelling_corrections(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     Two words at distance 1 (one insertion, deletion or substitution) always
     share a deletion variant, so candidates come from an equi-join on
     variants -- never from pairing every word with the whole vocabulary --
-    and are then verified with ``levenshtein``.  The highest frequency wins,
+    and are then verified with ``levenshtein``.  Words more than one letter
+    longer than the longest lexicon word have no candidate and are left out.  The highest frequency wins,
     ties to the smallest word.  ``words`` has one column ``word``.
     """
-    unknown = words.select("word").distinct().join(lexicon.select("word"), "word", "left_anti")
+    longest = lexicon.agg(F.coalesce(F.max(F.length("word")), F.lit(0))).scalar()
+    short = words.select("word").where(F.length("word") <= longest + 1)
+    unknown = short.distinct().join(lexicon.select("word"), "word", "left_anti")
     u = unknown.select("word", F.explode(_deletion_variants("word")).alias("variant"))
     v = lexicon.select(F.col("word").alias("candidate"), "frequency",
                        F.explode(_deletion_variants("word")).alias("variant"))
@@ -136,18 +139,31 @@ def embed_tokens(tokens: DataFrame, vectors: DataFrame) -> DataFrame:
     return joined.select(*tokens.columns, F.coalesce(F.col("vector"), zeros).alias("embedding"))
 
 
-def train_word_vectors(tokens: DataFrame, size: int = 50, min_count: int = 2, seed: int = 42) -> DataFrame:
-    """Learn word vectors (Spark ML Word2Vec) from lower-cased review sentences."""
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
+def train_word_vectors(sent_tokens: DataFrame, size: int = 50, window: int = 4) -> DataFrame:
+    """``word, vector``: a vector for every lower-cased word of the reviews, from the company it keeps.
 
-    sentences = tokens.groupBy("doc_id", "sent_idx").agg(
-        F.array_sort(F.collect_list(F.struct("tok_idx", F.lower("token").alias("w")))).alias("t")
-    ).select(F.transform("t", lambda x: x["w"]).alias("words"))
-    model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words", outputCol="v").fit(sentences)
-    return model.getVectors().select(
-        "word", vector_to_array("vector", "float32").alias("vector")
-    )
+    Random indexing: each context word has a fixed direction of +1 and -1 given
+    by its hash, and a word's vector is the sum of the directions of its
+    neighbours within ``window`` tokens, each weighted by its rarity, scaled to
+    length 1.  Words used alike come out close to each other.  Pairs are summed
+    as counts before they meet a direction, so the work is ordinary aggregation
+    and no task or driver holds the vocabulary.  A word without neighbours has a
+    vector of zeros.
+    """
+    words = sent_tokens.select(F.transform("tokens", F.lower).alias("words")).where(F.size("words") > 0)
+    placed = words.select("words", F.posexplode("words").alias("at", "word"))
+    first = F.greatest(F.col("at") - window, F.lit(0))
+    before = F.slice("words", first + 1, F.col("at") - first)
+    near = placed.select("word", F.explode_outer(F.concat(before, F.slice("words", F.col("at") + 2, window))).alias("context"))
+    pairs = near.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))
+    frequency = materialize(placed.groupBy(F.col("word").alias("context")).agg(F.count(F.lit(1)).alias("frequency")), "context_frequency")
+    weighted = pairs.join(frequency, "context", "left").withColumn("weight", F.col("n") / F.col("frequency"))
+    bits = [F.getbit(F.xxhash64("context", F.lit(k // 64)), F.lit(k % 64)) for k in range(size)]
+    sums = weighted.groupBy("word").agg(
+        F.array(*[F.coalesce(F.sum(F.col("weight") * (2 * bit - 1)), F.lit(0.0)) for bit in bits]).alias("sums"))
+    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, v: total + v * v))
+    return sums.withColumn("length", length).select(
+        "word", F.transform("sums", lambda v: F.when(F.col("length") > 0, v / F.col("length")).otherwise(0.0).cast("float")).alias("vector"))
 
 
 # ------------------------------------------------------------------ sentiment
@@ -419,63 +435,45 @@ def annotate(docs: DataFrame, sentiment: DataFrame, chunks: DataFrame | None, po
 
 
 class TextPipeline:
-    """The whole annotation: documents, sentences, tokens, models and annotations.
+    """The whole annotation of the reviews in ``base_dir``: documents, tokens, models and annotations.
 
-    Attributes are lazy DataFrames; ``fit_models`` writes the learned tables
-    once so that every later use reads them instead of re-fitting.
+    Attributes are lazy DataFrames over the files as they are when an action
+    runs; nothing stays cached between queries.  The two models are tables.
+    Pass the stored ones (see :func:`store_sentiment_weights` and
+    :func:`store_pos_lookup`) to score without fitting; otherwise each is
+    fitted when first needed and written once for this pipeline.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, persist_models: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str, weights: DataFrame | None = None, pos_lookup: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.reviews = read_table(spark, base_dir, "book_reviews")
-        # Documents leave the latest-version aggregation hash-partitioned by
-        # doc_id, and sentence tokens are generated inside those partitions.
-        # Both are persisted: every annotation reads them, and cached data
-        # keeps that partitioning, so per-document windows, groupings and
-        # joins need no further shuffle.  A lost block is recomputed from the
-        # short lineage (scan, aggregate, split).
-        self.docs = text_documents(self.reviews).persist(StorageLevel.MEMORY_AND_DISK)
+        self.docs = text_documents(self.reviews)
         self.sentences = split_sentences(self.docs)
-        self.sent_tokens = sentence_tokens(self.sentences).persist(StorageLevel.MEMORY_AND_DISK)
-        self.persist_models = persist_models
-        self._weights = None
-        self._pos_lookup = None
-        self._features = None
-
-    @property
-    def tokens(self) -> DataFrame:
-        return explode_tokens(self.sent_tokens)
-
-    def close(self) -> None:
-        """Release the persisted documents and token arrays."""
-        if self._features is not None:
-            self._features.unpersist()
-        self.sent_tokens.unpersist()
-        self.docs.unpersist()
+        self.sent_tokens = sentence_tokens(self.sentences)
+        self.tokens = explode_tokens(self.sent_tokens)
+        self.features = document_features(self.tokens)
+        self._weights = weights
+        self._pos_lookup = pos_lookup
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    @property
-    def features(self) -> DataFrame:
-        """Distinct sentiment features per document, persisted (fitting and scoring both read them)."""
-        if self._features is None:
-            self._features = document_features(self.tokens).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._features
+    def fit_weights(self, labels: DataFrame) -> DataFrame:
+        """Sentiment weights from ``labels``; only the labelled reviews are split into tokens."""
+        labelled = self.reviews.join(labels.select("review_id"), "review_id", "left_semi")
+        return fit_sentiment(document_features(tokenize(text_documents(labelled))), labels)
 
     @property
     def weights(self) -> DataFrame:
         if self._weights is None:
-            w = fit_sentiment(self.features, self.table("sentiment_labels"))
-            self._weights = materialize(w, "sentiment_weights") if self.persist_models else w
+            self._weights = materialize(self.fit_weights(self.table("sentiment_labels")), "sentiment_weights")
         return self._weights
 
     @property
     def pos_lookup(self) -> DataFrame:
         if self._pos_lookup is None:
-            lk = fit_pos(self.table("pos_training"))
-            self._pos_lookup = materialize(lk, "pos_lookup") if self.persist_models else lk
+            self._pos_lookup = materialize(fit_pos(self.table("pos_training")), "pos_lookup")
         return self._pos_lookup
 
     def sentiment(self) -> DataFrame:
@@ -496,6 +494,28 @@ class TextPipeline:
                         self.pos() if pos else None)
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def store_sentiment_weights(spark: SparkSession, input_dir: str, path: str) -> DataFrame:
+    """Fit the sentiment model on all hand labels and write its weights to ``path``."""
+    pipe = TextPipeline(spark, input_dir)
+    return _stored(pipe.fit_weights(pipe.table("sentiment_labels")), path)
+
+
+def store_pos_lookup(spark: SparkSession, input_dir: str, path: str) -> DataFrame:
+    """Fit the part-of-speech tagger on all tagged sentences and write its lookup to ``path``."""
+    return _stored(fit_pos(read_table(spark, input_dir, "pos_training")), path)
+
+
+def annotate_reviews(spark: SparkSession, input_dir: str, path: str, weights: DataFrame | None = None,
+                     pos_lookup: DataFrame | None = None) -> DataFrame:
+    """Write the annotated table to ``path``, where all analyses can read it."""
+    return _stored(TextPipeline(spark, input_dir, weights, pos_lookup).annotated(), path)
+
+
 # ----------------------------------------------------------- model evaluation
 
 def sentiment_model_evaluation(pipe: TextPipeline, holdout_mod: int = 4) -> DataFrame:
@@ -503,8 +523,8 @@ def sentiment_model_evaluation(pipe: TextPipeline, holdout_mod: int = 4) -> Data
     labels = pipe.table("sentiment_labels")
     train = labels.where(F.col("review_id") % holdout_mod != 0)
     test = labels.where(F.col("review_id") % holdout_mod == 0)
-    weights = fit_sentiment(pipe.features, train)
-    predicted = classify_sentiment(pipe.docs, pipe.features, weights)
+    tested = text_documents(pipe.reviews.join(test.select("review_id"), "review_id", "left_semi"))
+    predicted = classify_sentiment(tested, document_features(tokenize(tested)), pipe.fit_weights(train))
     scored = test.join(predicted, test["review_id"] == predicted["doc_id"], "left")
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -559,15 +579,15 @@ def text_embed_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_word_vectors_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(train_word_vectors(TextPipeline(spark, base_dir).tokens), "word_vectors")
+    return train_word_vectors(TextPipeline(spark, base_dir).sent_tokens)
 
 
 def text_sentiment_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TextPipeline(spark, base_dir, persist_models=True).sentiment()
+    return TextPipeline(spark, base_dir).sentiment()
 
 
 def sentiment_feature_weights_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TextPipeline(spark, base_dir, persist_models=True).weights
+    return store_sentiment_weights(spark, base_dir, scratch_path(spark, "sentiment_weights"))
 
 
 def sentiment_model_evaluation_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -575,16 +595,16 @@ def sentiment_model_evaluation_from_tables(spark: SparkSession, base_dir: str) -
 
 
 def text_sentence_sentiment_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    pipe = TextPipeline(spark, base_dir, persist_models=True)
+    pipe = TextPipeline(spark, base_dir)
     return classify_sentences(pipe.tokens, pipe.sentences, pipe.weights)
 
 
 def text_pos_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TextPipeline(spark, base_dir, persist_models=True).pos()
+    return TextPipeline(spark, base_dir).pos()
 
 
 def pos_tag_lookup_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TextPipeline(spark, base_dir, persist_models=True).pos_lookup
+    return store_pos_lookup(spark, base_dir, scratch_path(spark, "pos_lookup"))
 
 
 def pos_model_evaluation_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -600,4 +620,4 @@ def text_entity_chunks_from_tables(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def annotate_reviews_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(TextPipeline(spark, base_dir, persist_models=True).annotated(), "annotated_reviews")
+    return annotate_reviews(spark, base_dir, scratch_path(spark, "annotated_reviews"))

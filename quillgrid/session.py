@@ -1,8 +1,8 @@
 """Session helpers: a recommended local session and the shared scratch folder.
 
 On a cluster the shared folder comes from ``spark.checkpoint.dir`` (or the
-SparkContext's checkpoint directory).  Only when neither is set -- a local
-run or a test -- do we create a fresh private folder and register it.
+SparkContext's checkpoint directory).  Only when neither is set and the master
+is local do we create a fresh private folder and register it.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` / the context's checkpoint directory.  When
-    both are unset (local runs and tests) a private folder is created and set
-    as the checkpoint directory so that ``DataFrame.checkpoint`` works too.
+    both are unset, a local run gets a private folder, which is set as the
+    checkpoint directory so that ``DataFrame.checkpoint`` works too; elsewhere
+    that is an error, as executors could not read each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not conf_dir:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = tempfile.mkdtemp(prefix="quillgrid-ckpt-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir

@@ -80,8 +80,8 @@ def daily_review_counts(spark: SparkSession, source: str, target: str, checkpoin
     parts_dir = os.path.join(target, "partials")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn(
-            "on_time", F.col("loaded_at") <= F.col("review_time") + F.expr(f"INTERVAL {int(lateness_days)} DAYS"))
+        delay = F.unix_micros("loaded_at") - F.unix_micros("review_time")
+        marked = batch.withColumn("on_time", delay <= F.lit(int(lateness_days) * 86_400_000_000))
         write_batch(marked.where(~F.col("on_time")).drop("on_time"), late_dir, batch_id)
         partial = marked.groupBy(utc_day("review_time").alias("day")).agg(
             F.count_if("on_time").alias("n_reviews"),
