@@ -21,15 +21,23 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _smallest(edges: DataFrame, name: str) -> DataFrame:
+    """``src, m``: the smallest node next to each ``src``.
+
+    Written as a table, so that the join that follows shuffles both of its sides
+    and adaptive execution can split a node with very many edges.
+    """
+    return materialize(edges.groupBy("src").agg(F.min("dst").alias("m")), name)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood.
 
     Takes undirected edges; returns edges oriented from the larger to the
     smaller node (v > u >= m(u)), which is the orientation small-star reads.
     """
-    m = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    return edges.join(m, "src").where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("m").alias("dst"))
+    joined = edges.where(F.col("dst") > F.col("src")).join(_smallest(edges, "cc_large"), "src")
+    return joined.select(F.col("dst").alias("src"), F.least("m", "src").alias("dst"))
 
 
 def _small_star(low: DataFrame) -> DataFrame:
@@ -37,30 +45,20 @@ def _small_star(low: DataFrame) -> DataFrame:
 
     Takes edges oriented from the larger to the smaller node.
     """
-    low = low.where(F.col("dst") < F.col("src"))
-    m = low.groupBy("src").agg(F.min("dst").alias("m"))
+    m = _smallest(low, "cc_small")
     spokes = low.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    centre = m.select("src", F.col("m").alias("dst"))
-    return _undirected(spokes.unionByName(centre))
+    return _undirected(spokes.unionByName(m.select("src", F.col("m").alias("dst"))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node appearing in ``edges(src, dst)``; component = smallest node.
 
-    Each round applies large-star then small-star and writes the new edge
-    table once; the rounds stop when a round leaves the edge set unchanged.
+    Each round applies large-star then small-star and writes the new edge table
+    once; the rounds stop when the number of edges and the combined hash of all
+    edges stay the same.
     """
-    current = materialize(_undirected(edges), "cc_edges")
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)), "cc_round")
-        diff = current.withColumn("_old", F.lit(True)).join(
-            nxt.withColumn("_new", F.lit(True)), ["src", "dst"], "full_outer"
-        ).where(F.col("_old").isNull() | F.col("_new").isNull())
-        unchanged = diff.limit(1).count() == 0
-        current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    current, before = materialize(_undirected(edges), "cc_edges"), None
+    while (now := current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()) != before:
+        before, current = now, materialize(_small_star(materialize(_large_star(current), "cc_low")), "cc_round")
     labels = current.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     return labels.select(F.col("src").alias("node"), "component")
