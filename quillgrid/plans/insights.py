@@ -181,6 +181,26 @@ def review_text_draft_job(spark: SparkSession, input_dir: str, output_dir: str,
     return frequency
 
 
+def book_report_job(spark: SparkSession, input_dir: str, output_dir: str, n_entities: int = 5) -> DataFrame:
+    """Write a report on every reviewed title: reviews, mean score, sentiment and the names mentioned most."""
+    pipe = X.TextPipeline(spark, input_dir)
+    columns = ["review_id", "loaded_at", "title", "score"]
+    books = latest_by_key(pipe.reviews.select(*columns), "review_id", "loaded_at").where("title <> ''")
+    books = books.select(F.col("review_id").alias("doc_id"), "title", "score")
+    summary = books.join(pipe.sentiment(), "doc_id").groupBy("title").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("avg_score"),
+        *[F.count_if(F.col("sentiment") == label).alias(f"n_{label}") for label in LABELS])
+    mentions = pipe.chunks().where(~F.col("entity").contains("'")).join(books.select("doc_id", "title"), "doc_id")
+    counts = mentions.groupBy("title", "entity").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("n"), "entity"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= n_entities).groupBy("title").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "entity"))), lambda e: e["entity"]).alias("top_entities"))
+    report = summary.join(top, "title", "left").withColumn("top_entities", F.coalesce("top_entities", F.array().cast("array<string>")))
+    path = os.path.join(output_dir, "book_report")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------- entry points on tables
 
 def _annotated(spark: SparkSession, base_dir: str, entities: bool = True, pos: bool = True) -> DataFrame:
@@ -242,3 +262,7 @@ def review_text_insights_job_from_tables(spark: SparkSession, base_dir: str) ->
 
 def review_text_draft_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_text_draft_job(spark, base_dir, scratch_path(spark, "review_text_draft"))
+
+
+def book_report_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return book_report_job(spark, base_dir, scratch_path(spark, "book_report"))

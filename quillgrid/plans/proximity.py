@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgrid.functions.columns import plain_decimal_to_double
 from quillgrid.operators.cell_aggregates import clique_width, count_close, ids_with_close_partner
 from quillgrid.operators.distance_join import DEFAULT_SALT_ROWS, cell_index, distance_join, squared_distance_within
 from quillgrid.operators.graph import connected_components
@@ -209,6 +210,46 @@ def proximity_job(spark: SparkSession, input_dir: str, output_dir: str, radius:
     return spark.read.parquet(os.path.join(output_dir, "contact_counts"))
 
 
+def _points_of(side: DataFrame, side_name: str, prefix: str) -> DataFrame:
+    return side.select(*[F.col(f"{side_name}_{c}").alias(f"{prefix}{c}") for c in ("id", "x", "y")])
+
+
+def _people_lines(spark: SparkSession, path: str, columns: list[str], quarantine: str) -> DataFrame:
+    """Lines of a headerless people file with doubles ``x, y``; other lines are written to ``quarantine``."""
+    lines = spark.read.text(path).withColumn("fields", F.split("value", ",", -1))
+    fields = [F.get("fields", F.lit(i)) for i in range(len(columns))]
+    named = lines.select("value", (F.size("fields") == len(columns)).alias("whole"), *[f.alias(c) for f, c in zip(fields, columns, strict=True)])
+    usable = F.col("whole") & P.usable_condition()
+    named.where(~usable).select("value").write.mode("overwrite").text(quarantine)
+    return named.where(usable).select(*columns).withColumns({c: plain_decimal_to_double(c) for c in ("x", "y")})
+
+
+def people_files_job(
+    spark: SparkSession, people_path: str, connected_path: str | None, output_dir: str, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """The proximity job on headerless people files: write close pairs, contact ids and contact counts.
+
+    Without a ``connected_path``, ``people_path`` holds flagged lines, and those
+    whose seventh field is exactly ``yes`` are the connected people.  Lines with
+    a wrong number of fields or unusable coordinates go to ``quarantine``.
+    Returns the contact counts read back from their output.
+    """
+    quarantine = os.path.join(output_dir, "quarantine")
+    if connected_path is None:
+        people = _people_lines(spark, people_path, P.FLAGGED_FILE_COLUMNS, os.path.join(quarantine, "people"))
+        connected = people.where(F.col("handshake") == "yes")
+    else:
+        people = _people_lines(spark, people_path, P.PEOPLE_FILE_COLUMNS, os.path.join(quarantine, "people"))
+        connected = _people_lines(spark, connected_path, P.PEOPLE_FILE_COLUMNS, os.path.join(quarantine, "connected"))
+    person_side, connected_side = _prefixed(people, "person"), _prefixed(connected, "connected")
+    close_pairs(person_side, connected_side, radius).select(*PAIR_COLUMNS).write.mode("overwrite").parquet(os.path.join(output_dir, "contact_pairs"))
+    ids = ids_with_close_partner(_points_of(person_side, "person", "q"), _points_of(connected_side, "connected", ""), radius)
+    ids.select(F.col("qid").alias("person_id")).write.mode("overwrite").parquet(os.path.join(output_dir, "contact_ids"))
+    counts = count_close(_points_of(person_side, "person", ""), _points_of(connected_side, "connected", "q"), radius)
+    counts.select(F.col("qid").alias("connected_id"), F.col("n").alias("n_contacts")).write.mode("overwrite").parquet(os.path.join(output_dir, "contact_counts"))
+    return spark.read.parquet(os.path.join(output_dir, "contact_counts"))
+
+
 # ----------------------------------------------------- entry points on tables
 
 def _persons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,6 +260,11 @@ def contact_pairs_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return contact_pairs(_persons(spark, base_dir))
 
 
+def contact_pairs_radius_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close pairs for a distance of 10."""
+    return contact_pairs(_persons(spark, base_dir), radius=10.0)
+
+
 def contact_ids_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return contact_ids(_persons(spark, base_dir))
 

@@ -12,9 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quillgrid.functions.columns import code_point_length, is_liked_review
+from quillgrid.functions.columns import code_point_length, is_liked_review, plain_decimal_to_double
 from quillgrid.operators.latest import latest_by_key
+from quillgrid.operators.materialize import materialize
 from quillgrid.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from quillgrid.session import path_exists, scratch_path
 from quillgrid.sources.tables import BOOK_REVIEWS_SCHEMA, REVIEW_COLUMNS, read_table
@@ -182,7 +184,7 @@ def review_stats_job(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 
     Returns the user-category summary read back from its output.
     """
-    reviews = read_table(spark, input_dir, "book_reviews").withColumn("score", F.col("score").try_cast("double"))
+    reviews = read_table(spark, input_dir, "book_reviews")
     books = read_table(spark, input_dir, "book_details")
     liked = filter_reviews(reviews)
     score_stats(liked).write.mode("overwrite").parquet(os.path.join(output_dir, "score_stats"))
@@ -226,30 +228,95 @@ def reviews_csv_round_trip(spark: SparkSession, reviews: DataFrame, path: str) -
     return read_reviews_csv(spark, path)
 
 
-def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str) -> DataFrame:
-    """Merge arriving review rows into the current-reviews table at ``target``.
+def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str, n_buckets: int = 64) -> DataFrame:
+    """Merge arriving review rows into the table at ``target``, which holds one row per review.
 
-    The table is a folder of versions: each merge appends, as a new part, only
-    the arriving rows that are newer than the version the table holds for that
-    review (re-deliveries and stale versions change nothing).  Reading the
-    table resolves each review to its latest version.
+    The table is split into ``n_buckets`` folders by a hash of ``review_id`` (keep
+    the number for the life of a table).  Only folders with a new or newer
+    review are rewritten; re-deliveries and stale versions change nothing, so
+    merging the same rows again is harmless.
     """
-    newest = current_reviews(arriving)
-    if path_exists(spark, target):
-        # Only the arriving keys matter, and only their key and version columns are read.
-        held = (
-            spark.read.schema(BOOK_REVIEWS_SCHEMA).parquet(target).select("review_id", "loaded_at")
-            .join(newest.select("review_id"), "review_id", "left_semi")
-            .groupBy("review_id").agg(F.max("loaded_at").alias("_held_at"))
-        )
-        newest = newest.join(held, "review_id", "left").where(
-            F.col("_held_at").isNull() | (F.col("loaded_at") > F.col("_held_at"))).drop("_held_at")
-    newest.write.mode("append").parquet(target)
+    bucket = F.pmod(F.xxhash64("review_id"), F.lit(int(n_buckets))).cast("int")
+    newest = current_reviews(arriving).withColumn("bucket", bucket)
+    if not path_exists(spark, target):
+        newest.write.partitionBy("bucket").parquet(target)
+        return read_current_reviews(spark, target)
+    held = _stored_reviews(spark, target)
+    versions = held.select("bucket", "review_id", F.col("loaded_at").alias("_held_at"))
+    newer = materialize(
+        newest.join(versions, ["bucket", "review_id"], "left").where("_held_at is null or loaded_at > _held_at").drop("_held_at"), "newer_reviews")
+    buckets = [r["bucket"] for r in newer.select("bucket").distinct().collect()]
+    if buckets:
+        kept = held.where(F.col("bucket").isin(buckets)).join(newer.select("bucket", "review_id"), ["bucket", "review_id"], "left_anti")
+        merged = materialize(kept.unionByName(newer), "merged_reviews")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
     return read_current_reviews(spark, target)
 
 
+def _stored_reviews(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*BOOK_REVIEWS_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])).parquet(target)
+
+
 def read_current_reviews(spark: SparkSession, target: str) -> DataFrame:
-    return current_reviews(spark.read.schema(BOOK_REVIEWS_SCHEMA).parquet(target))
+    return _stored_reviews(spark, target).select(*REVIEW_COLUMNS)
+
+
+# ------------------------------------------------------- original review files
+
+def _read_records(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """All fields of a CSV file by header name, empty ones null; records that don't fit the header go to ``quarantine``.
+
+    Records may span lines, so each file is read by one task.
+    """
+    options = _csv_options() | {"multiLine": "true"}
+    header = spark.read.options(**options).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_unfit"]])
+    records = spark.read.schema(schema).options(**options).option("columnNameOfCorruptRecord", "_unfit").csv(path)
+    records = materialize(records, "csv_records")
+    records.where("_unfit is not null").select(F.col("_unfit").alias("record")).write.mode("overwrite").parquet(quarantine)
+    return records.where("_unfit is null").select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
+
+
+def review_files_job(spark: SparkSession, reviews_path: str, catalogue_path: str, output_dir: str) -> DataFrame:
+    """Import the original review and catalogue CSV files and write the summaries of liked reviews.
+
+    Columns are found by their original headers, such as ``review/score``.
+    Returns the user-category summary read back from its output.
+    """
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(output_dir, name)
+        table.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    records = _read_records(spark, reviews_path, os.path.join(output_dir, "quarantine", "reviews"))
+    reviews = stored(records.select(
+        F.monotonically_increasing_id().alias("record_id"), F.col("Title").alias("title"), plain_decimal_to_double("Price").alias("price"),
+        F.col("User_id").alias("user_id"), plain_decimal_to_double("`review/score`").alias("score"), F.col("`review/text`").alias("text")), "reviews")
+    records = _read_records(spark, catalogue_path, os.path.join(output_dir, "quarantine", "catalogue"))
+    books = stored(records.select(F.col("Title").alias("title"), "categories"), "catalogue")
+    liked = filter_reviews(reviews)
+    stored(score_stats(liked), "score_stats")
+    stored(user_stats(liked), "user_stats")
+    return stored(user_category_stats(liked, books), "user_category_stats")
+
+
+# -------------------------------------------------------------- recommendations
+
+def also_liked_books(liked: DataFrame, k: int = 10, min_users: int = 2) -> DataFrame:
+    """For each title the ``k`` others most often liked by the same reviewers: ``title, rank, other_title, n_users``.
+
+    A title with fewer than ``min_users`` reviewers cannot be part of a result,
+    so these are dropped before titles are paired, and each pair is counted once.
+    """
+    likes = liked.where("user_id is not null").select("user_id", "title").distinct()
+    enough = likes.groupBy("title").count().where(F.col("count") >= min_users).select("title")
+    likes = materialize(likes.join(enough, "title"), "likes")
+    others = likes.select("user_id", F.col("title").alias("other_title"))
+    pairs = likes.join(others, "user_id").where("title < other_title").groupBy("title", "other_title").agg(F.count(F.lit(1)).alias("n_users"))
+    pairs = materialize(pairs.where(F.col("n_users") >= min_users), "title_pairs")
+    both = pairs.unionByName(pairs.select(F.col("other_title").alias("title"), F.col("title").alias("other_title"), "n_users"))
+    rank = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("n_users"), "other_title"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("title", "rank", "other_title", "n_users")
 
 
 # ----------------------------------------------------- entry points on tables
@@ -316,3 +383,7 @@ def review_stats_job_from_tables(spark: SparkSession, base_dir: str) -> DataFram
 
 def reviews_csv_round_trip_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews_csv_round_trip(spark, _reviews(spark, base_dir), scratch_path(spark, "reviews_csv"))
+
+
+def also_liked_books_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return also_liked_books(_liked(spark, base_dir))

@@ -48,7 +48,7 @@ def contact_counts_stream(spark: SparkSession, source: str, target: str, checkpo
     """Per-connected-id contact counts: each batch's new pairs add to the counts.
 
     Each micro-batch writes its per-id count increments to a log; the current
-    counts (the sum of the increments) are written as a table after the run.
+    counts (the sum of the increments) are written to ``<target>/current`` after the run.
     """
     pairs = _pair_stream(spark, source, radius, max_files_per_trigger)
     log = os.path.join(target, "increments")
@@ -59,10 +59,9 @@ def contact_counts_stream(spark: SparkSession, source: str, target: str, checkpo
     query = pairs.select("connected_id").writeStream.outputMode("append") \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(handle).start()
     run_available(query)
-    current = current_contact_counts(spark, target)
-    out = scratch_path(spark, "contact_counts_current")
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    current = os.path.join(target, "current")
+    current_contact_counts(spark, target).write.mode("overwrite").parquet(current)
+    return spark.read.parquet(current)
 
 
 def current_contact_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.functions.columns import code_point_length, is_liked_review, utc_day
+from quillgrid.operators.materialize import materialize
 from quillgrid.plans import reviews as R
-from quillgrid.session import scratch_path
+from quillgrid.plans import text as X
+from quillgrid.session import path_exists, scratch_path
 from quillgrid.sources.tables import read_stream_table
 from quillgrid.streaming.common import latest_per_key, read_log, run_available, write_batch
 
@@ -131,6 +133,32 @@ def review_ingest_job(spark: SparkSession, source: str, target: str, checkpoint:
     return R.read_current_reviews(spark, target)
 
 
+def review_scoring_job(spark: SparkSession, source: str, target: str, checkpoint: str, weights_path: str, pos_lookup_path: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score each version of arriving reviews once, with stored models.
+
+    Returns ``review_id, loaded_at, sentiment, pos_result``.  A version that an
+    earlier batch has scored is left out, and a replayed batch rewrites its own rows.
+    """
+    weights, lookup = spark.read.parquet(weights_path), spark.read.parquet(pos_lookup_path)
+    reviews = read_stream_table(spark, source, "book_reviews", max_files_per_trigger)
+    log, version = os.path.join(target, "scored"), ["review_id", "loaded_at"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(*version, "text").dropDuplicates(version)
+        if path_exists(spark, log):
+            arrived = arrived.join(read_log(spark, log).where(F.col("batch") != batch_id).select(*version), version, "left_anti")
+        docs = materialize(arrived.select(F.struct(*version).alias("doc_id"), "text"), "arrived_reviews")
+        sent_tokens = X.sentence_tokens(X.split_sentences(docs))
+        sentiment = X.classify_sentiment(docs, X.document_features(X.explode_tokens(sent_tokens)), weights)
+        scored = X.annotate(docs, sentiment, None, X.tag_pos(sent_tokens, lookup))
+        write_batch(scored.select("doc_id.*", F.col("sentiment_result")[0].alias("sentiment"), "pos_result"), log, batch_id)
+
+    query = reviews.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(handle).start()
+    run_available(query)
+    return read_log(spark, log).drop("batch")
+
+
 # ----------------------------------------------------- entry points on tables
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -152,3 +180,11 @@ def daily_review_counts_from_tables(spark: SparkSession, base_dir: str) -> DataF
 
 def review_ingest_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_ingest_job(spark, base_dir, *_paths(spark, "review_ingest"))
+
+
+def review_scoring_job_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store both models of the tables, then score all reviews as they arrive."""
+    weights, lookup = scratch_path(spark, "sentiment_weights"), scratch_path(spark, "pos_lookup")
+    X.store_sentiment_weights(spark, base_dir, weights)
+    X.store_pos_lookup(spark, base_dir, lookup)
+    return review_scoring_job(spark, base_dir, *_paths(spark, "review_scoring"), weights, lookup)
