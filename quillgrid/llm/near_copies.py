@@ -136,15 +136,16 @@ def common_ngrams(docs: DataFrame, n: int) -> CommonNgrams:
     return CommonNgrams(tables)
 
 
-def _sets(n: int, percent: int, common) -> Callable:
+def _sets(n: int, percent: int, sent) -> Callable:
     """For each text its number of n-grams, a fingerprint of the set and, unless it is surely alone, the set in the common order."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = CommonNgrams(sent.value)
         for batch in batches:
             for start, stop in slices(batch):
                 rows = []
                 for hashes in ngram_sets(batch.column("text").slice(start, stop - start), n):
-                    places = np.sort(common.value.places(hashes))
+                    places = np.sort(common.places(hashes))
                     prefix = places[: len(places) - -(-percent * len(places) // 100) + 1]
                     shared = prefix[prefix >> np.uint64(62) > 0]
                     rows.append((
@@ -252,9 +253,9 @@ def near_copy_components(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    common = spark.sparkContext.broadcast(common_ngrams(texts, n))
+    shared = spark.sparkContext.broadcast(common_ngrams(texts, n).tables)
     sets = materialize(
-        texts.mapInArrow(_sets(n, percent, common), "doc_id long, n_shingles long, sum long, mix long, prefix array<long>, places binary"), "ngram_sets"
+        texts.mapInArrow(_sets(n, percent, shared), "doc_id long, n_shingles long, sum long, mix long, prefix array<long>, places binary"), "ngram_sets"
     )
     key = ["n_shingles", "sum", "mix"]
     classes = materialize(

@@ -61,9 +61,8 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 class CountFilter:
     """Bits of a log-frequency Bloom filter, in ``2 ** group_bits`` stretches of equal length."""
 
-    def __init__(self, group_bits: int, stretch_bits: int):
-        self.group_bits, self.stretch_bits = group_bits, stretch_bits
-        self.table = np.zeros(1 << (group_bits + stretch_bits - 3), np.uint8)
+    def __init__(self, group_bits: int, stretch_bits: int, table: np.ndarray | None = None):
+        self.group_bits, self.stretch_bits, self.table = group_bits, stretch_bits, table
 
     def split(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The group of each hash, and 32 more bits of it."""
@@ -156,16 +155,15 @@ def train_filter(texts: DataFrame, n_words: int) -> CountFilter:
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         joined = np.frombuffer(b"".join(table.column("ngrams").to_pylist()), np.uint32)
-        return pa.table({"group": pa.array([key[0].as_py()]), "bits": pa.array([empty.stretch(*np.unique(joined, return_counts=True))], pa.binary())})
+        return pa.table({"group": pa.array([key[0].as_py()]), "bits": pa.array([model.stretch(*np.unique(joined, return_counts=True))], pa.binary())})
 
-    empty = CountFilter(group_bits, bits - group_bits)
-    empty.table = None
     stretches = (
-        texts.select("text").mapInArrow(_spread(empty), "group long, ngrams binary").groupBy("group").applyInArrow(count, "group long, bits binary")
+        texts.select("text").mapInArrow(_spread(model), "group long, ngrams binary").groupBy("group").applyInArrow(count, "group long, bits binary")
     )
+    table = np.zeros(1 << (bits - 3), np.uint8)
     for group, stretch in stretches.toLocalIterator():
-        model.table[group * len(stretch):(group + 1) * len(stretch)] = np.frombuffer(stretch, np.uint8)
-    return model
+        table[group * len(stretch):(group + 1) * len(stretch)] = np.frombuffer(stretch, np.uint8)
+    return CountFilter(group_bits, bits - group_bits, table)
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +185,8 @@ def _scorer(shared) -> Callable:
     """Per text: its model score, exact sums over its frequent words, and the other words for a join."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, index, logs, n_words, n_distinct = shared.value
+        stretches, table, frequent, logs, n_words, n_distinct = shared.value
+        model, index = CountFilter(*stretches, table), HashIndex(frequent)
         for batch in batches:
             for start, stop in slices(batch):
                 words, lengths = _with_ends(batch.column("text").slice(start, stop - start))
@@ -200,7 +199,8 @@ def _scorer(shared) -> Callable:
                 rare = np.flatnonzero(known == 0)
                 cuts = np.searchsorted(rare, np.append(firsts, len(words)))
 
-                single = model.counts(words)
+                distinct, which = np.unique(words, return_inverse=True)
+                single = model.counts(distinct)[which]
                 before = np.concatenate([model.counts(np.array([END])), single[:-1]])
                 alone = (single + 1) / (n_words + n_distinct + 1)
                 logp = np.log10((model.counts(_pairs(words)) + PRIOR * alone) / (before + PRIOR)) if n_words else np.zeros(len(words))
@@ -224,8 +224,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = count_words(training)
     n_words, n_distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     words, numbers = _frequent(counts)
+    model = train_filter(training, n_words)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (train_filter(training, n_words), HashIndex(words), np.log10(numbers + 1.0), n_words, n_distinct)
+        ((model.group_bits, model.stretch_bits), model.table, words, np.log10(numbers + 1.0), n_words, n_distinct)
     )
     scored = materialize(
         texts.mapInArrow(_scorer(shared), "doc_id long, held_out boolean, n_tokens long, n_known long, exact double, score double, rare array<long>")

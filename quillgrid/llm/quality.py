@@ -131,10 +131,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 2000)
     return learn(counts, rows.column("label").to_numpy()[order])
 
 
+def _share(docs: DataFrame, model: Neighbours | None):
+    return docs.sparkSession.sparkContext.broadcast(model and tuple(model))
+
+
 def _scores(shared, batch: pa.RecordBatch) -> np.ndarray:
     if shared.value is None:
         return np.ones(batch.num_rows)
-    parts = [shared.value.scores(describe(batch.column("text").slice(start, stop - start))) for start, stop in slices(batch)]
+    model = Neighbours(*shared.value)
+    parts = [model.scores(describe(batch.column("text").slice(start, stop - start))) for start, stop in slices(batch)]
     return np.concatenate([np.zeros(0), *parts])
 
 
@@ -156,13 +161,12 @@ def _keeper(shared, least: float) -> Callable:
 
 def score_quality(docs: DataFrame, model: Neighbours | None) -> DataFrame:
     """``doc_id, score`` for every row of ``docs(doc_id, text)``; the higher, the likelier a good text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scorer(shared), "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scorer(_share(docs, model)), "doc_id long, score double")
 
 
 def drop_poor_texts(docs: DataFrame, model: Neighbours | None, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more, all columns unchanged."""
-    return docs.mapInArrow(_keeper(docs.sparkSession.sparkContext.broadcast(model), least), docs.schema)
+    return docs.mapInArrow(_keeper(_share(docs, model), least), docs.schema)
 
 
 def _held_out(doc_id: Column) -> Column:

@@ -68,20 +68,11 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
 
-_cached = (np.ones(1, np.uint64), np.ones(1, np.uint64))
-
-
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _cached
-    if len(_cached[0]) < n:
-        size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
-        both = []
-        for factor in (_FACTOR, _INVERSE):
-            powers = np.full(size, factor, np.uint64)
-            powers[0] = 1
-            both.append(np.multiply.accumulate(powers))
-        _cached = tuple(both)
-    return _cached[0][:n], _cached[1][:n]
+    """The first ``n`` powers of the hash factor and of its inverse, modulo 2**64."""
+    both = np.full((2, n), [[_FACTOR], [_INVERSE]], np.uint64)
+    both[:, 0] = 1
+    return tuple(np.multiply.accumulate(both, axis=1))
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
