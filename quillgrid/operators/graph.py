@@ -17,8 +17,13 @@ from quillgrid.operators.materialize import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+    """Every edge in both directions, made of one reading of ``edges``.
+
+    A second reading might see other rows if the edges come from a step that
+    depends on the order in which rows arrive.
+    """
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return edges.where(F.col("src") != F.col("dst")).select(F.inline(both)).distinct()
 
 
 def _smallest(edges: DataFrame, name: str) -> DataFrame:

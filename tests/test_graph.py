@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from quillgrid.operators.graph import connected_components
 
 
@@ -13,3 +15,13 @@ def test_components_of_chains_stars_and_loose_edges(spark):
     expected = {v: min(part) for part in (nodes[:100], nodes[100:300], nodes[300:302]) for v in part}
     assert found == expected
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_edges_that_turn_round_when_read_again(spark):
+    """An edge may come out in either direction each time that its source is run."""
+    turned = F.rand() < 0.5
+    edges = spark.range(300).select(
+        F.when(turned, F.col("id")).otherwise(F.col("id") + 1000).alias("src"), F.lit(None).cast("long").alias("dst"))
+    edges = edges.withColumn("dst", F.when(F.col("src") < 1000, F.col("src") + 1000).otherwise(F.col("src") - 1000))
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {v: v % 1000 for v in [*range(300), *range(1000, 1300)]}
