@@ -111,20 +111,22 @@ def find_exact_copies(docs: DataFrame, identifier_bits: int = 64) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one row left of each group of equal texts, all columns unchanged."""
-    found = materialize(find_exact_copies(docs), "exact_copies").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_found_sha"), "kept", "group_size"
-    )
-    repeated = materialize(
-        found.where("kept and group_size > 1").groupBy("_id", "_found_sha").count().where("count > 1").drop("count"), "repeated_rows"
-    )
-    dropped = materialize(found.where("not kept").select("_id", "_found_sha").distinct().unionByName(repeated), "dropped_rows")
-    keyed = docs.withColumn("_sha", F.sha2(_squeezed(F.col("text")), 256))
+    """The rows of ``docs`` with one row left of each group of equal texts, all columns unchanged.
+
+    Only ids are joined to the documents, so a short list of copies moves no
+    text.  Ids of several rows, if there are any, are told apart by their texts.
+    """
+    found = materialize(find_exact_copies(docs).select(F.col("doc_id").alias("_id"), "kept", F.col("text_sha256").alias("_found_sha")), "exact_copies")
+    per_id = found.groupBy("_id").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    leaving = materialize(per_id.where("rows > 1 or not kept").select("_id", "rows"), "ids_of_copies")
+    left = docs.join(leaving.select("_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    repeated = leaving.where("rows > 1").select("_id")
+    if repeated.isEmpty():
+        return left
+    texts = found.where("kept").join(repeated.withColumnRenamed("_id", "_repeated"), F.col("_id").eqNullSafe(F.col("_repeated")), "left_semi")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_found_sha"))
-    kept = keyed.join(dropped, same, "left_anti")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_sha"]))
-    return kept.drop("_sha")
+    one_each = docs.withColumn("_sha", F.sha2(_squeezed(F.col("text")), 256)).join(texts, same, "left_semi").dropDuplicates(["doc_id", "_sha"])
+    return left.unionByName(one_each.drop("_sha"))
 
 
 def exact_copies_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
