@@ -162,23 +162,3 @@ def distance_join(
     joined = probe.join(build, condition, how)
     internal = [c for c in (_GX, _GY, _SALT, _RGX, _RGY, _RSALT, "_qg_bsalt_l", "_qg_bsalt_r") if c in joined.columns]
     return joined.drop(*internal)
-
-
-def brute_force_distance_join(
-    left: DataFrame,
-    right: DataFrame,
-    radius: float = 6.0,
-    *,
-    left_x: str,
-    left_y: str,
-    right_x: str,
-    right_y: str,
-    left_id: str | None = None,
-    right_id: str | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """The same join as a plain theta join (nested loop); for checking small inputs only."""
-    condition = squared_distance_within(F.col(left_x), F.col(left_y), F.col(right_x), F.col(right_y), radius)
-    if left_id is not None and right_id is not None:
-        condition = condition & ~F.col(left_id).eqNullSafe(F.col(right_id))
-    return left.join(right, condition, how)

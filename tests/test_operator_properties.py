@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quillgrid.operators.cell_aggregates import count_close, ids_with_close_partner
-from quillgrid.operators.distance_join import brute_force_distance_join, distance_join
+from quillgrid.operators.distance_join import distance_join
+
+from brute_distance import brute_force_distance_join
 
 coordinate = st.one_of(
     st.integers(min_value=-30, max_value=30).map(float),

@@ -6,11 +6,12 @@ import math
 
 from pyspark.sql import functions as F
 
-from quillgrid.operators.distance_join import brute_force_distance_join, distance_join
+from quillgrid.operators.distance_join import distance_join
 from quillgrid.plans import proximity as prox
 from quillgrid.plans import proximity_sql as sql
 from quillgrid.sources.tables import read_table
 
+from brute_distance import brute_force_distance_join
 from conftest import assert_same_rows, duck_query, rows_of
 
 
