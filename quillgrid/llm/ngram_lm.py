@@ -125,13 +125,18 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _spread(model: CountFilter) -> Callable:
+    """Per group, the distinct n-grams of some million words and the count of each."""
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, total = [], 0
 
         def packed() -> pa.RecordBatch:
-            groups, short = model.split(np.sort(np.concatenate(kept)))
+            distinct, counts = np.unique(np.concatenate(kept), return_counts=True)
+            groups, short = model.split(distinct)
             cuts = np.flatnonzero(np.diff(groups.astype(np.int64), prepend=-1))
-            return pa.record_batch({"group": pa.array(groups[cuts].astype(np.int64)), "ngrams": pa.array([x.tobytes() for x in np.split(short, cuts[1:])], pa.binary())})
+            return pa.record_batch({"group": pa.array(groups[cuts].astype(np.int64))} | {
+                name: pa.array([x.tobytes() for x in np.split(values, cuts[1:])], pa.binary()) for name, values in (("ngrams", short), ("counts", counts))
+            })
 
         for batch in batches:
             for start, stop in slices(batch):
@@ -154,11 +159,12 @@ def train_filter(texts: DataFrame, n_words: int) -> CountFilter:
     model = CountFilter(group_bits, bits - group_bits)
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        joined = np.frombuffer(b"".join(table.column("ngrams").to_pylist()), np.uint32)
-        return pa.table({"group": pa.array([key[0].as_py()]), "bits": pa.array([model.stretch(*np.unique(joined, return_counts=True))], pa.binary())})
+        ngrams, counts = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (("ngrams", np.uint32), ("counts", np.int64)))
+        distinct, which = np.unique(ngrams, return_inverse=True)
+        return pa.table({"group": pa.array([key[0].as_py()]), "bits": pa.array([model.stretch(distinct, np.bincount(which, counts))], pa.binary())})
 
     stretches = (
-        texts.select("text").mapInArrow(_spread(model), "group long, ngrams binary").groupBy("group").applyInArrow(count, "group long, bits binary")
+        texts.select("text").mapInArrow(_spread(model), "group long, ngrams binary, counts binary").groupBy("group").applyInArrow(count, "group long, bits binary")
     )
     table = np.zeros(1 << (bits - 3), np.uint8)
     for group, stretch in stretches.toLocalIterator():

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,9 @@ def test_filter_reads_counts_back_by_step():
     read = model.counts(hashes)
     assert (np.abs(read - counts) <= 0.25 * counts).mean() > 0.9 and (read >= 0.75 * counts).all()
     assert (model.counts(hashes + np.uint64(1 << 40)) > 0).mean() < 0.1
+
+
+def test_a_frequent_word_is_sent_once_with_its_count():
+    sent = list(ngram_lm._spread(CountFilter(3, 20))([pa.record_batch({"text": ["the " * 50_000]})]))
+    assert sum(len(x) for batch in sent for x in batch.column("ngrams").to_pylist()) == 5 * 4
+    assert sum(np.frombuffer(x, np.int64).sum() for batch in sent for x in batch.column("counts").to_pylist()) == 2 * 50_001
