@@ -26,9 +26,10 @@ def chain(rng, n):
     return " ".join(out)
 
 
-@pytest.mark.parametrize("frequent", [1 << 20, 12])
-def test_plain_score_is_exact_and_model_close_to_exact_counts(spark, monkeypatch, frequent):
-    monkeypatch.setattr(ngram_lm, "MOST_FREQUENT", frequent)
+@pytest.mark.parametrize("size", [1 << 24, 900])
+def test_plain_score_is_exact_and_model_close_to_exact_counts(spark, monkeypatch, size):
+    monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", size)
+    monkeypatch.setattr(ngram_lm, "GROUP_BYTES", size)
     rng = random.Random(1)
     rows = [(i, chain(rng, rng.randrange(200)) + f" once{i}") for i in range(120)] + [(500, None), (501, ""), (502, " \n"), (None, "W1é new"), (3, "again")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n string")
@@ -82,6 +83,27 @@ def test_filter_reads_counts_back_by_step():
 
 
 def test_a_frequent_word_is_sent_once_with_its_count():
-    sent = list(ngram_lm._spread(CountFilter(3, 20))([pa.record_batch({"text": ["the " * 50_000]})]))
-    assert sum(len(x) for batch in sent for x in batch.column("ngrams").to_pylist()) == 5 * 4
-    assert sum(np.frombuffer(x, np.int64).sum() for batch in sent for x in batch.column("counts").to_pylist()) == 2 * 50_001
+    sent = list(ngram_lm._asker(3)([pa.record_batch({"block": [5], "row": [0], "held_out": [False], "text": ["the " * 50_000]})]))
+    size = {name: sum(len(x) for batch in sent for x in batch.column(name).to_pylist()) for name in ("words", "pairs")}
+    assert size == {"words": 2 * 8, "pairs": 3 * 4}
+    for name in ("n_words", "n_pairs"):
+        assert sum(np.frombuffer(x, np.uint32).sum() for batch in sent for x in batch.column(name).to_pylist()) == 50_001
+
+
+def test_no_ngram_is_left_out_of_a_full_filter():
+    model = CountFilter(0, 12)
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 2000, dtype=np.uint64)
+    model.table = np.frombuffer(model.stretch(model.split(hashes)[1], np.ones(2000, np.int64)), np.uint8)
+    assert (model.counts(hashes) > 0).all()
+
+
+def test_a_block_read_in_pieces_gets_the_same_scores():
+    rng = random.Random(4)
+    rows = pa.table({"block": [5] * 9, "row": range(9), "doc_id": range(9), "held_out": [i == 2 for i in range(9)], "text": [chain(rng, 50) for _ in range(9)]})
+
+    def scores(*pieces):
+        asked = pa.Table.from_batches([b for piece in pieces for b in ngram_lm._asker(3)(iter(piece.to_batches()))])
+        groups = [ngram_lm._answer(asked.filter(pa.compute.equal(asked["group"], g))) for g in range(8)]
+        return ngram_lm._scorer(450, 100)(rows.take(list(reversed(range(9)))), pa.concat_tables(groups)).to_pylist()
+
+    assert scores(rows) == scores(rows.slice(4), rows.slice(0, 4))
