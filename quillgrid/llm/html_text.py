@@ -1,9 +1,10 @@
 """Extract the main text of web pages, without the parts that a site repeats on its pages.
 
 Every page is read into a list of texts and element boundaries.  An element's
-subtree, tags and texts together, is hashed; Spark counts in how many pages of
-the same host each hash occurs.  Subtrees found on many of them are the site's
-template and are deleted.  Paragraphs inside an article are exempt, as pages may
+subtree, tags and texts together, is hashed; Spark counts in how many different
+pages of the same host each hash occurs.  Subtrees found on many of them are the
+site's template and are deleted.  Pages with the same text are copies and count
+once, so that an article is no template because its page is there many times.  Paragraphs inside an article are exempt, as pages may
 quote the same passage; there only containers such as lists and divisions count.
 
 Elements whose name, role or class says that they are no content (menus,
@@ -12,7 +13,7 @@ a main part, only that is taken.
 
 Defined results for odd rows: a page without html has an empty text; one
 without a host is cleaned by names and classes alone; repeated rows are
-extracted each on their own and count as pages of their host.
+extracted each on their own.
 """
 
 from __future__ import annotations
@@ -165,12 +166,20 @@ def _says_dropped(tag: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct subtrees of each page; every page also has one of its own, numbered 0, to count pages by."""
+    """The distinct subtrees of each page, and a hash of its text; every page also has a subtree numbered 0, to count pages by."""
     for batch in batches:
-        hosts, found = batch.column("host").to_pylist(), batch.column("html").to_pylist()
-        rows = [(host, subtree) for host, page in zip(hosts, found, strict=True) for subtree in {0, *(s for s, *_ in Page(page or "").subtrees)}]
-        yield pa.record_batch({"host": pa.array([h for h, _ in rows], pa.string()), "subtree": pa.array([s for _, s in rows], pa.int64())})
+        rows = []
+        for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            page = Page(source or "")
+            content = _hash(page.text(set()))
+            rows += [(host, subtree, content) for subtree in {0, *(s for s, *_ in page.subtrees)}]
+        hosts, subtrees, contents = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.record_batch({"host": pa.array(hosts, pa.string()), "subtree": pa.array(subtrees, pa.int64()), "content": pa.array(contents, pa.int64())})
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +192,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def site_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: hashes of the subtrees that recur on many pages of ``pages(host, html)``."""
     counts = materialize(
-        pages.where("host <> ''").select("host", "html").mapInArrow(_subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n")),
+        pages.where("host <> ''").select("host", "html").mapInArrow(_subtrees, "host string, subtree long, content long")
+        .distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")),
         "subtree_counts",
     )
     many = counts.where((F.col("subtree") == 0) & (F.col("n") >= LEAST_PAGES)).select("host", F.col("n").alias("n_pages"))

@@ -45,6 +45,13 @@ def test_parts_that_recur_on_a_host_are_deleted(spark):
     assert extract_texts(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    source = "<body><script>{}</script><div class='text'><p>Only article.</p></div></body>"
+    rows = [(i, "http://a.example.com/1", source.format(i)) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in extract_texts(pages).collect()] == ["Only article."] * 12
+
+
 def test_long_and_deep_pages():
     assert len(Page("<p>" + "word " * 200_000).text(set())) == 999_999
     assert Page("<div>" * 3000 + "deep").text(set()) == "deep"
