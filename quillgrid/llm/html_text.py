@@ -2,8 +2,8 @@
 
 Every page is read into a list of texts and element boundaries.  An element's
 subtree, tags and texts together, is hashed; Spark counts in how many different
-pages of the same host each hash occurs.  Subtrees found on many of them are the
-site's template and are deleted.  Pages with the same text are copies and count
+pages of the same host each hash occurs.  Subtrees found on ``LEAST_PAGES`` of
+them are the site's template and are deleted, however many pages the host has.  Pages with the same text are copies and count
 once, so that an article is no template because its page is there many times.  Paragraphs inside an article are exempt, as pages may
 quote the same passage; there only containers such as lists and divisions count.
 
@@ -29,9 +29,8 @@ from pyspark.sql import functions as F
 
 from quillgrid.operators.materialize import materialize
 
-#: A subtree belongs to the template if it is on so many pages of a host, and on this share of them.
+#: A subtree belongs to the template if it is on so many different pages of a host.
 LEAST_PAGES = 8
-LEAST_SHARE = 0.2
 
 #: Elements without article text
 DROPPED = frozenset("nav footer aside form script style noscript template iframe svg canvas button select textarea title object dialog menu".split())
@@ -171,41 +170,42 @@ def _hash(text: str) -> int:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct subtrees of each page, and a hash of its text; every page also has a subtree numbered 0, to count pages by."""
+    """The distinct subtrees of each page, their hashes mixed with the host's, and a hash of the page's text."""
     for batch in batches:
         rows = []
-        for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+        for key, host, source in zip(*(batch.column(name).to_pylist() for name in ("page", "host", "html")), strict=True):
             page = Page(source or "")
-            content = _hash(page.text(set()))
-            rows += [(host, subtree, content) for subtree in {0, *(s for s, *_ in page.subtrees)}]
-        hosts, subtrees, contents = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.record_batch({"host": pa.array(hosts, pa.string()), "subtree": pa.array(subtrees, pa.int64()), "content": pa.array(contents, pa.int64())})
+            if page.subtrees:
+                site, content = _hash(host), _hash(page.text(set()))
+                rows += [(key, site ^ subtree, content) for subtree in {s for s, *_ in page.subtrees}]
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], names=["page", "subtree", "content"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages, templates = batch.column("html").to_pylist(), batch.column("template").to_pylist()
-        texts = [Page(page or "").text(set(template or ())) for page, template in zip(pages, templates, strict=True)]
+        texts = []
+        for host, source, template in zip(*(batch.column(name).to_pylist() for name in ("host", "html", "template")), strict=True):
+            site = _hash(host)
+            texts.append(Page(source or "").text({site ^ subtree for subtree in template or ()}))
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: hashes of the subtrees that recur on many pages of ``pages(host, html)``."""
-    counts = materialize(
-        pages.where("host <> ''").select("host", "html").mapInArrow(_subtrees, "host string, subtree long, content long")
-        .distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")),
-        "subtree_counts",
+def page_templates(pages: DataFrame) -> DataFrame:
+    """``page, template``: which subtrees of each of ``pages(page, host, html)`` are on many different pages of its host."""
+    subtrees = materialize(
+        pages.where("host <> ''").select("page", "host", "html").mapInArrow(_subtrees, "page long, subtree long, content long"), "page_subtrees"
     )
-    many = counts.where((F.col("subtree") == 0) & (F.col("n") >= LEAST_PAGES)).select("host", F.col("n").alias("n_pages"))
-    recurring = counts.where((F.col("subtree") != 0) & (F.col("n") >= LEAST_PAGES)).join(many, "host").where(F.col("n") >= F.col("n_pages") * LEAST_SHARE)
-    return materialize(recurring.groupBy("host").agg(F.sort_array(F.collect_list("subtree")).alias("template")), "site_templates")
+    recurring = subtrees.select("subtree", "content").distinct().groupBy("subtree").count().where(F.col("count") >= LEAST_PAGES)
+    found = subtrees.select("page", "subtree").distinct().join(recurring.select("subtree"), "subtree")
+    return materialize(found.groupBy("page").agg(F.collect_list("subtree").alias("template")), "page_templates")
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages(page_id, url, html)``."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^.*?://([^/?#]*)", 1))
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    return pages.join(site_templates(pages), "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host")).withColumn("page", F.xxhash64("page_id", "url", "html"))
+    return pages.join(page_templates(pages), "page", "left").select("page_id", "url", "host", "html", "template").mapInArrow(
         _extract, "page_id long, url string, text string"
     )
 

@@ -52,6 +52,12 @@ def test_copies_of_a_page_keep_their_article(spark):
     assert [r.text for r in extract_texts(pages).collect()] == ["Only article."] * 12
 
 
+def test_a_block_on_few_of_many_pages_is_deleted(spark):
+    rows = [(i, f"http://a.example.com/{i}", f"<article>{'<div>Spring sale</div>' if i < 10 else ''}<p>Text {i}.</p></article>") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_texts(pages).collect()} == {i: f"Text {i}." for i in range(200)}
+
+
 def test_long_and_deep_pages():
     assert len(Page("<p>" + "word " * 200_000).text(set())) == 999_999
     assert Page("<div>" * 3000 + "deep").text(set()) == "deep"
