@@ -7,8 +7,9 @@ looked up in it, and around every hit the document is compared with the item
 word by word.  Only letters and digits count, and no case.
 
 A leak is a stretch of at least ``SHORTEST_STRETCH`` words of which four in
-five are equal.  The masks find every such stretch that has two replaced words
-in any thirteen.  Items of ``SHORTEST_ITEM`` words or more, but fewer than
+five are equal.  The masks find every such stretch, wherever its replaced words
+stand: they do for up to 25 words, and a longer stretch has a part of 13 to 25
+words of which four in five are equal.  Items of ``SHORTEST_ITEM`` words or more, but fewer than
 ``SHORTEST_STRETCH``, must be there word by word; still shorter ones are never
 reported, as any text may contain them.
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from quillgrid.llm.words import ALPHANUMERIC, HashIndex, mix, slices, words_in, words_of
 
 #: 1: compared, 0: ignored
-MASKS = ["100101011011", "1111110001", "11000111011", "110110111"]
+MASKS = ["100101011011", "1111110001", "11000111011", "110110111", "101010000011"]
 SHORTEST_STRETCH = 13
 SHORTEST_ITEM = 6
 PART_WORDS = 2_000_000

@@ -76,6 +76,15 @@ def test_masks_survive_any_two_replaced_words():
         )
 
 
+@pytest.mark.parametrize("length", range(13, 26))
+def test_masks_survive_one_replaced_word_in_five(length):
+    compared = [sum(1 << (shift + i) for i, c in enumerate(mask) if c == "1") for mask in MASKS for shift in range(length - len(mask) + 1)]
+    for n in range(length // 5 + 1):
+        for places in itertools.combinations(range(1, length - 1), n):
+            replaced = sum(1 << p for p in places)
+            assert not all(replaced & run for run in compared), places
+
+
 @given(st.lists(st.booleans(), max_size=40))
 def test_longest_stretch_like_trying_all(equal):
     a, z = longest_stretch(np.array(equal, bool))
