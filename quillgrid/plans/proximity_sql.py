@@ -28,6 +28,9 @@ pairs AS (
 
 CONTACT_PAIRS_SQL = _PEOPLE + "SELECT * FROM pairs"
 
+#: Pairs for a distance of 10 instead of 6.
+CONTACT_PAIRS_RADIUS_SQL = CONTACT_PAIRS_SQL.replace("<= 36.0", "<= 100.0")
+
 CONTACT_IDS_SQL = _PEOPLE + "SELECT DISTINCT person_id FROM pairs"
 
 CONTACT_COUNTS_SQL = _PEOPLE + (
