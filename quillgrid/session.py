@@ -66,6 +66,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a small file under the shared folder and return its path."""
+    path = scratch_path(spark, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+    return path
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
