@@ -106,6 +106,26 @@ def words_of(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
     return Words(np.frombuffer(joined, np.uint8), np.cumsum(lengths + 1) - 1, table)
 
 
+def pieces(texts: pa.Array, table: np.ndarray = SPACED, limit: int = SLICE_BYTES) -> Iterator[tuple[bytes, Words]]:
+    """Bytes and words of texts; a single text beyond ``limit`` bytes comes in parts, cut where no word is torn."""
+    if len(texts) != 1 or (pc.binary_length(texts)[0].as_py() or 0) <= limit:
+        joined = " ".join(pc.fill_null(texts, "").to_pylist() + [""]).encode()
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        yield joined, Words(np.frombuffer(joined, np.uint8), np.cumsum(lengths + 1) - 1, table)
+        return
+    data = np.frombuffer(texts[0].as_buffer(), np.uint8)
+    start = 0
+    while start < len(data):
+        stop, step = min(start + limit, len(data)), limit
+        while stop < len(data) and not len(gaps := np.flatnonzero(table[data[stop - step:stop]] == 0)):
+            stop, step = min(stop + limit, len(data)), min(limit, len(data) - stop)
+        if stop < len(data):
+            stop = stop - step + int(gaps[-1]) + 1
+        part = data[start:stop].tobytes() + b" "
+        yield part, Words(np.frombuffer(part, np.uint8), np.array([len(part) - 1]), table)
+        start = stop
+
+
 def words_in(text: str, table: np.ndarray = SPACED) -> np.ndarray:
     """Word hashes of a single text."""
     return words_of(pa.array([text], pa.string()), table).hashes
