@@ -20,7 +20,7 @@ some thousand sources.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,61 +38,97 @@ UNITS = 1_000_000_000
 #: Added to the count of every kept term
 SMOOTHING = 5
 
-CHUNKS = "lang string, block long, chunk string, uses array<struct<source: string, n: long>>, docs array<int>"
-
-
-def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every language and chunk of a batch: occurrences per source, and the numbers of the documents."""
-    task = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(batches):
-        places = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True))
-        groups = sorted(set(places))
-        group_of = np.array([*map({g: i for i, g in enumerate(groups)}.get, places)], np.int64)
-        hashes, docs, counts, names, named = [], [], [], [], []
-        for start, stop in slices(batch):
-            for data, words in pieces(batch.column("text").slice(start, stop - start)):
-                different, first = np.unique(words.hashes, return_index=True)
-                named.append(different)
-                names += [data[a:b].lower() for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist(), strict=True)]
-                place, doc = np.searchsorted(different, words.hashes), words.texts()
-                pairs, n = np.unique(place * (stop - start) + doc, return_counts=True)
-                hashes.append(different[pairs // (stop - start)])
-                docs.append(pairs % (stop - start) + start)
-                counts.append(n)
-        if not names:
-            continue
-        named, first = np.unique(np.concatenate(named), return_index=True)
-        chunk, doc, n = np.searchsorted(named, np.concatenate(hashes)), np.concatenate(docs), np.concatenate(counts)
-        order = np.lexsort((doc, group_of[doc], chunk))
-        chunk, doc, n = chunk[order], doc[order], n[order]
-        group = group_of[doc]
-        lang = np.unique([g[0] for g in groups], return_inverse=True)[1][group]
-        new_row = np.concatenate([[True], (chunk[1:] != chunk[:-1]) | (lang[1:] != lang[:-1])])
-        new_use = new_row | np.concatenate([[True], group[1:] != group[:-1]])
-        rows, uses = np.flatnonzero(new_row), np.flatnonzero(new_use)
-        use_ends = np.append(np.searchsorted(uses, rows), len(uses)).astype(np.int32)
-        langs, sources = (pa.array([g[i] for g in groups], pa.string()) for i in range(2))
-        yield pa.record_batch([
-            langs.take(pa.array(group[rows])), pa.array(np.full(len(rows), task + number)),
-            pa.array([names[i] for i in first.tolist()], pa.binary()).take(pa.array(chunk[rows])).cast(pa.string()),
-            pa.ListArray.from_arrays(use_ends, pa.StructArray.from_arrays(
-                [sources.take(pa.array(group[uses])), pa.array(np.add.reduceat(n, uses))], ["source", "n"])),
-            pa.ListArray.from_arrays(np.append(rows, len(doc)).astype(np.int32), pa.array(doc.astype(np.int32))),
-        ], names=["lang", "block", "chunk", "uses", "docs"])
+#: Largest table of kept chunks that is sent to every task; a larger one is joined by a shuffle.
+SENT_ROWS = 1_000_000
+
+CHUNKS = "lang string, block long, chunk string, uses array<struct<source: string, n: long>>, n_docs long, docs array<int>"
+
+
+def _chunk_counts(min_docs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For every language and chunk of a batch: occurrences per source, and the documents.
+
+    Documents are listed if they are fewer than ``min_docs``: a chunk with more
+    needs no list to show that its terms are in enough documents.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches):
+            places = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True))
+            groups = sorted(set(places))
+            numbers = {group: i for i, group in enumerate(groups)}
+            by_group = np.argsort([numbers[place] for place in places], kind="stable")  # documents of a group stand together
+            group_of = np.array([numbers[places[i]] for i in by_group.tolist()], np.int64)
+            rank = np.empty(len(places), np.int64)
+            rank[by_group] = np.arange(len(places))
+            keys, counts, names, named = [], [], [], []
+            for start, stop in slices(batch):
+                for data, words in pieces(batch.column("text").slice(start, stop - start)):
+                    different, first = np.unique(words.hashes, return_index=True)
+                    pairs, n = np.unique(np.searchsorted(different, words.hashes) * len(places) + rank[words.texts() + start], return_counts=True)
+                    keys.append(pairs + len(names) * len(places))
+                    counts.append(n)
+                    named.append(different)
+                    names += [data[a:b].lower() for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist(), strict=True)]
+            if not names:
+                continue
+            _, first, chunk_of = np.unique(np.concatenate(named), return_index=True, return_inverse=True)
+            key = np.concatenate(keys)
+            key = chunk_of[key // len(places)] * len(places) + key % len(places)
+            order = np.argsort(key)
+            different = np.flatnonzero(np.diff(key[order], prepend=-1))
+            n, key = np.add.reduceat(np.concatenate(counts)[order], different), key[order[different]]
+            chunk, doc = key // len(places), key % len(places)
+            group = group_of[doc]
+            lang = np.unique([g[0] for g in groups], return_inverse=True)[1][group]
+            new_row = np.concatenate([[True], (chunk[1:] != chunk[:-1]) | (lang[1:] != lang[:-1])])
+            rows, uses = np.flatnonzero(new_row), np.flatnonzero(new_row | np.concatenate([[True], group[1:] != group[:-1]]))
+            n_docs = np.diff(np.append(rows, len(doc)))
+            listed = n_docs < min_docs
+            langs, sources = (pa.array([g[i] for g in groups], pa.string()) for i in range(2))
+            yield pa.record_batch([
+                langs.take(pa.array(group[rows])), pa.array(np.full(len(rows), task + number)),
+                pa.array([names[i] for i in first.tolist()], pa.binary()).take(pa.array(chunk[rows])).cast(pa.string()),
+                pa.ListArray.from_arrays(np.append(np.searchsorted(uses, rows), len(uses)).astype(np.int32), pa.StructArray.from_arrays(
+                    [sources.take(pa.array(group[uses])), pa.array(np.add.reduceat(n, uses))], ["source", "n"])),
+                pa.array(n_docs),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(listed, n_docs, 0))]).astype(np.int32)),
+                                         pa.array(doc[np.repeat(listed, n_docs)].astype(np.int32)), mask=pa.array(~listed)),
+            ], names=["lang", "block", "chunk", "uses", "n_docs", "docs"])
+
+    return count
+
+
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
 
 def source_term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
-    """``lang, source, term, n`` for terms that at least ``min_docs`` documents of the language hold."""
+    """``lang, source, term, n`` for terms that at least ``min_docs`` documents of the language hold.
+
+    A term is in at least as many documents as any of its chunks, and in at most as
+    many as all of them together.  Only where that leaves the question open are the
+    documents themselves told apart.
+    """
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    chunks = materialize(docs.select(*columns).mapInArrow(_chunk_counts, CHUNKS), "chunk_counts")
-    terms = materialize(chunks.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM_PATTERN), 0)).alias("term")), "chunk_terms")
-    in_block = chunks.select("lang", "block", "chunk", "docs").join(terms, "chunk").groupBy("lang", "term", "block").agg(
+    chunks = materialize(docs.select(*columns).mapInArrow(_chunk_counts(min_docs), CHUNKS), "chunk_counts")
+    per_lang = chunks.groupBy("chunk", "lang").agg(F.sum("n_docs").alias("n_docs"))
+    different = per_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "n_docs")).alias("langs"))
+    split = different.select("chunk", "langs", F.regexp_extract_all("chunk", F.lit(TERM_PATTERN), 0).alias("all"))
+    once = split.select("chunk", "langs", "all", F.explode(F.array_distinct("all")).alias("term"))
+    times = F.size("all") - F.size(F.array_remove("all", F.col("term")))
+    terms = materialize(once.select("chunk", "term", times.alias("times"), F.inline("langs")), "chunk_terms")
+
+    bounds = terms.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most")).where(F.col("most") >= min_docs)
+    likely = materialize(terms.select("lang", "term", "chunk", "times").join(bounds, ["lang", "term"]), "likely_terms")
+    open_chunks = _sent_if_small(likely.where(F.col("least") < min_docs).select("lang", "chunk", "term"))
+    in_block = chunks.select("lang", "chunk", "block", "docs").join(open_chunks, ["lang", "chunk"]).groupBy("lang", "term", "block").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("n_docs"))
-    kept = in_block.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    used = chunks.select("lang", "chunk", F.inline("uses")).groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"))
-    counts = used.join(terms, "chunk").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    return counts.join(kept.select("lang", "term"), ["lang", "term"]).select("lang", "source", "term", "n")
+    found = in_block.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs).select("lang", "term")
+    kept = found.union(bounds.where(F.col("least") >= min_docs).select("lang", "term"))
+
+    kept_chunks = materialize(likely.join(kept, ["lang", "term"]).select("lang", "chunk", "term", "times"), "kept_chunks")
+    used = chunks.select("lang", "chunk", "uses").join(_sent_if_small(kept_chunks), ["lang", "chunk"])
+    return used.select("lang", "term", "times", F.inline("uses")).groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
 
 
 def _share(n: str, total: str) -> F.Column:
