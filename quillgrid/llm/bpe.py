@@ -40,10 +40,13 @@ from quillgrid.session import write_file
 #: Most words in the automaton, and the length in bytes of the longest; together they bound the file's size.
 FREQUENT_WORDS = 100_000
 LONGEST_WORD = 40
-#: Merged words that a task remembers
-REMEMBERED = 200_000
+#: Longest word part, in letters, that is merged together with others
+LONGEST_PART = 40
+#: Unseen words that are merged together, and bytes of text that are encoded in one go; they bound a task's memory.
+WORDS_TOGETHER = 1 << 13
+SLICE_BYTES = 1 << 20
 #: Tokens that are decoded in one go
-DECODED_TOKENS = 1 << 20
+DECODED_TOKENS = 1 << 19
 
 #: Words end at white space; upper and lower case differ, as special tokens tell them apart.
 CASED = SPACED.copy()
@@ -63,19 +66,21 @@ class Vocabulary:
         self.special = {token["content"]: token["id"] for token in whole["added_tokens"]}
         if any(token["normalized"] or token["single_word"] for token in whole["added_tokens"]):
             raise ValueError("special tokens must stand for themselves wherever they occur")
-        self.cuts = re.compile("|".join(f"({re.escape(s)})" for s in [*sorted(self.special, key=len, reverse=True)]) or r"(?!)")
+        cuts = "|".join(f"({re.escape(s)})" for s in sorted(self.special, key=len, reverse=True)) or r"(?!)"
+        self.cuts, self.unusual = re.compile(cuts), re.compile(rf"{cuts}|\s")
         pairs = [merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.pairs = np.array([a * len(self.ids) + b for a, b in self.merges])
+        self.order = np.argsort(self.pairs)
+        self.pairs, self.joined = self.pairs[self.order], np.array([joined for _, joined in self.merges.values()])
+        self.letters = np.full((2, 0x110000), -1, np.int32)  # ids of letters, inside and at the end of a word part
+        for letter in filter(lambda token: len(token) == 1, self.ids):
+            self.letters[:, ord(letter)] = self.ids[letter], self.ids.get(letter + self.ending, -1)
         #: Only the file's own rules for letters and word parts; it has no merges.
         self.rules = Tokenizer.from_str(json.dumps(whole | {"added_tokens": [], "truncation": None, "padding": None, "model": model | {"vocab": {}, "merges": []}}))
         if self.parts("a \n b") != self.parts("a") + self.parts("b"):
             raise ValueError("tokens of this vocabulary may span white space")
 
-    def names(self) -> list[str]:
-        """Token strings by id."""
-        by_id = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
-        return [by_id.get(i, "") for i in range(max(by_id) + 1)]
-
     def parts(self, text: str) -> list[str]:
         if self.rules.normalizer:
             text = self.rules.normalizer.normalize_str(text)
@@ -119,6 +124,86 @@ class Vocabulary:
         return [token for token in tokens if token >= 0]
 
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, where in it those of each word begin, and how many they are."""
+        plain = [i for i, word in enumerate(words) if not self.unusual.search(word)]
+        text = " ".join([words[i] for i in plain])
+        text = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
+        gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
+        parts = self.rules.pre_tokenizer.pre_tokenize_str(text) if len(gaps) == len(plain) - 1 else []
+        if not parts:
+            plain = []
+        ids, counts = self.merge_many([part for part, _ in parts])
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        bounds = ends[np.searchsorted([start for _, (start, _) in parts], np.concatenate([[0], gaps, [len(text)]]) if plain else [0])]
+        first, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
+        first[plain], counts[plain] = bounds[:-1], np.diff(bounds)
+        alone = np.flatnonzero(first < 0).tolist()
+        found = [self.encode(words[i]) for i in alone]
+        counts[alone] = [*map(len, found)]
+        first[alone] = len(ids) + np.cumsum(counts[alone]) - counts[alone]
+        return np.concatenate([ids, np.array([i for more in found for i in more], np.int64)]), first, counts
+
+    def merge_many(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`merge` gives for each part, one after the other, and how many ids each has.
+
+        All parts are rows of one matrix, and each step joins one pair in every row.
+        """
+        sizes = np.array([*map(len, parts)], np.int64)
+        letters = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        at_end = np.zeros(len(letters), np.int64)
+        at_end[np.cumsum(sizes) - 1] = 1
+        letters = self.letters[at_end, letters]
+        known = np.logical_and.reduceat(letters >= 0, np.cumsum(sizes) - sizes) if parts else np.zeros(0, bool)
+        together = known & (sizes <= LONGEST_PART)
+        width = max(2, int(sizes[together].max(initial=0)))
+        rows = np.flatnonzero(together)
+        tokens = np.full((len(rows), width), -1, np.int64)
+        tokens[np.arange(width) < sizes[rows, None]] = letters[np.repeat(together, sizes)]
+
+        none = len(self.pairs)
+
+        def ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            key = left * len(self.ids) + right
+            place = np.searchsorted(self.pairs, key)
+            place[place == none] = 0
+            return np.where((self.pairs[place] == key) & (right >= 0), self.order[place], none)
+
+        done = np.full((len(parts), width), -1, np.int64)
+        rank = ranks(tokens[:, :-1], tokens[:, 1:])
+        columns = np.arange(width - 1)
+        while len(rows):
+            best = rank.argmin(axis=1)
+            lowest = rank[np.arange(len(rows)), best]
+            live = lowest < none
+            done[rows[~live]] = tokens[~live]
+            rows, tokens, rank, best, lowest = rows[live], tokens[live], rank[live], best[live], lowest[live]
+            row = np.arange(len(rows))
+            later = columns > best[:, None]
+            tokens[:, :-1] = np.where(later, tokens[:, 1:], tokens[:, :-1])
+            tokens[:, -1] = -1
+            tokens[row, best] = self.joined[lowest]
+            rank = np.where(later, np.concatenate([rank[:, 1:], np.full((len(rows), 1), none)], axis=1), rank)
+            rank[row, best] = ranks(tokens[row, best], tokens[row, best + 1])
+            inside = best > 0
+            rank[row[inside], best[inside] - 1] = ranks(tokens[row[inside], best[inside] - 1], tokens[row[inside], best[inside]])
+        counts = (done >= 0).sum(axis=1)
+        ids = done[done >= 0]
+        if not together.all():
+            single = {i: self.merge(parts[i]) for i in np.flatnonzero(~together).tolist()}
+            ends = np.cumsum(counts)
+            ids = np.concatenate([np.array(single[i], np.int64) if i in single else ids[ends[i] - counts[i]:ends[i]] for i in range(len(parts))])
+            counts[[*single]] = [*map(len, single.values())]
+        return ids, counts
+
+
+def token_names(content: str) -> list[str]:
+    """Token strings by id, from a tokenizer file's content."""
+    whole = json.loads(content)
+    by_id = {i: token for token, i in whole["model"]["vocab"].items()} | {token["id"]: token["content"] for token in whole["added_tokens"]}
+    return [by_id.get(i, "") for i in range(max(by_id) + 1)]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in slices(batch):
@@ -162,29 +247,26 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, most: int = FREQUENT_WOR
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(np.load(SparkFiles.get(lexicon_name), mmap_mode="r"))
-        encoder, merged = Vocabulary(vocabulary), {}
+        encoder = Vocabulary(vocabulary)
 
         def ids_of(data: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """An array of ids, where in it those of each given word begin, and how many they are."""
             places = lexicon.find(np.frombuffer(data, np.uint8), starts, stops)
-            rest = []
-            for i in np.flatnonzero(places < 0).tolist():
-                word = data[starts[i]:stops[i]]
-                if (ids := merged.get(word)) is None:
-                    ids = encoder.encode(word.decode())
-                    if len(word) <= LONGEST_WORD:
-                        merged[word] = ids
-                rest.append(ids)
-            if len(merged) > REMEMBERED:
-                merged.clear()
             first, counts = lexicon.offsets[places], lexicon.offsets[places + 1] - lexicon.offsets[places]
-            first[places < 0], counts[places < 0] = len(lexicon.ids) + np.cumsum([0, *map(len, rest)])[:-1], [*map(len, rest)]
-            return np.concatenate([lexicon.ids, np.array([i for ids in rest for i in ids], np.int64)]), first, counts
+            unseen = places < 0
+            found, total = [lexicon.ids], len(lexicon.ids)
+            for some in np.split(np.flatnonzero(unseen), range(WORDS_TOGETHER, unseen.sum(), WORDS_TOGETHER)):
+                spans = zip(starts[some].tolist(), stops[some].tolist(), strict=True)
+                ids, begins, counts[some] = encoder.encode_words([data[a:b].decode() for a, b in spans])
+                first[some] = begins + total
+                found.append(ids)
+                total += len(ids)
+            return np.concatenate(found), first, counts
 
         for batch in batches:
-            for start, stop in slices(batch):
+            for start, stop in slices(batch, limit=SLICE_BYTES):
                 found, lengths = [], np.zeros(stop - start, np.int64)
-                for data, words in pieces(batch.column("text").slice(start, stop - start), CASED):
+                for data, words in pieces(batch.column("text").slice(start, stop - start), CASED, SLICE_BYTES):
                     _, one, word = np.unique(words.hashes, return_index=True, return_inverse=True)
                     ids, first, counts = ids_of(data, words.starts[one], words.stops[one])
                     counts, first = counts[word], first[word]
@@ -202,7 +284,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, most: int = FREQUENT_WOR
 def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id, ids, text``: the texts that ids stand for, special tokens included."""
     with open(vocabulary_path, encoding="utf-8") as file:
-        names = Vocabulary(file.read()).names()
+        names = token_names(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(names)

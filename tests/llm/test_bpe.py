@@ -38,6 +38,13 @@ def test_words_are_merged_like_the_library_does(vocabulary, library, text):
         assert vocabulary.encode(word) == library.encode(word, add_special_tokens=False).ids
 
 
+@given(st.lists(st.text(max_size=12) | st.sampled_from([w for text in ODD if text for w in text.split()]), max_size=12))
+def test_many_words_at_once(vocabulary, texts):
+    words = [word for text in texts for word in text.split()]
+    ids, first, counts = vocabulary.encode_words(words)
+    assert [ids[a:a + n].tolist() for a, n in zip(first, counts)] == [vocabulary.encode(word) for word in words]
+
+
 @pytest.fixture(scope="session")
 def vocabulary():
     with open(PATH, encoding="utf-8") as file:
