@@ -119,14 +119,15 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     found = materialize(find_exact_copies(docs).select(F.col("doc_id").alias("_id"), "kept", F.col("text_sha256").alias("_found_sha")), "exact_copies")
     per_id = found.groupBy("_id").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
     leaving = materialize(per_id.where("rows > 1 or not kept").select("_id", "rows"), "ids_of_copies")
-    left = docs.join(leaving.select("_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    left = docs.join(leaving, docs["doc_id"].eqNullSafe(leaving["_id"]), "left_anti")
     repeated = leaving.where("rows > 1").select("_id")
     if repeated.isEmpty():
         return left
     texts = found.where("kept").join(repeated.withColumnRenamed("_id", "_repeated"), F.col("_id").eqNullSafe(F.col("_repeated")), "left_semi")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_found_sha"))
-    one_each = docs.withColumn("_sha", F.sha2(_squeezed(F.col("text")), 256)).join(texts, same, "left_semi").dropDuplicates(["doc_id", "_sha"])
-    return left.unionByName(one_each.drop("_sha"))
+    sha = "_" + "_".join(docs.columns)  # longer than any column's name
+    hashed = docs.withColumn(sha, F.sha2(_squeezed(F.col("text")), 256))
+    same = hashed["doc_id"].eqNullSafe(texts["_id"]) & (hashed[sha] == texts["_found_sha"])
+    return left.unionByName(hashed.join(texts, same, "left_semi").dropDuplicates(["doc_id", sha]).drop(sha))
 
 
 def exact_copies_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

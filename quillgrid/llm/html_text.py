@@ -2,14 +2,19 @@
 
 Every page is read into a list of texts and element boundaries.  An element's
 subtree, tags and texts together, is hashed; Spark counts in how many different
-pages of the same host each hash occurs.  Subtrees found on ``LEAST_PAGES`` of
-them are the site's template and are deleted, however many pages the host has.  Pages with the same text are copies and count
-once, so that an article is no template because its page is there many times.  Paragraphs inside an article are exempt, as pages may
-quote the same passage; there only containers such as lists and divisions count.
+pages of the same host each hash occurs.  Containers found on ``LEAST_PAGES`` of
+them are the site's template and are deleted, however many pages the host has.
+Pages with the same text are copies and count once, so that an article is no
+template because its page is there many times.
 
-Elements whose name, role or class says that they are no content (menus,
-adverts, comments, forms) are deleted on any page.  If a page has an article or
-a main part, only that is taken.
+Headings, paragraphs, list items and table cells are text and never count by
+themselves, as "Introduction" may stand on any page.  Inside an article, neither
+do sections with a heading, nor lists and tables that don't consist of links.
+
+Elements whose name, role or class says that they are no content (menus, adverts,
+comments, forms) are deleted on any page.  Words that an article may use as well,
+such as "search" or "related", need a second sign: that the element has no heading
+or consists of links.  If a page has an article or a main part, only that is taken.
 
 Defined results for odd rows: a page without html has an empty text; one
 without a host is cleaned by names and classes alone; repeated rows are
@@ -20,6 +25,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,10 +42,15 @@ LEAST_PAGES = 8
 DROPPED = frozenset("nav footer aside form script style noscript template iframe svg canvas button select textarea title object dialog menu".split())
 #: Words in an element's class, id or role that mark it as no article text
 DROPPED_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
-    "footer comment comments respond disqus cookie cookies consent notice notices gdpr popup modal newsletter subscribe signup login search share sharing "
-    "social related recommended pagination pager widget complementary contentinfo dialog alert".split()
+    "ad ads advert adverts advertisement advertising sponsored sponsor banner sidebar nav navbar navigation breadcrumb breadcrumbs "
+    "footer comment comments disqus cookie cookies gdpr popup newsletter pagination".split()
+)
+#: Words that do so only together with a second sign
+DOUBTFUL_WORDS = frozenset(
+    "menu notice notices consent modal dialog alert search share sharing social related recommended promo promotion respond subscribe signup login pager widget".split()
 )
+#: Roles of page parts that are no article text
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -50,6 +61,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 PARENTS = frozenset("ul ol dl table tbody thead tfoot select article main section div body".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th tr dt dd figcaption".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl table tbody thead tfoot".split())
 MAIN = frozenset(("article", "main"))
 OUTER = frozenset(("", "html", "body", "article", "main"))
 
@@ -61,12 +74,30 @@ TOKEN = re.compile(
 MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 
+def _without(kept: list[bool], ranges: list[tuple[int, int]]) -> list[bool]:
+    """``kept`` with False in all ranges, which may lie in each other."""
+    edges, inside = Counter(), 0
+    for start, stop in ranges:
+        edges[start] += 1
+        edges[stop] -= 1
+    out = []
+    for i, keep in enumerate(kept):
+        inside += edges[i] if i in edges else 0
+        out.append(keep and not inside)
+    return out
+
+
 class Element:
     """An open element; ``digest`` takes in its texts and the digests of the elements closed inside it."""
 
-    def __init__(self, tag: str, start: int, dropped: bool, in_main: bool):
-        self.tag, self.start, self.dropped, self.in_main = tag, start, dropped, in_main
-        self.digest, self.has_text = xxhash.xxh64(tag), False
+    def __init__(self, tag: str, start: int, sign: str, in_main: bool):
+        self.tag, self.start, self.sign, self.in_main = tag, start, sign, in_main
+        self.digest = xxhash.xxh64(tag)
+        #: Letters of text, those of them in links, and whether there is a heading
+        self.letters, self.linked, self.headed = 0, 0, tag in HEADINGS
+
+    def consists_of_links(self) -> bool:
+        return 2 * self.linked > self.letters
 
 
 class Page:
@@ -78,7 +109,10 @@ class Page:
         self.in_main: list[bool] = []
         #: hash, and the range of pieces it covers
         self.subtrees: list[tuple[int, int, int]] = []
-        self._open = [Element("", 0, False, False)]
+        #: ranges of pieces that turned out to be no content
+        self.dropped: list[tuple[int, int]] = []
+        self._open = [Element("", 0, "", False)]
+        self._tags: Counter[str] = Counter()
         self._read(source)
         self._close(1)
 
@@ -86,9 +120,9 @@ class Page:
         element = self._open[-1]
         if piece:
             element.digest.update(piece.encode("utf-8", "replace"))
-            element.has_text |= not piece.isspace()
+            element.letters += len(piece.strip())
         self.pieces.append(piece)
-        self.kept.append(not element.dropped)
+        self.kept.append(element.sign != "no")
         self.in_main.append(element.in_main)
 
     def _read(self, source: str) -> None:
@@ -112,6 +146,8 @@ class Page:
 
     def _depth(self, tags: set[str], limits: frozenset[str]) -> int:
         """Place of the innermost open element of these, 0 if there is none inside of ``limits``."""
+        if not any(self._tags[tag] for tag in tags):
+            return 0
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
                 return depth
@@ -126,43 +162,65 @@ class Page:
             self._add(None)
         if tag not in VOID:
             parent = self._open[-1]
-            dropped = parent.dropped or _says_dropped(tag, attributes, parent.in_main)
-            self._open.append(Element(tag, len(self.pieces), dropped, parent.in_main or tag in MAIN and not dropped))
+            sign = "no" if parent.sign == "no" else _sign(tag, attributes, parent.in_main)
+            self._open.append(Element(tag, len(self.pieces), sign, parent.in_main or tag in MAIN and sign != "no"))
+            self._tags[tag] += 1
 
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
-            element = self._open.pop()
-            self._open[-1].digest.update(element.digest.digest())
-            self._open[-1].has_text |= element.has_text
+            element, parent = self._open.pop(), self._open[-1]
+            self._tags[element.tag] -= 1
+            parent.digest.update(element.digest.digest())
+            if element.sign != "no":
+                parent.letters += element.letters
+                parent.linked += element.letters if element.tag == "a" else element.linked
+                parent.headed |= element.headed
+            if element.sign == "links" and element.consists_of_links() or element.sign == "bare" and (element.consists_of_links() or not element.headed):
+                self.dropped.append((element.start, len(self.pieces)))
             if element.tag in INLINE:
                 continue
-            exempt = element.dropped or element.tag in OUTER or element.in_main and element.tag in PARAGRAPHS
-            if element.has_text and not exempt:
+            part = element.in_main and (element.headed or element.tag in LISTS) and not element.consists_of_links()
+            if element.letters and not (part or element.sign == "no" or element.tag in OUTER or element.tag in PARAGRAPHS):
                 self.subtrees.append((element.digest.intdigest() - (1 << 63), element.start, len(self.pieces)))
             self._add(None)
 
     def text(self, template: set[int]) -> str:
         """The kept texts outside of the template; white space is one space, and so is the border of two blocks."""
-        kept = list(self.kept)
-        for subtree, start, stop in self.subtrees:
-            if subtree in template:
-                kept[start:stop] = [False] * (stop - start)
-        only_main = any(self.in_main)
+        content = _without(self.kept, self.dropped)
+        only_main = any(main and keep for main, keep in zip(self.in_main, content, strict=True))
+        kept = _without(content, [(start, stop) for subtree, start, stop in self.subtrees if subtree in template])
         wanted = ((piece if keep else None) for piece, keep, main in zip(self.pieces, kept, self.in_main, strict=True) if main or not only_main)
         return " ".join("".join(" " if piece is None else piece for piece in wanted).split())
 
 
-def _says_dropped(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element's name, class, id or role says that it holds no article text."""
+def _sign(tag: str, attributes: str, in_main: bool) -> str:
+    """What an element's name, class, id or role says of its text.
+
+    "no": it is no article text.  "bare": it is none unless it has a heading, and
+    "links": it is none if it consists of links.  The last word of a name says what
+    the thing is: a site-notice is a notice, but a share-price is no share button.
+    Ids of text elements say nothing, since many sites make them from headings.
+    """
     if tag in DROPPED or tag == "header" and not in_main:
-        return True
+        return "no"
+    sign = ""
     for name, value in MARKS.findall(attributes) if len(attributes) > 1 and tag not in OUTER else ():
-        name, words = name.lower(), re.split(r"[^a-z]+", value.lower())
-        if name == "hidden" or name == "aria-hidden" and "true" in words:
-            return True
-        if name in ("class", "id", "role") and (not DROPPED_WORDS.isdisjoint(words) or "header" in words and not in_main):
-            return True
-    return False
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or name == "aria-hidden" and value.strip() == "true" or name == "role" and not DROPPED_ROLES.isdisjoint(value.split()):
+            return "no"
+        if name not in ("class", "id") or name == "id" and tag in PARAGRAPHS:
+            continue
+        for label in value.split():
+            words = [word for word in re.split(r"[^a-z]+", label) if word]
+            telling = words[-1:] if name == "id" else words
+            if tag in PARAGRAPHS:
+                telling = words if len(words) == 1 else []
+            if not DROPPED_WORDS.isdisjoint(telling) or "header" in telling and not in_main and tag not in PARAGRAPHS:
+                return "no"
+            if not DROPPED_WORDS.isdisjoint(words) or not DOUBTFUL_WORDS.isdisjoint(words):
+                bare = tag not in PARAGRAPHS and not DOUBTFUL_WORDS.isdisjoint(words[-1:])
+                sign = "bare" if bare or sign == "bare" else "links"
+    return sign
 
 
 def _hash(text: str) -> int:

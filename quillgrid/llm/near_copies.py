@@ -277,7 +277,7 @@ def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     """One document of each component of near copies, that of the smallest id; all columns unchanged."""
     found = near_copy_components(docs, n, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
     found = materialize(found, "dropped_near_copies")
-    return docs.join(found, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["_dropped"], "left_anti")
 
 
 def near_copies_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from quillgrid.llm.html_text import Page, extract_texts
@@ -16,6 +18,9 @@ from quillgrid.llm.html_text import Page, extract_texts
     ("<p>text <a href='x", "text"),
     ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e</table>", "a b c d e"),
     ("<p>ad</p><p class='headline'>caf&eacute;&nbsp;&#233;</p></div></p>", "ad café é"),
+    ('<h2 id="related-work">Related work</h2><section id="search"><h3>Search</h3><p>We search.</p></section><p class="share-price">9</p>', "Related work Search We search. 9"),
+    ('<div class="notice">no</div><div id="site-notice">no</div><div class="related-posts"><h3>no</h3><a>no</a> <a>no</a></div><p>yes', "yes"),
+    ('<div class="menu"><article>no</article></div><div><p>yes</div><p class="ad">no</p><ul><li class="comment">no</ul>', "yes"),
     ("<div hidden>no</div><div aria-hidden='true'>no</div><div aria-hidden='false'>yes</div>", "yes"),
 ])
 def test_one_page(source, text):
@@ -58,6 +63,24 @@ def test_a_block_on_few_of_many_pages_is_deleted(spark):
     assert {r.page_id: r.text for r in extract_texts(pages).collect()} == {i: f"Text {i}." for i in range(200)}
 
 
+def test_texts_that_recur_inside_of_articles_stay(spark):
+    plain = "<body><div><h2>Introduction</h2><p>Text {0}.</p><table><tr><td>5<td>{0}</table></div></body>"
+    article = "<article><p>Text {0}.</p><section><h3>Result</h3><p>No change.</p></section><ul><li>yes</ul><ul><li><a>More</a></ul></article>"
+    rows = [(1000 * k + i, f"http://{k}.example.com/{i}", source.format(i)) for k, source in enumerate((plain, article)) for i in range(40)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Introduction Text {i}. 5 {i}" for i in range(40)} | {1000 + i: f"Text {i}. Result No change. yes" for i in range(40)}
+
+
+def test_broken_pages_take_linear_time():
+    def seconds(n):
+        start = time.perf_counter()
+        Page("<p>" + "<b>x" * n + "</i></span>" * n + "<div class='menu'>" * n + "y" + "</div>" * n).text(set())
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(16_000) < 10 * seconds(4_000)
+
+
 def test_long_and_deep_pages():
     assert len(Page("<p>" + "word " * 200_000).text(set())) == 999_999
     assert Page("<div>" * 3000 + "deep").text(set()) == "deep"

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -18,3 +20,17 @@ def test_stages_drop_what_they_should(spark, data_root):
     assert {r.doc_id for r in mixed.collect()} <= ids[3]
     words = docs.selectExpr("sum(regexp_count(text, '[^ \\t\\n]+'))").first()[0]
     assert abs(mixed.selectExpr("sum(n_words)").first()[0] - 1.5 * words) < 30
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
+def test_stages_accept_odd_rows_and_any_further_column(spark, sf001, name, stage):
+    plain = "a plain text of some more words than ten, as documents usually have them"
+    rows = [(1, plain), (2, plain + "\n"), (3, None), (4, ""), (5, plain.replace("ten", "twelve")), (5, "another text"), (5, "another  text"), (None, "x")]
+    extra = ["_id", "_dropped", "_sha", "_found_sha", "rows", "kept", "_size", "row", "label"]
+    docs = spark.createDataFrame([(i, text, "en", None, len(text or ""), *extra) for i, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in extra))
+    for table in (docs, docs.limit(0)):
+        found = corpus_pipeline.materialize(stage(spark, table, sf001), "stage")
+        assert {*docs.columns} <= {*found.columns}
+        assert all(tuple(r[c] for c in extra) == tuple(extra) for r in found.collect())
+        assert found.count() > 0 or not table.count()
