@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -24,12 +23,19 @@ def review(review_id, title="T", user="u", score=5.0, text="Good book.", at=0, w
     return (review_id, "b", title, None, user, None, "0/0", score, day + timedelta(hours=written), None, text, day + timedelta(hours=at))
 
 
+def linked_tables(source, target, without):
+    """A new folder of links to the tables in ``source``, which may be read-only, but for those that a test writes itself."""
+    os.mkdir(target)
+    for name in os.listdir(source):
+        if name.removesuffix(".parquet") not in without:
+            os.symlink(os.path.join(source, name), os.path.join(target, name))
+    return target
+
+
 def test_text_queries_see_new_files(spark, sf001, tmp_out):
-    base = os.path.join(tmp_out, "tables")
-    shutil.copytree(sf001, base)
+    base = linked_tables(sf001, os.path.join(tmp_out, "tables"), {"book_reviews"})
     folder = os.path.join(base, "book_reviews.parquet")
     table = pq.read_table(os.path.join(sf001, "book_reviews.parquet"))
-    os.remove(folder)
     os.mkdir(folder)
     pq.write_table(table, os.path.join(folder, "part-0.parquet"))
     before = text.text_documents_from_tables(spark, base).count()
@@ -164,14 +170,10 @@ def test_corrections_reach_all_steps_of_the_draft_job(spark, sf001, tmp_out):
     def load_tagger():
         return lambda rows, starts: ["B-BOOK" if token == "wonderful" else "O" for token in rows["token"]]
 
-    base = os.path.join(tmp_out, "tables")
-    shutil.copytree(sf001, base)
-    os.remove(os.path.join(base, "book_reviews.parquet"))
+    base = linked_tables(sf001, os.path.join(tmp_out, "tables"), {"book_reviews", "lexicon"})
     # Made up for the test: one misspelled word
     spark.createDataFrame([review(1, text="A wonderfil book.")], BOOK_REVIEWS_SCHEMA).write.parquet(os.path.join(base, "book_reviews.parquet"))
-    spark.createDataFrame([("wonderful", 9), ("book", 9), ("a", 9)], "word string, frequency long").write.mode("overwrite").parquet(os.path.join(tmp_out, "lexicon"))
-    os.remove(os.path.join(base, "lexicon.parquet"))
-    os.rename(os.path.join(tmp_out, "lexicon"), os.path.join(base, "lexicon.parquet"))
+    spark.createDataFrame([("wonderful", 9), ("book", 9), ("a", 9)], "word string, frequency long").write.parquet(os.path.join(base, "lexicon.parquet"))
     tags = insights.review_text_draft_job(spark, base, os.path.join(tmp_out, "out"), load_tagger)
     assert {tuple(r) for r in tags.collect()} == {("B-BOOK", 1), ("O", 2)}
 
