@@ -20,6 +20,7 @@ from quillgrid.operators.materialize import materialize
 from quillgrid.plans import ner_models as N
 from quillgrid.plans import text as X
 from quillgrid.session import scratch_path
+from quillgrid.sources.csv_files import read_csv_records
 
 LABELS = ("positive", "negative")
 
@@ -135,20 +136,40 @@ def review_text_insights_job(spark: SparkSession, input_dir: str, output_dir: st
 
     Returns the entity comparison read back from its output.
     """
-    pipe = X.TextPipeline(spark, input_dir)
-    pipe.annotated().write.mode("overwrite").parquet(os.path.join(output_dir, "annotated"))
-    annotated = spark.read.parquet(os.path.join(output_dir, "annotated"))
+    return write_comparisons(X.TextPipeline(spark, input_dir).annotated(), output_dir)
+
+
+def write_comparisons(annotated: DataFrame, output_dir: str) -> DataFrame:
+    """Write the annotated table, then every comparison from what was written; returns the entity comparison."""
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(output_dir, name)
+        table.write.mode("overwrite").parquet(path)
+        return table.sparkSession.read.parquet(path)
+
+    annotated = stored(annotated, "annotated")
     mentions = entity_mentions(annotated)
-    sentiment_distribution(annotated).write.mode("overwrite").parquet(os.path.join(output_dir, "sentiment_distribution"))
-    entity_frequency_by_sentiment(mentions).write.mode("overwrite").parquet(
-        os.path.join(output_dir, "entity_frequency_by_sentiment"))
-    entity_comparison(mentions).write.mode("overwrite").parquet(os.path.join(output_dir, "entity_comparison"))
-    comparison = spark.read.parquet(os.path.join(output_dir, "entity_comparison"))
-    top_entities(comparison).write.mode("overwrite").parquet(os.path.join(output_dir, "top_entities"))
-    pos_frequency_for(annotated).write.mode("overwrite").parquet(os.path.join(output_dir, "pos_frequency_for"))
+    stored(sentiment_distribution(annotated), "sentiment_distribution")
+    stored(entity_frequency_by_sentiment(mentions), "entity_frequency_by_sentiment")
+    comparison = stored(entity_comparison(mentions), "entity_comparison")
+    stored(top_entities(comparison), "top_entities")
+    stored(pos_frequency_for(annotated), "pos_frequency_for")
     return comparison
 
 
+def review_text_files_job(spark: SparkSession, reviews_path: str, weights_path: str, pos_lookup_path: str, gazetteer_path: str, output_dir: str) -> DataFrame:
+    """The whole text job on an original review file, with stored models; returns the entity comparison.
+
+    The text stands under the header ``review/text``.  The file has no key, so each
+    record becomes a document with an id of its own.  Records that don't fit the
+    header go to ``quarantine``.
+    """
+    records = read_csv_records(spark, reviews_path, os.path.join(output_dir, "quarantine"))
+    path = os.path.join(output_dir, "documents")
+    records.select(F.monotonically_increasing_id().alias("doc_id"), F.col("`review/text`").alias("text")).write.mode("overwrite").parquet(path)
+    models = [spark.read.parquet(p) for p in (weights_path, pos_lookup_path, gazetteer_path)]
+    return write_comparisons(X.annotate_documents(spark.read.parquet(path), *models), output_dir)
+
+
 def review_text_draft_job(spark: SparkSession, input_dir: str, output_dir: str, load_tagger: Callable[[], N.Tagger] | None = None) -> DataFrame:
     """The draft text job, each step working on what the one before it made.
 

@@ -19,6 +19,7 @@ from quillgrid.operators.latest import latest_by_key
 from quillgrid.operators.materialize import materialize
 from quillgrid.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from quillgrid.session import path_exists, scratch_path
+from quillgrid.sources.csv_files import CSV_OPTIONS, read_csv_records
 from quillgrid.sources.tables import BOOK_REVIEWS_SCHEMA, REVIEW_COLUMNS, read_table
 
 DEFAULT_MIN_SCORE = 4.0
@@ -198,18 +199,7 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _csv_options() -> dict[str, str]:
-    return {
-        "header": "true",
-        "sep": ",",
-        "quote": '"',
-        "escape": '"',
-        "nullValue": "",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampFormat": CSV_TIMESTAMP_FORMAT,
-        "encoding": "UTF-8",
-    }
+    return CSV_OPTIONS | {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 
 
 def write_reviews_csv(reviews: DataFrame, path: str) -> None:
@@ -263,20 +253,6 @@ def read_current_reviews(spark: SparkSession, target: str) -> DataFrame:
 
 # ------------------------------------------------------- original review files
 
-def _read_records(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    """All fields of a CSV file by header name, empty ones null; records that don't fit the header go to ``quarantine``.
-
-    Records may span lines, so each file is read by one task.
-    """
-    options = _csv_options() | {"multiLine": "true"}
-    header = spark.read.options(**options).csv(path).columns
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_unfit"]])
-    records = spark.read.schema(schema).options(**options).option("columnNameOfCorruptRecord", "_unfit").csv(path)
-    records = materialize(records, "csv_records")
-    records.where("_unfit is not null").select(F.col("_unfit").alias("record")).write.mode("overwrite").parquet(quarantine)
-    return records.where("_unfit is null").select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
-
-
 def review_files_job(spark: SparkSession, reviews_path: str, catalogue_path: str, output_dir: str) -> DataFrame:
     """Import the original review and catalogue CSV files and write the summaries of liked reviews.
 
@@ -288,11 +264,11 @@ def review_files_job(spark: SparkSession, reviews_path: str, catalogue_path: str
         table.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    records = _read_records(spark, reviews_path, os.path.join(output_dir, "quarantine", "reviews"))
+    records = read_csv_records(spark, reviews_path, os.path.join(output_dir, "quarantine", "reviews"))
     reviews = stored(records.select(
         F.monotonically_increasing_id().alias("record_id"), F.col("Title").alias("title"), plain_decimal_to_double("Price").alias("price"),
         F.col("User_id").alias("user_id"), plain_decimal_to_double("`review/score`").alias("score"), F.col("`review/text`").alias("text")), "reviews")
-    records = _read_records(spark, catalogue_path, os.path.join(output_dir, "quarantine", "catalogue"))
+    records = read_csv_records(spark, catalogue_path, os.path.join(output_dir, "quarantine", "catalogue"))
     books = stored(records.select(F.col("Title").alias("title"), "categories"), "catalogue")
     liked = filter_reviews(reviews)
     stored(score_stats(liked), "score_stats")

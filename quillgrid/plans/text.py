@@ -434,6 +434,20 @@ def annotate(docs: DataFrame, sentiment: DataFrame, chunks: DataFrame | None, po
     )
 
 
+def annotate_documents(docs: DataFrame, weights: DataFrame, pos_lookup: DataFrame | None = None, gazetteer: DataFrame | None = None) -> DataFrame:
+    """The annotated table of ``docs(doc_id, text)`` by the given models; a layer without a model stays empty.
+
+    Texts are split once.  Their tokens are written, and dealt out by document only
+    once for all layers.
+    """
+    tokens = F.transform(sentence_array("text"), lambda sentence: token_array(sentence))
+    split = materialize(docs.select("doc_id", tokens.alias("sentences")), "document_tokens").repartition("doc_id")
+    sent_tokens = split.select("doc_id", F.posexplode("sentences").alias("sent_idx", "tokens"))
+    sentiment = classify_sentiment(split, document_features(explode_tokens(sent_tokens)), weights)
+    chunks = None if gazetteer is None else chunk_entities(tag_entities(sent_tokens, gazetteer))
+    return annotate(split, sentiment, chunks, None if pos_lookup is None else tag_pos(sent_tokens, pos_lookup))
+
+
 class TextPipeline:
     """The whole annotation of the reviews in ``base_dir``: documents, tokens, models and annotations.
 
@@ -490,8 +504,7 @@ class TextPipeline:
 
     def annotated(self, entities: bool = True, pos: bool = True) -> DataFrame:
         """The annotated table; an analysis may skip a layer it does not read."""
-        return annotate(self.docs, self.sentiment(), self.chunks() if entities else None,
-                        self.pos() if pos else None)
+        return annotate_documents(self.docs, self.weights, self.pos_lookup if pos else None, self.table("entity_gazetteer") if entities else None)
 
 
 def _stored(table: DataFrame, path: str) -> DataFrame:

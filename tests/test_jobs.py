@@ -195,3 +195,23 @@ def test_contact_counts_are_a_table_of_the_target(spark, sf001, tmp_out):
     found = proximity_streams.contact_counts_stream(spark, sf001, tmp_out, os.path.join(tmp_out, "checkpoint"))
     stored = spark.read.parquet(os.path.join(tmp_out, "current"))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, found.collect()))
+
+
+def test_text_job_on_an_original_file(spark, tmp_out):
+    # Reviews and models made up for the test
+    with open(os.path.join(tmp_out, "reviews.csv"), "w") as file:
+        file.write('Id,review/text,Title\n1,"Good, says\nAnn Lee.",A\n1,"Good, says\nAnn Lee.",A\n2,Ann Lee is bad. O\'Neil too.,B\n3,,C\n4,x,y,z\n')
+    tables = {
+        "weights": [[("good", 5, 0, 1.0), ("bad", 0, 5, -1.0)], "feature string, n_pos long, n_neg long, weight double"],
+        "lookup": [[("word", "bad", "JJ", 3)], "kind string, context string, tag string, n long"],
+        "names": [[("Ann Lee", "PER"), ("O'Neil", "PER")], "phrase string, entity_type string"],
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(tmp_out, name))
+    paths = [os.path.join(tmp_out, name) for name in ("reviews.csv", *tables, "out")]
+    assert [tuple(r) for r in insights.review_text_files_job(spark, *paths).collect()] == [("Ann Lee", 2, 1)]
+    out = {name: spark.read.parquet(os.path.join(paths[-1], name)) for name in ("documents", "annotated", "quarantine", "sentiment_distribution", "pos_frequency_for")}
+    assert out["documents"].select("doc_id").distinct().count() == out["annotated"].count() == 4
+    assert [r.record for r in out["quarantine"].collect()] == ["4,x,y,z"]
+    assert {(r[0][0], r[1]) for r in out["sentiment_distribution"].collect()} == {("positive", 2), ("negative", 1), ("na", 1)}
+    assert ("negative", "JJ", 1) in {tuple(r) for r in out["pos_frequency_for"].collect()}
