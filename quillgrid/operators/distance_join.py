@@ -128,6 +128,9 @@ def distance_join(
     build = replicate_cells(right, right_x, right_y, radius, width)
 
     keys_equal = (F.col(_GX) == F.col(_RGX)) & (F.col(_GY) == F.col(_RGY))
+    # A row is copied to a cell only once, so sides of fewer rows can't crowd one
+    if salt_rows and max(left.count(), right.count()) <= salt_rows:
+        salt_rows = None
     if salt_rows:
         # Two-sided salting of hot cells: a left row takes salt a < S_l and is
         # copied to every right salt b < S_r; a right row takes b and is copied

@@ -229,7 +229,7 @@ def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str
     bucket = F.pmod(F.xxhash64("review_id"), F.lit(int(n_buckets))).cast("int")
     newest = current_reviews(arriving).withColumn("bucket", bucket)
     if not path_exists(spark, target):
-        newest.write.partitionBy("bucket").parquet(target)
+        _by_bucket(newest).write.partitionBy("bucket").parquet(target)
         return read_current_reviews(spark, target)
     held = _stored_reviews(spark, target)
     versions = held.select("bucket", "review_id", F.col("loaded_at").alias("_held_at"))
@@ -239,10 +239,15 @@ def upsert_current_reviews(spark: SparkSession, arriving: DataFrame, target: str
     if buckets:
         kept = held.where(F.col("bucket").isin(buckets)).join(newer.select("bucket", "review_id"), ["bucket", "review_id"], "left_anti")
         merged = materialize(kept.unionByName(newer), "merged_reviews")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
+        _by_bucket(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
     return read_current_reviews(spark, target)
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a bucket together, so that it gets few files; large buckets are split again."""
+    return rows.hint("rebalance", F.col("bucket"))
+
+
 def _stored_reviews(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(T.StructType([*BOOK_REVIEWS_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])).parquet(target)
 

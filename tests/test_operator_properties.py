@@ -27,8 +27,8 @@ point = st.tuples(st.sampled_from(["a", "b", "c", "d", "e", "f"]), coordinate, c
     radius=st.sampled_from([0.5, 3.0, 6.0, 17.5]),
 )
 def test_grid_join_and_cell_aggregates_equal_brute_force(spark, left, right, radius):
-    lf = spark.createDataFrame(left, "lid string, lx double, ly double")
-    rf = spark.createDataFrame(right, "rid string, rx double, ry double")
+    lf = spark.createDataFrame(left, "lid string, lx double, ly double").coalesce(2)
+    rf = spark.createDataFrame(right, "rid string, rx double, ry double").coalesce(2)
     args = dict(left_x="lx", left_y="ly", right_x="rx", right_y="ry", left_id="lid", right_id="rid")
     brute = brute_force_distance_join(lf, rf, radius, **args)
     expected = Counter(tuple(r) for r in brute.collect())
