@@ -19,6 +19,7 @@ from quillgrid.operators.cell_aggregates import clique_width, count_close, ids_w
 from quillgrid.operators.distance_join import DEFAULT_SALT_ROWS, cell_index, distance_join, squared_distance_within
 from quillgrid.operators.graph import connected_components
 from quillgrid.operators.materialize import materialize
+from quillgrid.operators.nearest import nearest_other
 from quillgrid.session import scratch_path
 from quillgrid.sources import persons as P
 from quillgrid.sources.tables import read_table
@@ -100,6 +101,15 @@ def contact_counts(persons: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFr
     return counts.select(F.col("qid").alias("connected_id"), F.col("n").alias("n_contacts"))
 
 
+def nearest_connected(persons: DataFrame) -> DataFrame:
+    """For each person id the nearest other app user, however far away: ``person_id, connected_id, distance``.
+
+    Large distances show where the app is missing.
+    """
+    found = nearest_other(_points(persons, False, ""), _points(persons, True, ""))
+    return found.select(F.col("id").alias("person_id"), F.col("other_id").alias("connected_id"), "distance")
+
+
 def contact_count_distribution(counts: DataFrame) -> DataFrame:
     """How many connected ids have each number of contacts."""
     return counts.groupBy("n_contacts").agg(F.count(F.lit(1)).alias("n_connected"))
@@ -403,3 +413,7 @@ def exposure_hops_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def proximity_clusters_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return proximity_clusters(_persons(spark, base_dir))
+
+
+def nearest_connected_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nearest_connected(read_table(spark, base_dir, "persons"))

@@ -93,3 +93,16 @@ sized AS (SELECT cluster_id, count(*) AS cluster_size FROM labelled GROUP BY clu
 SELECT l.id AS person_id, l.cluster_id, CAST(s.cluster_size AS BIGINT) AS cluster_size
 FROM labelled l JOIN sized s USING (cluster_id) WHERE s.cluster_size >= 2
 """
+
+NEAREST_CONNECTED_SQL = _PEOPLE + """
+, places AS (SELECT DISTINCT id, x, y FROM people),
+users AS (SELECT DISTINCT id, x, y FROM connected),
+gaps AS (
+  SELECT p.id AS person_id, c.id AS connected_id,
+         (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y) AS d2
+  FROM places p JOIN users c ON p.id <> c.id
+),
+nearest AS (SELECT person_id, min(d2) AS d2 FROM gaps GROUP BY person_id)
+SELECT person_id, min(connected_id) AS connected_id, sqrt(d2) AS distance
+FROM gaps JOIN nearest USING (person_id, d2) GROUP BY person_id, d2
+"""
