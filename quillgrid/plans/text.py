@@ -404,7 +404,8 @@ def chunk_entities(tagged: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ annotate
 
-def _ordered_list(df: DataFrame, order: list[str], value: str, alias: str) -> DataFrame:
+def ordered_list(df: DataFrame, order: list[str], value: str, alias: str) -> DataFrame:
+    """The values of each document as one array in the given order."""
     return df.groupBy("doc_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct(*order, value))), lambda x: x[value]).alias(alias))
 
@@ -416,11 +417,11 @@ def annotate(docs: DataFrame, sentiment: DataFrame, chunks: DataFrame | None, po
     """
     out = docs.select("doc_id").join(sentiment, "doc_id", "left")
     if chunks is not None:
-        out = out.join(_ordered_list(chunks, ["sent_idx", "start_tok"], "entity", "entities_result"), "doc_id", "left")
+        out = out.join(ordered_list(chunks, ["sent_idx", "start_tok"], "entity", "entities_result"), "doc_id", "left")
     else:
         out = out.withColumn("entities_result", F.lit(None).cast("array<string>"))
     if pos is not None:
-        out = out.join(_ordered_list(pos, ["sent_idx", "tok_idx"], "pos", "pos_result"), "doc_id", "left")
+        out = out.join(ordered_list(pos, ["sent_idx", "tok_idx"], "pos", "pos_result"), "doc_id", "left")
     else:
         out = out.withColumn("pos_result", F.lit(None).cast("array<string>"))
     return (

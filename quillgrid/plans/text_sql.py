@@ -328,3 +328,22 @@ SELECT d.doc_id, [s.sentiment] AS sentiment_result,
        coalesce((SELECT list(p.pos ORDER BY p.sent_idx, p.tok_idx) FROM token_pos p WHERE p.doc_id = d.doc_id), []) AS pos_result
 FROM documents d JOIN sentiment s ON s.doc_id = d.doc_id
 """
+
+# Blurbs are documents of their own, with ids below 0 that no label names.
+_WITH_BLURBS = r"""
+blurbs AS (SELECT -row_number() OVER () AS blurb_id, title, description FROM book_details),
+documents AS (
+  SELECT * FROM (
+    SELECT review_id AS doc_id, text FROM book_reviews
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) = 1
+  )
+  UNION ALL SELECT blurb_id, description FROM blurbs
+)
+"""
+
+BLURB_ANNOTATION_SQL = ("WITH " + _WITH_BLURBS + "," + _SENTENCES + "," + _TOKENS + "," + _FEATURES + ","
+                        + _WEIGHTS.format(labels=_ALL_LABELS) + "," + _GAZETTEER + """,
+names AS (SELECT doc_id, list(entity ORDER BY sent_idx, start_tok) AS entities FROM chunks GROUP BY doc_id)
+SELECT b.title, b.description, [s.sentiment] AS sentiment_result, coalesce(n.entities, []) AS entities_result
+FROM blurbs b JOIN sentiment s ON s.doc_id = b.blurb_id LEFT JOIN names n ON n.doc_id = b.blurb_id
+""")
