@@ -9,7 +9,9 @@ reached.
 
 The order is never built as a whole.  Keys fall into ranges of about
 ``RANGE_ROWS`` documents, whose sums show which range holds the cut; only that
-range is sorted.  A source, however large, is thus spread over many tasks.
+range is sorted.  A source, however large, is thus spread over many tasks.  The
+ranges follow from the distribution of the weights, so that they stay even where
+good and bad documents meet.
 
 Defined results for odd rows: a null text has no words; null sources form a
 source of their own, last in order; documents without words are never taken;
@@ -25,8 +27,13 @@ from quillgrid.operators.materialize import materialize
 
 RANGE_ROWS = 1000
 WORD = r"[^\x20\x09-\x0D]+"
-#: A word of letters alone, with at most one punctuation mark behind it.
-PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}\p{Ll}*+[.,;:!?]?(?![^\x20\x09-\x0D])"
+#: A word of letters alone, with at most one punctuation mark behind it.  In scripts without upper
+#: case, which may write whole sentences without a space, single marks may also stand between letters.
+PLAIN_WORD = (
+    r"(?<![^\x20\x09-\x0D])(?:\p{L}[\p{Ll}\p{M}]*+[.,;:!?]?|(?:[\p{Lo}\p{Lm}\p{M}]++\p{P}?+)++)(?![^\x20\x09-\x0D])"
+)
+#: Documents whose weights differ by less than a factor of 2 form a group; this many either side of 1.
+WEIGHT_GROUPS = 30
 
 
 def word_count(text: Column) -> Column:
@@ -69,6 +76,26 @@ def _targets(sources: DataFrame, weights: list[float], share: float, most_passes
     )
 
 
+def _sources(keyed: DataFrame) -> DataFrame:
+    """Words and documents of each source, with the number and mean weight of its documents by size of weight."""
+    group = F.greatest(F.least(F.floor(F.log2("_weight")), F.lit(WEIGHT_GROUPS)), F.lit(-WEIGHT_GROUPS))
+    grouped = keyed.groupBy("source", group.alias("group")).agg(
+        F.sum("_size").alias("words"), F.count("*").alias("n"), F.avg("_weight").alias("weight")
+    )
+    return grouped.groupBy("source").agg(
+        F.sum("words").alias("source_size"),
+        F.array_sort(F.collect_list(F.struct("weight", "n"))).alias("weights"),
+    )
+
+
+def _ranged(keyed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each row's source (from ``sources``, there called ``name``) and the ``range`` of its key."""
+    # How many documents of the source are expected to have a smaller key
+    place = F.aggregate("weights", F.lit(0.0), lambda sum_, g: sum_ + g["n"] * (1 - F.exp(-F.col("_key") * g["weight"])))
+    ranged = keyed.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    return ranged.withColumn("range", F.floor(place / F.lit(float(RANGE_ROWS)))).drop("weights")
+
+
 def plan_mix(keyed: DataFrame, weights: list[float], share: float, most_passes: float = 2.0) -> DataFrame:
     """One row per source: its target, the complete passes and where the last pass is cut.
 
@@ -76,20 +103,14 @@ def plan_mix(keyed: DataFrame, weights: list[float], share: float, most_passes:
     times all words by ``weights``, dealt out in the order of their names over
     and over; no source gets more than ``most_passes`` times its own words.
     """
-    sources = keyed.groupBy("source").agg(
-        F.sum("_size").alias("source_size"), F.count("*").alias("n_docs"), F.avg("_weight").alias("mean_weight")
-    )
     sources = (
-        _targets(sources, weights, share, most_passes)
+        _targets(_sources(keyed), weights, share, most_passes)
         .withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
         .withColumn("rest", F.round("target").cast("long") - F.col("passes") * F.col("source_size"))
     )
     sources = materialize(sources.withColumnRenamed("source", "name"), "source_targets")
 
-    position = 1 - F.exp(-F.col("_key") * F.col("mean_weight"))
-    ranged = keyed.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "range", F.floor(position * F.ceil(F.col("n_docs") / RANGE_ROWS))
-    )
+    ranged = _ranged(keyed, sources)
     earlier = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     cut_ranges = (
         ranged.groupBy("number", "range", "rest")

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quillgrid.llm import mixing
 from quillgrid.llm.mixing import mix_amounts, mix_documents
@@ -71,3 +72,27 @@ def test_repeated_and_missing_rows(spark):
     assert {r.taken for r in mix_amounts(same, [1], 1.5).collect()} == {4}
     assert mix_amounts(same.limit(0), [1], 1.5).count() == 0
     assert {tuple(r) for r in mix_amounts(same.selectExpr("doc_id", "'' text", "source"), [1], 1.5).collect()} == {(1, 0, 0, 0.0, 0)}
+
+
+def test_scripts_without_case_count_as_plain(spark):
+    texts = ["Plain words only, written here.", "今天天气很好，我们去公园散步。 晚上回家吃饭。", "यह एक सरल वाक्य है।", "هذا نص بسيط وواضح."]
+    docs = spark.createDataFrame([(i, texts[i % 4] * 5, "a") for i in range(4000)], "doc_id long, text string, source string")
+    shares = docs.limit(4).select(mixing.plain_share(F.col("text"))).collect()
+    assert all(share > 0.8 for share, in shares)
+    noise = spark.createDataFrame([("今天|天气 (((很好 2024年%% cat,dog aBc",)], "text string")
+    assert noise.select(mixing.plain_share(F.col("text"))).first()[0] < 0.2
+
+
+def test_half_of_a_source_in_another_script(spark):
+    latin, han = "Plain words are written here. ", "今天天气很好， 我们去公园散步。 晚上回家， 然后吃饭。 很高兴。 "
+    docs = spark.createDataFrame([(i, (latin, han)[i % 2] * 4, "a") for i in range(4000)], "doc_id long, text string, source string")
+    taken = mix_amounts(docs, [1], 0.25).where("taken > 0").collect()
+    assert 0.42 < sum(r.doc_id % 2 for r in taken) / len(taken) < 0.58
+
+
+def test_ranges_stay_even_with_uneven_weights(spark):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "'word' as text", "'a' as source")
+    weight = F.when(F.col("doc_id") % 2 == 0, 0.01).otherwise(1.0)
+    keyed = mixing.with_keys(docs, weight)
+    ranged = mixing._ranged(keyed, mixing._sources(keyed).withColumnRenamed("source", "name"))
+    assert ranged.groupBy("range").count().agg(F.max("count")).first()[0] < 1.3 * mixing.RANGE_ROWS
