@@ -7,7 +7,7 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: label, notice of which most words must occur close together, in any order
+#: label, notice of which most words must occur close together, in any order; all and in order if it is very short
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License"),

@@ -5,10 +5,12 @@ half, so that every stretch of up to ``STEP`` words lies whole in some block.
 A block matches a notice if it contains at least ``threshold`` of the notice's
 distinct words.  Words are ordered by how often they occur in the collection,
 rarest first; a block that misses too many of a notice's first words in this
-order cannot reach the threshold, so only blocks with one of these rare words
+order cannot reach the threshold, so only blocks with some of these rare words
 are looked at (prefix filter), only if they have enough words (length filter),
 and only if the rare words they lack still leave enough others (positional
-filter).  Phrases must occur word by word; they are looked up by their rarest word.
+filter): of a notice's first words, ``RARE`` must be there.  Phrases and notices
+of up to ``SHORT`` words must occur word by word, as a few common words meet by
+chance; they are looked up by their rarest word.
 
 Defined results for odd rows: a null or empty text has no words and no
 matches; rows with equal or null ids are scanned each on its own.
@@ -30,6 +32,8 @@ from quillgrid.llm.license_texts import NOTICES, PHRASES
 from quillgrid.llm.words import ALPHANUMERIC, HashIndex, slices, words_in, words_of
 
 STEP = 32
+RARE = 3
+SHORT = 5
 
 SCHEMA = (
     "doc_id long, n_words long, "
@@ -41,11 +45,15 @@ class Wording(NamedTuple):
     label: str
     words: np.ndarray
     phrase: bool
+    in_order: bool
 
 
 def _wordings(phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> list[Wording]:
-    found = [Wording(label, words_in(text, ALPHANUMERIC), True) for label, text in phrases]
-    found += [Wording(label, np.unique(words_in(text, ALPHANUMERIC)), False) for label, text in notices]
+    found = [Wording(label, words_in(text, ALPHANUMERIC), True, True) for label, text in phrases]
+    for label, text in notices:
+        words = words_in(text, ALPHANUMERIC)
+        short = len(words) <= SHORT
+        found.append(Wording(label, words if short else np.unique(words), False, short))
     if bad := [w.label for w in found if not 0 < len(w.words) <= STEP]:
         raise ValueError(f"a wording needs 1 to {STEP} words: {', '.join(bad)}")
     return found
@@ -70,12 +78,14 @@ def word_frequencies(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
 
 def _scanner(wordings: list[Wording], frequency: dict[int, int], threshold: float) -> Callable:
     prefixes: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    needs = []
+    needs, firsts = [], []
     for number, wording in enumerate(wordings):
         rarest_first = sorted(range(len(wording.words)), key=lambda k: (frequency[int(wording.words[k])], int(wording.words[k])))
-        need = len(wording.words) if wording.phrase else math.ceil(threshold * len(wording.words) - 1e-9)
+        need = len(wording.words) if wording.in_order else math.ceil(threshold * len(wording.words) - 1e-9)
+        first = len(wording.words) - need + (1 if wording.in_order else min(RARE, need))
         needs.append(need)
-        for k in rarest_first[: len(wording.words) - need + 1]:
+        firsts.append(first)
+        for k in rarest_first[:first]:
             prefixes[int(wording.words[k])].append((number, k))
     index = HashIndex(np.array(list(prefixes), np.uint64))
     by_place = [prefixes[int(key)] for key in index.keys]
@@ -86,7 +96,7 @@ def _scanner(wordings: list[Wording], frequency: dict[int, int], threshold: floa
         for at, place in hits:
             for number, k in by_place[place]:
                 wording = wordings[number]
-                if wording.phrase:
+                if wording.in_order:
                     start = at - k
                     if start >= 0 and np.array_equal(words[start:start + len(wording.words)], wording.words):
                         found[number, start] = (start + len(wording.words) - 1, 1.0)
@@ -96,7 +106,7 @@ def _scanner(wordings: list[Wording], frequency: dict[int, int], threshold: floa
         for (number, block), present in blocks.items():
             notice, need = wordings[number].words, needs[number]
             here = words[block * STEP:(block + 2) * STEP]
-            missed = len(notice) - need + 1 - len(present)
+            missed = firsts[number] - len(present)
             if len(here) < need or len(notice) - missed < need:
                 continue
             own = np.flatnonzero(np.isin(here, notice))

@@ -1,9 +1,10 @@
+import random
 import re
 
 import pytest
 
 from quillgrid.llm.license_texts import NOTICES, PHRASES
-from quillgrid.llm.licenses import STEP, license_labels_from_tables, scan_licenses
+from quillgrid.llm.licenses import SHORT, STEP, license_labels_from_tables, scan_licenses
 
 NOTICE = NOTICES[0][1]
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -14,12 +15,16 @@ def words(text):
 
 
 def expected(text):
-    """All phrases word by word, and every block against every notice."""
+    """All phrases and short notices word by word, and every block against every other notice."""
     own, out = words(text), set()
-    for label, phrase in PHRASES:
-        p = words(phrase)
-        out |= {(label, i, True) for i in range(len(own)) if own[i:i + len(p)] == p}
+    short = [(label, notice) for label, notice in NOTICES if len(words(notice)) <= SHORT]
+    for wordings, is_phrase in ((PHRASES, True), (short, False)):
+        for label, wording in wordings:
+            p = words(wording)
+            out |= {(label, i, is_phrase) for i in range(len(own)) if own[i:i + len(p)] == p}
     for label, notice in NOTICES:
+        if (label, notice) in short:
+            continue
         n = set(words(notice))
         for b in range(0, max(len(own), 1), STEP):
             block = own[b:b + 2 * STEP]
@@ -32,7 +37,7 @@ TEXTS = [
     None, "", "Released UNDER the MIT\nLicense.", "under the mit", "under the mit license under the mit license",
     "x " * 1000 + "Apache License, Version 2.0 " + "y " * 700 + "CC-BY-NC", "cc byé nc", "cc by nc" * 3, NOTICE, NOTICE.replace(" ", "\n"),
     "w " * 29 + NOTICE.upper() + " w" * 90, NOTICE.replace("software", "poem").replace("any", "no"), " ".join(NOTICE.split()[:9]),
-    "All of these are rights that she reserved.", "This work is licensed under the GNU General Public License, version 3.",
+    "All of these are rights that she reserved.", "(c) All rights\nreserved. All rights reserved", "This work is licensed under the GNU General Public License, version 3.",
 ]
 
 
@@ -57,3 +62,21 @@ def test_labels(spark, tmp_path):
 def test_too_long_a_wording_is_refused(spark):
     with pytest.raises(ValueError):
         scan_licenses(spark.createDataFrame([], "doc_id long, text string"), notices=[("long", " ".join(map(str, range(99))))])
+
+
+def test_common_words_alone_are_no_notice(spark):
+    docs = spark.createDataFrame([(1, "All of these are rights that she reserved."), (2, "All Rights Reserved.")], "doc_id long, text string")
+    assert {r.doc_id: [m.label for m in r.matches] for r in scan_licenses(docs).collect()} == {1: [], 2: ["all-rights-reserved"]}
+
+
+def test_any_fifth_of_a_notice_may_be_missing(spark):
+    """Whichever words are left out or rare, the filters lose no block that reaches the threshold."""
+    rng = random.Random(3)
+    texts = []
+    for _ in range(300):
+        own = words(rng.choice(NOTICES)[1])
+        gone = set(rng.sample(sorted(set(own)), rng.randint(0, len(set(own)) // 3)))
+        texts.append(" ".join(["w"] * rng.randint(0, 70) + [w for w in own if w not in gone] + ["x"] * rng.randint(0, 40)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in scan_licenses(docs).collect():
+        assert {(m.label, m.first_word, m.phrase) for m in row.matches} == expected(texts[row.doc_id]), texts[row.doc_id]
