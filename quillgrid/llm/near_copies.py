@@ -7,13 +7,16 @@ so only documents that share a prefix n-gram are compared.  The order starts
 with n-grams that no other document has: most documents have enough of these
 to fill their prefix and need no comparison at all.
 
-1. Every n-gram travels once, as four bytes, to be counted with its equals.
-   What comes back is a table of bits for each step of ``STEPS``: n-grams that
-   occur in so many documents.  It has a fixed largest size; n-grams that share
-   a bit only make the order less sharp, never the result less exact.
-2. Documents with equal sets become one class.  Classes that share prefix
-   n-grams form clusters, in practice the families of near copies.
-3. Inside a cluster, pairs that pass the length, positional and suffix filters
+1. Documents with equal sets become one class, found by a fingerprint of the
+   set.  From here on only the first document of each class is read, so copies
+   add nothing to what is counted, written or compared.
+2. Every n-gram of a class travels once, as four bytes, to be counted with its
+   equals.  What comes back is a table of bits for each step of ``STEPS``:
+   n-grams that occur in so many classes.  It has a fixed largest size; n-grams
+   that share a bit only make the order less sharp, never the result less exact.
+3. Classes that share prefix n-grams form clusters, in practice the families of
+   near copies.
+4. Inside a cluster, pairs that pass the length, positional and suffix filters
    are verified once each, unless links found before connect them already.
    Clusters of more than ``BLOCK`` classes are compared block by block in
    separate tasks.
@@ -37,7 +40,7 @@ from quillgrid.llm.words import SLICE_BYTES, SPACED, ngrams, slices, words_of
 from quillgrid.operators.graph import connected_components
 from quillgrid.operators.materialize import materialize
 
-#: Numbers of documents at which an n-gram moves back in the order.
+#: Numbers of document classes at which an n-gram moves back in the order.
 STEPS = (2, 8, 64)
 #: Largest table of bits for the first step (64 MB); the next ones take an eighth of the one before.
 MOST_BITS = 1 << 29
@@ -45,6 +48,8 @@ MOST_BITS = 1 << 29
 GROUP_NGRAMS = 1 << 21
 #: Document classes that are compared with each other in one group.
 BLOCK = 512
+#: What documents with equal sets of n-grams have in common.
+CLASS_KEY = ["n_shingles", "sum", "mix"]
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -58,6 +63,12 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield ngrams(words.hashes[start:stop], max(1, stop - start))
 
 
+def _bits_at(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The bit of each hash in a table of bits, found by the first bits of the hash."""
+    bit = hashes >> np.uint64(64 - (len(table) * 8).bit_length() + 1)
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
+
+
 class CommonNgrams:
     """Tells for n-gram hashes in how many steps of ``STEPS`` they are, by tables of bits."""
 
@@ -68,96 +79,141 @@ class CommonNgrams:
         """The hashes with their top two bits replaced by the step: sorting these gives the common order."""
         step = np.zeros(len(hashes), np.uint64)
         for table in self.tables:
-            bit = hashes >> np.uint64(64 - (len(table) * 8).bit_length() + 1)
-            step += ((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(np.uint64)
+            step += _bits_at(table, hashes).astype(np.uint64)
         return step << np.uint64(62) | hashes >> np.uint64(2)
 
 
-def _spread(n: int, group_bits: int) -> Callable:
-    """Deal out all n-grams by their first bits; 32 more bits of each are sent on."""
+def _packed(hashes: np.ndarray, group_bits: int) -> pa.RecordBatch:
+    """Hashes dealt out to groups by their first bits; 32 more bits of each are sent on."""
+    hashes = np.sort(hashes)
+    groups = (hashes >> np.uint64(64 - group_bits)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(groups, prepend=-1))
+    short = (hashes >> np.uint64(32 - group_bits)).astype(np.uint32)
+    return pa.record_batch({"group": pa.array(groups[cuts]), "hashes": pa.array([x.tobytes() for x in np.split(short, cuts[1:])], pa.binary())})
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, total = [], 0
 
-        def packed() -> pa.RecordBatch:
-            hashes = np.sort(np.concatenate(kept))
-            groups = (hashes >> np.uint64(64 - group_bits)).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(groups, prepend=-1))
-            short = (hashes >> np.uint64(32 - group_bits)).astype(np.uint32)
-            return pa.record_batch({"group": pa.array(groups[cuts]), "ngrams": pa.array([x.tobytes() for x in np.split(short, cuts[1:])], pa.binary())})
+def _spread(n: int, group_bits: int, firsts) -> Callable:
+    """Deal out all n-grams of the first documents."""
 
-        for batch in batches:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, total = [], 0
+        for batch in _only(firsts.value, batches):
             for start, stop in slices(batch):
                 for ngram_set in ngram_sets(batch.column("text").slice(start, stop - start), n):
                     kept.append(ngram_set)
                     total += len(ngram_set)
                 if total >= 2 * SLICE_BYTES:
-                    yield packed()
+                    yield _packed(np.concatenate(kept), group_bits)
                     kept, total = [], 0
         if total:
-            yield packed()
+            yield _packed(np.concatenate(kept), group_bits)
 
     return spread
 
 
-def _count(group_bits: int, table_bits: list[int]) -> Callable:
-    """Count the n-grams of one group and return its part of each table."""
+def _count(steps: tuple[int, ...], group_bits: int, table_bits: list[int]) -> Callable:
+    """Count the hashes of one group and return its part of each table."""
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        joined = b"".join(table.column("ngrams").to_pylist())
+        joined = b"".join(table.column("hashes").to_pylist())
         found, counts = np.unique(np.frombuffer(joined, np.uint32), return_counts=True)
         parts = []
-        for least, bits in zip(STEPS, table_bits, strict=True):
+        for least, bits in zip(steps, table_bits, strict=True):
             part = np.zeros(1 << (bits - group_bits), np.uint8)
             part[found[counts >= least] >> np.uint32(32 - (bits - group_bits))] = 1
             parts.append(np.packbits(part, bitorder="little").tobytes())
-        steps = list(range(len(STEPS)))
-        return pa.table({"step": pa.array(steps, pa.int32()), "group": pa.array([key[0].as_py()] * len(steps)), "bits": pa.array(parts, pa.binary())})
+        numbers = list(range(len(steps)))
+        return pa.table({"step": pa.array(numbers, pa.int32()), "group": pa.array([key[0].as_py()] * len(steps)), "bits": pa.array(parts, pa.binary())})
 
     return count
 
 
-def common_ngrams(docs: DataFrame, n: int) -> CommonNgrams:
-    """Count the n-grams of all texts; see the module's first step."""
+def _bit_tables(spread: DataFrame, steps: tuple[int, ...], group_bits: int, table_bits: list[int]) -> list[np.ndarray]:
+    """For each step a table of bits: hashes that occur at least so often in ``spread(group, hashes)``."""
+    parts = spread.groupBy("group").applyInArrow(_count(steps, group_bits, table_bits), "step int, group long, bits binary")
+    tables = [np.zeros(1 << (bits - 3), np.uint8) for bits in table_bits]
+    for step, group, bits in parts.toLocalIterator():
+        tables[step][group * len(bits):(group + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
+    return tables
+
+
+def common_ngrams(docs: DataFrame, n: int, firsts) -> CommonNgrams:
+    """Count the n-grams of the first documents; see the module's second step."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     total = max(1, size // 5)
     group_bits = min(16, max(3, (total // GROUP_NGRAMS).bit_length()))
     first = min(MOST_BITS.bit_length() - 1, max(group_bits + 9, total.bit_length()))
     table_bits = [max(group_bits + 3, first - 3 * k) for k in range(len(STEPS))]
-    parts = (
-        docs.select("text")
-        .mapInArrow(_spread(n, group_bits), "group long, ngrams binary")
-        .groupBy("group")
-        .applyInArrow(_count(group_bits, table_bits), "step int, group long, bits binary")
-    )
-    tables = [np.zeros(1 << (bits - 3), np.uint8) for bits in table_bits]
-    for step, group, bits in parts.toLocalIterator():
-        tables[step][group * len(bits):(group + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
-    return CommonNgrams(tables)
+    return CommonNgrams(_bit_tables(docs.mapInArrow(_spread(n, group_bits, firsts), "group long, hashes binary"), STEPS, group_bits, table_bits))
+
+
+def _id_hashes(ids: pa.Array) -> np.ndarray:
+    return ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _sets(n: int, percent: int, sent) -> Callable:
-    """For each text its number of n-grams, a fingerprint of the set and, unless it is surely alone, the set in the common order."""
+def _id_table(ids: DataFrame) -> np.ndarray:
+    """A table of bits for ``ids(doc)``, with at least eight bits for each id up to its largest size."""
+    bits = min(MOST_BITS.bit_length() - 1, max(12, (8 * ids.count()).bit_length()))
+    group_bits = max(3, bits - 20)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _packed(_id_hashes(batch.column("doc")), group_bits)
+
+    return _bit_tables(ids.select("doc").mapInArrow(spread, "group long, hashes binary"), (1,), group_bits, [bits])[0]
+
+
+def _only(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``doc_id`` is in a table of ids; the few others that share a bit with one do no harm."""
+    for batch in batches:
+        batch = batch.filter(batch.column("doc_id").is_valid())
+        batch = batch.filter(pa.array(_bits_at(table, _id_hashes(batch.column("doc_id"))).astype(bool)))
+        if batch.num_rows:
+            yield batch
+
+
+def _fingerprint(hashes: np.ndarray) -> tuple[int, int, int]:
+    """The number of n-grams of a set and two sums that tell it from other sets."""
+    if not len(hashes):
+        return 0, 0, 0
+    return len(hashes), int(hashes.sum().view(np.int64)), int(np.bitwise_xor.reduce(hashes * (hashes | np.uint64(1))).view(np.int64))
+
+
+def _fingerprints(n: int) -> Callable:
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch):
+                found = [_fingerprint(hashes) for hashes in ngram_sets(batch.column("text").slice(start, stop - start), n)]
+                yield pa.record_batch(
+                    [batch.column("doc_id").slice(start, stop - start), *[pa.array(values, pa.int64()) for values in zip(*found, strict=True)]],
+                    names=["doc_id", *CLASS_KEY],
+                )
+
+    return fingerprints
+
+
+def _sets(n: int, percent: int, sent, firsts) -> Callable:
+    """The sets of the first documents in the common order, with the shared part of their prefix; those that are surely alone are left out."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = CommonNgrams(sent.value)
-        for batch in batches:
+        for batch in _only(firsts.value, batches):
             for start, stop in slices(batch):
                 rows = []
-                for hashes in ngram_sets(batch.column("text").slice(start, stop - start), n):
+                ids = batch.column("doc_id").slice(start, stop - start).to_pylist()
+                for doc, hashes in zip(ids, ngram_sets(batch.column("text").slice(start, stop - start), n), strict=True):
                     places = np.sort(common.places(hashes))
                     prefix = places[: len(places) - -(-percent * len(places) // 100) + 1]
                     shared = prefix[prefix >> np.uint64(62) > 0]
-                    rows.append((
-                        len(hashes), int(hashes.sum().view(np.int64)) if len(hashes) else 0,
-                        int(np.bitwise_xor.reduce(hashes * (hashes | np.uint64(1))).view(np.int64)) if len(hashes) else 0,
-                        shared.view(np.int64) if len(shared) else None, places.tobytes() if len(shared) else None,
-                    ))
-                counts, sums, mixes, prefixes, places = zip(*rows, strict=True)
-                yield pa.record_batch([
-                    batch.column("doc_id").slice(start, stop - start), pa.array(counts, pa.int64()), pa.array(sums, pa.int64()),
-                    pa.array(mixes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(places, pa.binary()),
-                ], names=["doc_id", "n_shingles", "sum", "mix", "prefix", "places"])
+                    if len(shared):
+                        rows.append((doc, *_fingerprint(hashes), shared.view(np.int64), places.tobytes()))
+                if rows:
+                    *numbers, prefixes, places = zip(*rows, strict=True)
+                    yield pa.record_batch(
+                        [*[pa.array(values, pa.int64()) for values in numbers], pa.array(prefixes, pa.list_(pa.int64())), pa.array(places, pa.binary())],
+                        names=["doc_id", *CLASS_KEY, "prefix", "places"],
+                    )
 
     return sets
 
@@ -253,24 +309,22 @@ def near_copy_components(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shared = spark.sparkContext.broadcast(common_ngrams(texts, n).tables)
-    sets = materialize(
-        texts.mapInArrow(_sets(n, percent, shared), "doc_id long, n_shingles long, sum long, mix long, prefix array<long>, places binary"), "ngram_sets"
+    fingerprints = materialize(texts.mapInArrow(_fingerprints(n), "doc_id long, n_shingles long, sum long, mix long"), "ngram_fingerprints")
+    firsts = materialize(
+        fingerprints.where("doc_id is not null and n_shingles > 0").groupBy(*CLASS_KEY).agg(F.min("doc_id").alias("doc")), "first_of_equals"
     )
-    key = ["n_shingles", "sum", "mix"]
+    ids = spark.sparkContext.broadcast(_id_table(firsts))
+    shared = spark.sparkContext.broadcast(common_ngrams(texts, n, ids).tables)
+    sets = texts.mapInArrow(_sets(n, percent, shared, ids), "doc_id long, n_shingles long, sum long, mix long, prefix array<long>, places binary")
     classes = materialize(
-        sets.where("places is not null and doc_id is not null").groupBy(*key)
-        .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"), F.first("places").alias("places")),
-        "ngram_classes",
+        sets.groupBy(*CLASS_KEY).agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"), F.first("places").alias("places")), "ngram_classes"
     )
     members = materialize(_clusters(classes).join(classes.select("doc", "places"), "doc"), "cluster_members")
     links = _groups(members).groupBy("group", "low", "high").applyInArrow(_compare(percent), "src long, dst long")
     components = materialize(connected_components(links), "near_copy_components")
-    found = materialize(
-        classes.select(*key, "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left").select(*key, F.coalesce("component", "doc").alias("component_id")),
-        "class_components",
-    )
-    return sets.select("doc_id", *key).join(found, key, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = firsts.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(*CLASS_KEY, F.coalesce("component", "doc").alias("component_id"))
+    found = materialize(found, "class_components")
+    return fingerprints.join(found, CLASS_KEY, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

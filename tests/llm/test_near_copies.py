@@ -76,3 +76,20 @@ def test_links_connect_like_all_pairs():
         links = find_links(list(range(80)), sets, sides, 85)
         assert all(expected[a] == expected[b] and sides[a] != sides[b] or len(set(sides)) == 1 for a, b in links)
     assert len(find_links(list(range(80)), sets, [0] * 80, 85)) == 80 - len(set(expected.values()))
+
+
+def test_exact_copies_are_neither_written_nor_compared(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcde", k=6)) for _ in range(40)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, texts[i % 20]) for i in range(200)], "doc_id long, text string")
+    rows, write = {}, near_copies.materialize
+
+    def counted(df, name):
+        table = write(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_copies, "materialize", counted)
+    found = near_copy_components(docs).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i % 20) for i in range(200)}
+    assert rows["first_of_equals"] == 20 and rows["ngram_classes"] == 0
