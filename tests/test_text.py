@@ -263,3 +263,10 @@ def test_frequent_entities_within_bounds(spark, sf01):
                 assert entity not in got
         for entity, approx in got.items():
             assert abs(approx - exact[entity]) <= 0.5 * support * total
+
+
+def test_spelling_does_not_shuffle_tokens(spark, sf001):
+    pipe = X.TextPipeline(spark, sf001)
+    tokens = pipe.tokens.localCheckpoint()
+    plan = X.correct_spelling(tokens, pipe.table("lexicon"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
