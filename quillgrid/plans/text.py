@@ -115,13 +115,14 @@ def spelling_corrections(words: DataFrame, lexicon: DataFrame) -> DataFrame:
 def correct_spelling(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``corrected``: letter-only tokens unknown to the lexicon get their best correction.
 
-    The corrections are written first: their known size lets the planner send
-    them to the tokens, which else would all be shuffled by word.
+    The corrections are written first and then sent to the tokens, which else
+    would all be shuffled by word, the frequent ones into one task each.  There
+    are only as many as there are different misspellings of lexicon words.
     """
     checked = tokens.where(F.col("token").rlike(LETTERS_ONLY)).select(F.lower("token").alias("word"))
     corrections = materialize(spelling_corrections(checked, lexicon), "spelling_corrections")
     keyed = tokens.withColumn("_lower", F.when(F.col("token").rlike(LETTERS_ONLY), F.lower("token")))
-    joined = keyed.join(corrections, keyed["_lower"] == corrections["word"], "left")
+    joined = keyed.join(F.broadcast(corrections), keyed["_lower"] == corrections["word"], "left")
     return joined.select(*tokens.columns, F.coalesce("correction", "token").alias("corrected"))
 
 

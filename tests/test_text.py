@@ -270,3 +270,14 @@ def test_spelling_does_not_shuffle_tokens(spark, sf001):
     tokens = pipe.tokens.localCheckpoint()
     plan = X.correct_spelling(tokens, pipe.table("lexicon"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_many_corrections_do_not_shuffle_tokens(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        tokens = spark.createDataFrame([(1, 0, 0, "bok"), (1, 0, 1, "."), (1, 0, 2, "book")], "doc_id long, sent_idx int, tok_idx int, token string").localCheckpoint()
+        found = X.correct_spelling(tokens, spark.createDataFrame([("book", 3)], "word string, frequency long"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [r.corrected for r in found.orderBy("tok_idx").collect()] == ["book", ".", "book"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
