@@ -331,9 +331,11 @@ def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TO
     join keeps one row per sentence (position 0) besides the hits, so the
     per-sentence grouping sees every sentence but only a few rows each; it
     needs no shuffle because sentence tokens are partitioned by document.
+    Only the row of position 0 brings the tokens along.
     The scan takes matches in (start, longest first) order and keeps those
-    not overlapping an accepted one; the tag array is then built in the
-    sentence row and exploded with the tokens.  No join back to the tokens.
+    not overlapping an accepted one; the tag array is then put together from
+    the accepted matches and the gaps between them, and exploded with the
+    tokens.  No join back to the tokens.
     """
     phrases = gazetteer_phrases(gazetteer, pattern)
     positioned = sent_tokens.select(
@@ -345,7 +347,7 @@ def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TO
                    F.struct(positioned["start"].alias("start"), (-phrases["n"]).alias("neg_n"),
                             phrases["n"].alias("n"), phrases["entity_type"].alias("t")))
     per_sentence = hits.groupBy(positioned["doc_id"], positioned["sent_idx"]).agg(
-        F.first(positioned["tokens"]).alias("tokens"),
+        F.first(F.when(positioned["start"] == 0, positioned["tokens"]), ignorenulls=True).alias("tokens"),
         F.array_sort(F.collect_list(match)).alias("ms"),
     )
     accepted = F.aggregate(
@@ -358,19 +360,15 @@ def tag_entities(sent_tokens: DataFrame, gazetteer: DataFrame, pattern: str = TO
         lambda st: st["acc"],
     )
     with_acc = per_sentence.select("doc_id", "sent_idx", "tokens", accepted.alias("acc"))
-    tags = F.transform(
-        F.sequence(F.lit(0), F.size("tokens") - 1),
-        lambda i: F.coalesce(
-            F.aggregate(
-                "acc", F.lit(None).cast("string"),
-                lambda cur, m: F.when(
-                    (i >= m["start"]) & (i < m["start"] + m["n"]),
-                    F.when(i == m["start"], F.concat(F.lit("B-"), m["t"])).otherwise(F.concat(F.lit("I-"), m["t"])),
-                ).otherwise(cur),
-            ),
-            F.lit("O"),
-        ),
-    )
+    def stop(m: F.Column) -> F.Column:
+        return F.coalesce(m["start"] + m["n"], F.lit(0))
+
+    def gap_and_match(m: F.Column, i: F.Column) -> F.Column:
+        return F.concat(F.array_repeat(F.lit("O"), m["start"] - stop(F.get("acc", i - 1))), F.array(F.concat(F.lit("B-"), m["t"])),
+                        F.array_repeat(F.concat(F.lit("I-"), m["t"]), m["n"] - 1))
+
+    rest = F.array_repeat(F.lit("O"), F.size("tokens") - stop(F.get("acc", F.size("acc") - 1)))
+    tags = F.concat(F.flatten(F.transform("acc", gap_and_match)), rest)
     zipped = with_acc.select("doc_id", "sent_idx", F.arrays_zip(F.col("tokens").alias("token"), tags.alias("ner")).alias("z"))
     return zipped.select("doc_id", "sent_idx", F.posexplode("z").alias("tok_idx", "t")).select(
         *TOKEN_KEY, F.col("t.token").alias("token"), F.col("t.ner").alias("ner"))
