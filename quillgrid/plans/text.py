@@ -7,11 +7,12 @@ Tables (indexes start at 0):
 * sentence tokens -- ``doc_id, sent_idx, tokens`` (array), the unit the taggers read.
 * tokens     -- ``doc_id, sent_idx, tok_idx, token`` plus any annotation column.
 
-Documents come out of an aggregation on ``review_id``, so they are
-hash-partitioned by ``doc_id``; sentences and tokens are generated inside
-those partitions, and within a query every later per-document or per-sentence
-step (windows, groupings, joins on the document key) reuses that partitioning
-instead of shuffling again.
+Documents are dealt out by ``doc_id`` into partitions of a bounded amount of
+text; sentences and tokens are generated inside those partitions, and within a
+query every later per-document or per-sentence step (windows, groupings, joins
+on the document key) reuses that partitioning instead of shuffling again.  Token
+rows take many times the room of their text, so it is this bound that lets each
+task sort them in memory, however many reviews there are.
 
 Models are tables: the sentiment weights, the part-of-speech lookups and the
 gazetteer are built by Spark and, when a job fits them, written once to the
@@ -21,6 +22,8 @@ decides whether to broadcast them.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +46,10 @@ from quillgrid.sources.tables import read_table
 
 TOKEN_KEY = ["doc_id", "sent_idx", "tok_idx"]
 
+#: Bytes of text, and token rows, that one task works on.
+PARTITION_BYTES = 4 << 20
+PARTITION_TOKENS = 1 << 20
+
 
 def _empty_strings() -> F.Column:
     return F.array().cast("array<string>")
@@ -56,6 +63,16 @@ def text_documents(reviews: DataFrame) -> DataFrame:
     return latest.select(F.col("review_id").alias("doc_id"), "text")
 
 
+def deal_out(rows: DataFrame, n: int) -> DataFrame:
+    """``rows`` in at least ``n`` partitions by ``doc_id``, and no fewer than can run at once."""
+    return rows.repartition(max(n, rows.sparkSession.sparkContext.defaultParallelism), "doc_id")
+
+
+def deal_out_tokens(tokens: DataFrame) -> DataFrame:
+    """Token rows by document, in partitions that can be sorted in memory."""
+    return deal_out(tokens, tokens.count() // PARTITION_TOKENS + 1)
+
+
 def split_sentences(docs: DataFrame, pattern: str = SENTENCE_PATTERN) -> DataFrame:
     """``doc_id, sent_idx, sentence`` for every non-blank sentence."""
     return docs.select("doc_id", F.posexplode(sentence_array("text", pattern)).alias("sent_idx", "sentence"))
@@ -445,7 +462,9 @@ def annotate_documents(docs: DataFrame, weights: DataFrame, pos_lookup: DataFram
     once for all layers.
     """
     tokens = F.transform(sentence_array("text"), lambda sentence: token_array(sentence))
-    split = materialize(docs.select("doc_id", tokens.alias("sentences")), "document_tokens").repartition("doc_id")
+    split = materialize(docs.select("doc_id", tokens.alias("sentences"), F.octet_length("text").alias("size")), "document_tokens")
+    size = split.agg(F.sum("size")).first()[0] or 0
+    split = deal_out(split.drop("size"), size // PARTITION_BYTES + 1)
     sent_tokens = split.select("doc_id", F.posexplode("sentences").alias("sent_idx", "tokens"))
     sentiment = classify_sentiment(split, document_features(explode_tokens(sent_tokens)), weights)
     chunks = None if gazetteer is None else chunk_entities(tag_entities(sent_tokens, gazetteer))
@@ -466,14 +485,31 @@ class TextPipeline:
         self.spark = spark
         self.base_dir = base_dir
         self.reviews = read_table(spark, base_dir, "book_reviews")
-        self.docs = text_documents(self.reviews)
-        self.sentences = split_sentences(self.docs)
-        self.sent_tokens = sentence_tokens(self.sentences)
-        self.tokens = explode_tokens(self.sent_tokens)
-        self.features = document_features(self.tokens)
         self._weights = weights
         self._pos_lookup = pos_lookup
 
+    @cached_property
+    def docs(self) -> DataFrame:
+        return text_documents(self.reviews)
+
+    @cached_property
+    def sentences(self) -> DataFrame:
+        """Sentences of documents that are dealt out by their amount of text."""
+        size = self.reviews.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        return split_sentences(deal_out(self.docs, size // PARTITION_BYTES + 1))
+
+    @cached_property
+    def sent_tokens(self) -> DataFrame:
+        return sentence_tokens(self.sentences)
+
+    @cached_property
+    def tokens(self) -> DataFrame:
+        return explode_tokens(self.sent_tokens)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return document_features(self.tokens)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 

@@ -272,6 +272,14 @@ def test_spelling_does_not_shuffle_tokens(spark, sf001):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_tasks_hold_a_bounded_amount_of_text(spark, sf001, monkeypatch):
+    monkeypatch.setattr(X, "PARTITION_BYTES", 2000)
+    pipe = X.TextPipeline(spark, sf001)
+    size = pipe.reviews.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert pipe.ner().rdd.getNumPartitions() > size // 2000 > 20
+    assert pipe.annotated(pos=False).count() == pipe.docs.count()
+
+
 def test_many_corrections_do_not_shuffle_tokens(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     try:
