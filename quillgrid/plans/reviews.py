@@ -283,21 +283,81 @@ def review_files_job(spark: SparkSession, reviews_path: str, catalogue_path: str
 
 # -------------------------------------------------------------- recommendations
 
-def also_liked_books(liked: DataFrame, k: int = 10, min_users: int = 2) -> DataFrame:
+#: Readers whose likes are kept as the bits of one number per title.
+BUSY_READERS = 64
+#: Pairs of titles that one task makes.
+PARTITION_PAIRS = 4_000_000
+
+
+def _first_others(pairs: DataFrame, k: int) -> DataFrame:
+    """``nr, other, n_users``: the first ``k`` of each title."""
+    order = Window.partitionBy("nr").orderBy(F.desc("n_users"), "other")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
+
+
+def _both_read(a: str, b: str) -> F.Column:
+    """How many busy readers like both titles."""
+    return F.bit_count(F.col(a).bitwiseAND(F.col(b)))
+
+
+def _liked_by_busy(titles: DataFrame, k: int, min_users: int) -> DataFrame:
+    """The first ``k`` others of each title when only busy readers count: ``nr, other, n_users``.
+
+    Titles with the same busy readers share their result, so only different sets
+    of readers are compared.  Of a set, no more than ``k + 1`` titles can come
+    first (one may be the title itself), nor can titles of more than ``k + 1`` sets.
+    """
+    titles = titles.where(F.bit_count("busy") >= min_users)
+    first = titles.withColumn("at", F.row_number().over(Window.partitionBy("busy").orderBy("nr"))).where(F.col("at") <= k + 1)
+    sets = materialize(first.groupBy("busy").agg(F.array_sort(F.collect_list("nr")).alias("others")), "reader_sets")
+    spread = sets.select("busy").repartition(sets.count() // 500 + 1, "busy")
+    met = spread.join(F.broadcast(sets.withColumnRenamed("busy", "theirs")), _both_read("busy", "theirs") >= min_users)
+    best = Window.partitionBy("busy").orderBy(F.desc("n_users"), F.col("others")[0])
+    met = met.select("busy", "others", _both_read("busy", "theirs").alias("n_users")).withColumn("at", F.row_number().over(best))
+    others = met.where(F.col("at") <= k + 1).select("busy", "n_users", F.explode("others").alias("other"))
+    best = Window.partitionBy("busy").orderBy(F.desc("n_users"), "other")
+    others = others.withColumn("at", F.row_number().over(best)).where(F.col("at") <= k + 1).drop("at")
+    return titles.join(others, "busy").where("nr <> other").select("nr", "other", F.col("n_users").cast("long").alias("n_users"))
+
+
+def also_liked_books(liked: DataFrame, k: int = 10, min_users: int = 2, busy_readers: int = BUSY_READERS) -> DataFrame:
     """For each title the ``k`` others most often liked by the same reviewers: ``title, rank, other_title, n_users``.
 
     A title with fewer than ``min_users`` reviewers cannot be part of a result,
-    so these are dropped before titles are paired, and each pair is counted once.
+    so these are dropped before titles are paired.  A reviewer of n titles makes
+    n * n / 2 pairs, most of which come from a few very busy ones.  The likes of
+    these are bits of a number beside each title: pairs are made from the likes
+    of all others, and the busy readers in common are counted from the bits.
+    Titles that only busy readers have in common are found by their sets of bits.
+    Titles are numbered in their order, so that numbers stand for them throughout.
     """
-    likes = liked.where("user_id is not null").select("user_id", "title").distinct()
+    likes = materialize(liked.where("user_id is not null").select("user_id", "title").distinct(), "likes")
     enough = likes.groupBy("title").count().where(F.col("count") >= min_users).select("title")
-    likes = materialize(likes.join(enough, "title"), "likes")
-    others = likes.select("user_id", F.col("title").alias("other_title"))
-    pairs = likes.join(others, "user_id").where("title < other_title").groupBy("title", "other_title").agg(F.count(F.lit(1)).alias("n_users"))
-    pairs = materialize(pairs.where(F.col("n_users") >= min_users), "title_pairs")
-    both = pairs.unionByName(pairs.select(F.col("other_title").alias("title"), F.col("title").alias("other_title"), "n_users"))
-    rank = F.row_number().over(Window.partitionBy("title").orderBy(F.desc("n_users"), "other_title"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("title", "rank", "other_title", "n_users")
+    names = materialize(enough.orderBy("title").withColumn("nr", F.monotonically_increasing_id()), "liked_titles")
+    likes = materialize(likes.join(names, "title").select("user_id", "nr"), "numbered_likes")
+
+    readers = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    order = [F.desc("n"), F.asc("user_id")]
+    busy = readers.orderBy(*order).limit(busy_readers).select("user_id", (F.row_number().over(Window.orderBy(*order)) - 1).alias("bit"))
+    busy = F.broadcast(materialize(busy, "busy_readers"))
+    bits = likes.join(busy, "user_id").groupBy("nr").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("busy"))
+    titles = materialize(names.select("nr").join(bits, "nr", "left").select("nr", F.coalesce("busy", F.lit(0).cast("long")).alias("busy")), "title_readers")
+
+    rest = materialize(likes.join(busy, "user_id", "left_anti").join(titles, "nr"), "other_likes")
+    n_pairs = rest.groupBy("user_id").count().agg(F.sum(F.col("count") * F.col("count") / 2)).first()[0] or 0
+    rest = rest.repartition(max(int(n_pairs) // PARTITION_PAIRS + 1, rest.sparkSession.sparkContext.defaultParallelism), "user_id")
+    others = rest.select("user_id", F.col("nr").alias("other"), F.col("busy").alias("theirs"))
+    pairs = rest.join(others, "user_id").where("nr < other").groupBy("nr", "other", "busy", "theirs").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pairs.select("nr", "other", (F.col("n") + _both_read("busy", "theirs")).alias("n_users")).where(F.col("n_users") >= min_users)
+    both = pairs.select(F.inline(F.array(F.struct("nr", "other", "n_users"), F.struct(F.col("other").alias("nr"), F.col("nr").alias("other"), "n_users"))))
+
+    # A pair found both ways has its whole count in the first, and no more than that in the second
+    found = _first_others(both, k).unionByName(_liked_by_busy(titles, k, min_users))
+    found = found.groupBy("nr", "other").agg(F.max("n_users").alias("n_users"))
+    rank = F.row_number().over(Window.partitionBy("nr").orderBy(F.desc("n_users"), "other"))
+    top = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    named = top.join(names, "nr").join(names.select(F.col("nr").alias("other"), F.col("title").alias("other_title")), "other")
+    return named.select("title", "rank", "other_title", "n_users")
 
 
 # ----------------------------------------------------- entry points on tables

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -129,6 +130,21 @@ def test_also_liked_books(spark, sf001):
     assert {tuple(r) for r in reviews.also_liked_books(liked).collect()} == expected
 
 
+@pytest.mark.parametrize("busy_readers", [0, 2, 64])
+def test_also_liked_books_counts_busy_readers_by_bits(spark, busy_readers):
+    chance = random.Random(5)
+    names = ["Z", "a", "é", "\uffee", "\U0001f4d6"] + [f"Book {i}" for i in range(40)]
+    titles = {f"reader {u}": set(chance.sample(names, 40 // (u + 1) + 2)) for u in range(12)}
+    both = Counter((a, b) for own in titles.values() for a in own for b in own if a != b)
+    expected = set()
+    for title in names:
+        others = sorted((-n, b) for (a, b), n in both.items() if a == title and n >= 2)[:4]
+        expected |= {(title, rank, b, -n) for rank, (n, b) in enumerate(others, 1)}
+    liked = spark.createDataFrame([(u, t) for u, own in titles.items() for t in own] * 2 + [(None, t) for t in names], "user_id string, title string")
+    found = [tuple(r) for r in reviews.also_liked_books(liked, k=4, busy_readers=busy_readers).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_scoring_with_stored_models_survives_restart(spark, sf001, tmp_out):
     weights, lookup = os.path.join(tmp_out, "w"), os.path.join(tmp_out, "p")
     text.store_sentiment_weights(spark, sf001, weights)
