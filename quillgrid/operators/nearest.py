@@ -82,9 +82,12 @@ def _near_cells(queries: DataFrame, points: DataFrame, one_id: bool) -> list[tup
         pairs = parents.join(query_cells, ["qupx", "qupy"]).join(point_cells, ["pupx", "pupy"])
         farthest = _squared(_reach("qx0", "qx1", "px0", "px1"), _reach("qy0", "qy1", "py0", "py1"))
         closest = _squared(_gap("qx0", "qx1", "px0", "px1"), _gap("qy0", "qy1", "py0", "py1"))
-        sure = F.min(F.least("limit", F.when(certain, farthest))).over(Window.partitionBy("qcx", "qcy"))
-        pairs = pairs.withColumn("limit", sure).where(closest <= F.col("limit"))
-        pairs = materialize(pairs.select(*numbers, "qn", "pn", "px0", "px1", "py0", "py1", "limit"), "near_cells")
+        # Most pairs are too far apart by the limit of the level above and need not be brought together
+        pairs = pairs.select(*numbers, "qn", "pn", "limit", F.when(certain, farthest).alias("farthest"), closest.alias("closest"))
+        pairs = pairs.where(F.col("closest") <= F.col("limit"))
+        sure = F.min(F.least("limit", "farthest")).over(Window.partitionBy("qcx", "qcy"))
+        pairs = pairs.withColumn("limit", sure).where(F.col("closest") <= F.col("limit"))
+        pairs = materialize(pairs.select(*numbers, "qn", "pn", "limit"), "near_cells")
         crowded = (F.col("qn") * F.col("pn") > SMALL_PAIR) & F.lit(level < MAX_LEVEL)
         found.append((level, pairs.where(~crowded)))
         parents = pairs.where(crowded).select(*[F.col(n).alias(n.replace("c", "up")) for n in numbers], "limit")
@@ -93,19 +96,35 @@ def _near_cells(queries: DataFrame, points: DataFrame, one_id: bool) -> list[tup
     return found
 
 
-def _test_rows(cells: list[tuple[int, DataFrame]], queries: DataFrame, points: DataFrame) -> DataFrame:
-    """For each ``queries(x, y, own)`` the closest point whose id isn't ``own``, as ``best(d2, id)``."""
-    tested = None
+def _near_points(cells: list[tuple[int, DataFrame]], points: DataFrame) -> list[tuple[int, DataFrame]]:
+    """Per level the points ``px, py, id`` to test for the queries of a cell."""
     points = points.select("ux", "uy", F.col("x").alias("px"), F.col("y").alias("py"), "id")
-    gap_x = F.greatest(F.col("px0") - F.col("x"), F.col("x") - F.col("px1"), F.lit(0.0))
-    gap_y = F.greatest(F.col("py0") - F.col("y"), F.col("y") - F.col("py1"), F.lit(0.0))
+    found = []
     for level, pairs in cells:
-        around = queries.withColumns(_cell(level, "q")).join(pairs, ["qcx", "qcy"]).where(_squared(gap_x, gap_y) <= F.col("limit"))
-        around = around.select("x", "y", "own", "pcx", "pcy")
-        close = around.join(points.withColumns(_cell(level, "p")), ["pcx", "pcy"]).where(~F.col("id").eqNullSafe(F.col("own")))
-        close = close.select("x", "y", _squared(F.col("x") - F.col("px"), F.col("y") - F.col("py")).alias("d2"), "id")
-        tested = close if tested is None else tested.unionByName(close)
-    return tested.groupBy("x", "y").agg(F.min(F.struct("d2", "id")).alias("best"))
+        near = pairs.select("qcx", "qcy", "pcx", "pcy").join(points.withColumns(_cell(level, "p")), ["pcx", "pcy"])
+        found.append((level, materialize(near.select("qcx", "qcy", "px", "py", "id"), "near_points")))
+    return found
+
+
+def _test_rows(near: list[tuple[int, DataFrame]], queries: DataFrame, other: Column) -> DataFrame:
+    """For each of ``queries(x, y)`` the closest point for which ``other`` holds, as ``best(d2, id)``.
+
+    First only the smallest distance is kept, a number that is updated in place,
+    so that the tests, by far the most rows of all, are never sorted.  Ids are
+    then compared among the few points at that distance.
+    """
+    d2 = _squared(F.col("x") - F.col("px"), F.col("y") - F.col("py"))
+
+    def tests(queries: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+        rows = None
+        for level, points in near:
+            met = queries.withColumns(_cell(level, "q")).join(points, ["qcx", "qcy"]).where(condition).select("x", "y", *columns)
+            rows = met if rows is None else rows.unionByName(met)
+        return rows
+
+    closest = materialize(tests(queries, other, d2.alias("d2")).groupBy("x", "y").agg(F.min("d2").alias("d2")), "nearest_distances")
+    at_best = tests(queries.join(closest, ["x", "y"]), other & (d2 == F.col("d2")), "d2", "id")
+    return at_best.groupBy("x", "y").agg(F.min(F.struct("d2", "id")).alias("best"))
 
 
 def nearest_other(queries: DataFrame, points: DataFrame) -> DataFrame:
@@ -130,13 +149,14 @@ def nearest_other(queries: DataFrame, points: DataFrame) -> DataFrame:
     ends = points.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
 
     cells = _near_cells(spots, points, ends["low"] == ends["high"])
-    first = _test_rows(cells, spots.withColumn("own", F.lit(None).cast("string")), points)
+    near = _near_points(cells, points)
+    first = _test_rows(near, spots, F.lit(True))
     first = materialize(first, "nearest_first")
     met = queries.select("id", "x", "y").join(first, ["x", "y"])
     itself = F.col("id") == F.col("best.id")
     again = met.where(itself).select("x", "y", F.col("id").alias("own")).distinct()
     again = materialize(again.select("x", "y", "own", *[c.alias(n) for n, c in placed.items()]), "nearest_again")
-    second = again.select("x", "y", F.col("own").alias("id")).join(_test_rows(cells, again, points), ["x", "y"])
+    second = again.select("x", "y", F.col("own").alias("id")).join(_test_rows(near, again, F.col("id") != F.col("own")), ["x", "y"])
     best = met.where(~itself).select("id", "best").unionByName(second.select("id", "best"))
     best = best.groupBy("id").agg(F.min("best").alias("best"))
     return best.select("id", F.col("best.id").alias("other_id"), F.sqrt("best.d2").alias("distance"))

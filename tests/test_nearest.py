@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from quillgrid.operators import nearest
+from quillgrid.operators.materialize import materialize
 from quillgrid.operators.nearest import nearest_other
 from quillgrid.plans import proximity, proximity_sql
 
@@ -58,3 +60,16 @@ def test_one_or_no_app_user(spark):
     people = spark.createDataFrame(everyone, SCHEMA)
     assert nearest_other(people, nobody).count() == 0
     assert nearest_other(nobody, people).count() == 0
+
+
+def test_distances_are_not_sorted(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, name)
+
+    monkeypatch.setattr(nearest, "materialize", noted)
+    people = spark.createDataFrame([(str(i), float(i), 0.0) for i in range(9)], "id string, x double, y double")
+    assert nearest.nearest_other(people, people).count() == 9
+    assert "HashAggregate" in plans["nearest_distances"] and "SortAggregate" not in plans["nearest_distances"]
