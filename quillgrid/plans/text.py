@@ -93,6 +93,13 @@ def tokenize(docs: DataFrame) -> DataFrame:
     return explode_tokens(sentence_tokens(split_sentences(docs)))
 
 
+def dealt_tokens(docs: DataFrame) -> DataFrame:
+    """Token rows of some of the documents, which are written first to know their amount of text."""
+    docs = materialize(docs, "chosen_documents")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return tokenize(deal_out(docs, size // PARTITION_BYTES + 1))
+
+
 def token_frequency(tokens: DataFrame) -> DataFrame:
     """Occurrences of each lower-cased token (punctuation included)."""
     return tokens.groupBy(F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("frequency"))
@@ -516,7 +523,7 @@ class TextPipeline:
     def fit_weights(self, labels: DataFrame) -> DataFrame:
         """Sentiment weights from ``labels``; only the labelled reviews are split into tokens."""
         labelled = self.reviews.join(labels.select("review_id"), "review_id", "left_semi")
-        return fit_sentiment(document_features(tokenize(text_documents(labelled))), labels)
+        return fit_sentiment(document_features(dealt_tokens(text_documents(labelled))), labels)
 
     @property
     def weights(self) -> DataFrame:
@@ -577,7 +584,7 @@ def sentiment_model_evaluation(pipe: TextPipeline, holdout_mod: int = 4) -> Data
     train = labels.where(F.col("review_id") % holdout_mod != 0)
     test = labels.where(F.col("review_id") % holdout_mod == 0)
     tested = text_documents(pipe.reviews.join(test.select("review_id"), "review_id", "left_semi"))
-    predicted = classify_sentiment(tested, document_features(tokenize(tested)), pipe.fit_weights(train))
+    predicted = classify_sentiment(tested, document_features(dealt_tokens(tested)), pipe.fit_weights(train))
     scored = test.join(predicted, test["review_id"] == predicted["doc_id"], "left")
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),

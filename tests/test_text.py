@@ -289,3 +289,10 @@ def test_many_corrections_do_not_shuffle_tokens(spark):
         assert [r.corrected for r in found.orderBy("tok_idx").collect()] == ["book", ".", "book"]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_chosen_documents_are_dealt_out_by_their_text(spark, monkeypatch):
+    monkeypatch.setattr(X, "PARTITION_BYTES", 100)
+    docs = spark.createDataFrame([(i, "A good book.") for i in range(1000)], "doc_id long, text string")
+    tokens = X.dealt_tokens(docs)
+    assert tokens.rdd.getNumPartitions() > 100 and tokens.count() == 4000
