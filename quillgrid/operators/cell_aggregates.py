@@ -58,11 +58,27 @@ def _possible(pairs: DataFrame, radius: float) -> DataFrame:
     return pairs.withColumn("full", far_x * far_x + far_y * far_y <= r2).where(near_x * near_x + near_y * near_y <= r2)
 
 
-def summarise_close(queries: DataFrame, points: DataFrame, radius: float, combine: dict[str, Callable]) -> DataFrame:
+def _around_queries(queries: DataFrame, cells: DataFrame, radius: float, width: float) -> DataFrame:
+    """Query points with the cells near them; each query point is copied to all cells in its reach."""
+    around = queries.withColumn("gx", F.explode(cell_range(F.col("qx"), radius, width)))
+    return around.withColumn("gy", F.explode(cell_range(F.col("qy"), radius, width))).join(cells, ["gx", "gy"])
+
+
+def _around_cells(queries: DataFrame, cells: DataFrame, radius: float, width: float) -> DataFrame:
+    """The same, but each cell is copied to all cells that hold query points in its reach."""
+    placed = queries.withColumns({"at_x": cell_index(F.col("qx"), width), "at_y": cell_index(F.col("qy"), width)})
+    around = cells.withColumn("at_x", F.explode(cell_range(F.col("x0"), radius, width, F.col("x1"))))
+    around = around.withColumn("at_y", F.explode(cell_range(F.col("y0"), radius, width, F.col("y1"))))
+    return placed.join(around, ["at_x", "at_y"]).drop("at_x", "at_y")
+
+
+def summarise_close(queries: DataFrame, points: DataFrame, radius: float, combine: dict[str, Callable], few_points: bool = False) -> DataFrame:
     """For each distinct ``queries(qx, qy)`` the combined values of all ``points(x, y, ...)`` within ``radius``.
 
     ``combine`` maps each value column to the aggregate that merges it.  Query
-    points without a close point are left out.
+    points without a close point are left out.  One side is copied to the cells
+    around it, about 14 times: the query points, or with ``few_points`` the cells
+    of the points.  The result is the same; it should be the smaller side.
     """
     width = clique_width(radius)
     points = points.withColumns({"gx": cell_index(F.col("x"), width), "gy": cell_index(F.col("y"), width)})
@@ -71,9 +87,8 @@ def summarise_close(queries: DataFrame, points: DataFrame, radius: float, combin
     most = cells.agg(F.max("n_points")).first()[0] or 0
     n_splits = max(0, math.ceil(math.log(max(most, 1) / CROWD, SPLIT * SPLIT)))
 
-    around = queries.select("qx", "qy").distinct().withColumn("gx", F.explode(cell_range(F.col("qx"), radius, width)))
-    around = around.withColumn("gy", F.explode(cell_range(F.col("qy"), radius, width)))
-    reached = _possible(around.join(cells, keys), radius)
+    near = _around_cells if few_points else _around_queries
+    reached = _possible(near(queries.select("qx", "qy").distinct(), cells, radius, width), radius)
     found = []
     for level in range(1, n_splits + 2):
         found.append(reached.where("full").select("qx", "qy", *combine))
@@ -116,9 +131,10 @@ def ids_with_close_partner(queries: DataFrame, partners: DataFrame, radius: floa
 
     The smallest and largest id close to a point tell whether there is any
     other than the query's own.  With ``distinct=False`` an id may repeat (for a
-    sketch that deduplicates anyway).
+    sketch that deduplicates anyway).  Make ``partners`` the smaller side: its
+    cells are the ones that are copied.
     """
     points = partners.groupBy("x", "y").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    near = summarise_close(queries, points, radius, {"low": F.min, "high": F.max})
+    near = summarise_close(queries, points, radius, {"low": F.min, "high": F.max}, few_points=True)
     found = queries.join(near, ["qx", "qy"]).where((F.col("low") != F.col("qid")) | (F.col("high") != F.col("qid"))).select("qid")
     return found.distinct() if distinct else found

@@ -62,12 +62,18 @@ def cell_index(value: Column, width: float) -> Column:
     return F.floor(clamped)
 
 
-def cell_range(value: Column, radius: float, width: float) -> Column:
-    """All cell indexes (one axis) that a disk of ``radius`` around ``value`` can touch."""
-    margin = (F.lit(float(radius)) + F.abs(value)) * F.lit(2.0**-50) + F.lit(1e-300)
-    margin = F.when(F.abs(value) < F.lit(float("inf")), margin).otherwise(F.lit(0.0))
-    low = cell_index(value - F.lit(float(radius)) - margin, width)
-    high = cell_index(value + F.lit(float(radius)) + margin, width)
+def cell_range(value: Column, radius: float, width: float, last: Column | None = None) -> Column:
+    """All cell indexes (one axis) that a disk of ``radius`` around ``value`` can touch.
+
+    With ``last``, those of the disks around all values from ``value`` to ``last``.
+    """
+    def margin(centre: Column) -> Column:
+        rounding = (F.lit(float(radius)) + F.abs(centre)) * F.lit(2.0**-50) + F.lit(1e-300)
+        return F.when(F.abs(centre) < F.lit(float("inf")), rounding).otherwise(F.lit(0.0))
+
+    last = value if last is None else last
+    low = cell_index(value - F.lit(float(radius)) - margin(value), width)
+    high = cell_index(last + F.lit(float(radius)) + margin(last), width)
     return F.sequence(low, high)
 
 

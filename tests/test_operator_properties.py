@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quillgrid.operators.cell_aggregates import count_close, ids_with_close_partner
+from quillgrid.operators.cell_aggregates import count_close, ids_with_close_partner, summarise_close
 from quillgrid.operators.distance_join import distance_join
 
 from brute_distance import brute_force_distance_join
@@ -49,3 +50,16 @@ def test_grid_join_and_cell_aggregates_equal_brute_force(spark, left, right, rad
         lf.select(F.col("lid").alias("qid"), F.col("lx").alias("qx"), F.col("ly").alias("qy")),
         rf.select(F.col("rid").alias("id"), F.col("rx").alias("x"), F.col("ry").alias("y")), radius)
     assert sorted(r.qid for r in found.collect()) == sorted({r.lid for r in brute.select("lid").collect()})
+
+
+def test_either_side_may_be_copied_to_neighbouring_cells(spark):
+    rng = random.Random(5)
+    places = [(float(rng.randint(-30, 30)), rng.uniform(-30, 30)) for _ in range(300)]
+    places += [(0.0, 0.0), (6.0, 0.0), (-6.0, 0.0), (1e17, 0.0), (1e17, 6.0), (float("inf"), 1.0), (-1e300, -1e300)]
+    queries = spark.createDataFrame(places, "qx double, qy double")
+    points = spark.createDataFrame([(x, y, 1) for x, y in places[::3] + places[-7:]], "x double, y double, n long")
+    by_queries, by_points = (
+        {tuple(r) for r in summarise_close(queries, points, 6.0, {"n": F.sum}, few_points=few).collect()} for few in (False, True))
+    assert by_points == by_queries
+    expected = {(qx, qy): sum((x - qx) * (x - qx) + (y - qy) * (y - qy) <= 36 for x, y in places[::3] + places[-7:]) for qx, qy in places if abs(qx) < 1e9}
+    assert {(qx, qy): n for qx, qy, n in by_points if abs(qx) < 1e9} == {k: n for k, n in expected.items() if n}
