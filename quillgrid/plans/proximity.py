@@ -225,13 +225,17 @@ def _points_of(side: DataFrame, side_name: str, prefix: str) -> DataFrame:
 
 
 def _people_lines(spark: SparkSession, path: str, columns: list[str], quarantine: str) -> DataFrame:
-    """Lines of a headerless people file with doubles ``x, y``; other lines are written to ``quarantine``."""
+    """Lines of a headerless people file with doubles ``x, y``; other lines are written to ``quarantine``.
+
+    The fields are written to the shared folder, as each output reads them several times.
+    """
     lines = spark.read.text(path).withColumn("fields", F.split("value", ",", -1))
     fields = [F.get("fields", F.lit(i)) for i in range(len(columns))]
     named = lines.select("value", (F.size("fields") == len(columns)).alias("whole"), *[f.alias(c) for f, c in zip(fields, columns, strict=True)])
     usable = F.col("whole") & P.usable_condition()
     named.where(~usable).select("value").write.mode("overwrite").text(quarantine)
-    return named.where(usable).select(*columns).withColumns({c: plain_decimal_to_double(c) for c in ("x", "y")})
+    typed = named.where(usable).select(*columns).withColumns({c: plain_decimal_to_double(c) for c in ("x", "y")})
+    return materialize(typed, "people_lines")
 
 
 def people_files_job(

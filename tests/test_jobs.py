@@ -99,6 +99,14 @@ def test_people_files(spark, sf001, tmp_out):
     assert sorted(r.value for r in spark.read.text(os.path.join(tmp_out, "two/quarantine/people")).collect()) == ["9,x,1,a,b,c", "too,few"]
 
 
+def test_people_files_are_parsed_once(spark, tmp_out):
+    with open(os.path.join(tmp_out, "people.txt"), "w") as lines:
+        lines.write("1, 2,3,a,b,c\ntoo,few\n")
+    people = proximity._people_lines(spark, lines.name, proximity.P.PEOPLE_FILE_COLUMNS, os.path.join(tmp_out, "quarantine"))
+    assert [(r.id, r.x, r.y) for r in people.collect()] == [("1", 2.0, 3.0)]
+    assert not [f for f in people.inputFiles() if f.endswith("people.txt")]
+
+
 def test_review_files(spark, tmp_out):
     files = {
         "reviews.csv": 'Id,review/text,Title,User_id,Price,review/score\n'
